@@ -2,62 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.timecols import truncate_ms
-from keelson.sources.deltas import POSITION_PATH, json_number, strip_vessels_prefix
+from keelson.sources.deltas import POSITION_PATH, flatten, json_number
 
 LATEST_COLUMNS = ["context", "seq", "ts", "source_ref", "lat", "lng"]
 
 
-def message_position(updates: Column) -> Column:
-    """Within one delta: the newest update holding a position (later index on ties)
-    and its first position value, as ``struct<ts, source_ref, lat, lng>``; null if none."""
-    cands = F.filter(
-        F.transform(
-            updates,
-            lambda u, i: F.struct(
-                u["ts"].alias("ts"), i.alias("idx"), u["source_ref"].alias("source_ref"),
-                F.try_element_at(
-                    F.filter(u["values"], lambda v: F.try_variant_get(v, "$.path", "string") == F.lit(POSITION_PATH)), F.lit(1)
-                ).alias("val"),
-            ),
-        ),
-        lambda c: c["val"].isNotNull(),
-    )
-    best = F.array_max(F.transform(cands, lambda c: F.struct(c["ts"].alias("ts"), c["idx"].alias("idx"))))
-    pick = F.try_element_at(F.filter(cands, lambda c: c["idx"] == best["idx"]), F.lit(1))
-    value = F.try_variant_get(pick["val"], "$.value", "variant")
-    return F.when(
-        pick.isNotNull(),
-        F.struct(
-            pick["ts"].alias("ts"), pick["source_ref"].alias("source_ref"),
-            json_number(value, "$.latitude").alias("lat"), json_number(value, "$.longitude").alias("lng"),
-        ),
+def position_values(flat: DataFrame) -> DataFrame:
+    """Every ``navigation.position`` value with its coordinates (null when missing or not numbers)."""
+    return flat.filter(F.col("path") == POSITION_PATH).select(
+        *[c for c in ("received_at",) if c in flat.columns],
+        "context", "seq", "update_idx", "value_idx", "ts", "source_ref",
+        json_number(F.col("value"), "$.latitude").alias("lat"), json_number(F.col("value"), "$.longitude").alias("lng"),
     )
 
 
-def message_positions(deltas: DataFrame) -> DataFrame:
-    """Accepted deltas that carry a position: ``context, received_at, seq, ts, source_ref, lat, lng``."""
-    m = deltas.select("seq", "received_at", "context", message_position(F.col("updates")).alias("p"))
-    return m.filter(F.col("p").isNotNull()).select(
-        strip_vessels_prefix(F.col("context")).alias("context"), "received_at", "seq",
-        truncate_ms("p.ts").alias("ts"), F.col("p.source_ref").alias("source_ref"),
-        F.col("p.lat").alias("lat"), F.col("p.lng").alias("lng"),
-    )
+def arrival_order():
+    """Last message to arrive wins; within it the newest update (later index on ties), first value."""
+    return F.struct("received_at", "seq", "ts", "update_idx", (-F.col("value_idx")).alias("neg_value_idx"))
 
 
-def latest_by_arrival(message_pos: DataFrame) -> DataFrame:
-    """Per vessel, the position of the last message to arrive, by (received_at, seq), even if older."""
-    g = message_pos.groupBy("context").agg(
-        F.max_by(F.struct("seq", "ts", "source_ref", "lat", "lng"), F.struct("received_at", "seq")).alias("_w")
-    )
+def latest_by(positions: DataFrame, order) -> DataFrame:
+    g = positions.groupBy("context").agg(F.max_by(F.struct("seq", "ts", "source_ref", "lat", "lng"), order).alias("_w"))
     return g.select("context", "_w.seq", "_w.ts", "_w.source_ref", "_w.lat", "_w.lng")
 
 
 def latest_positions(deltas: DataFrame) -> DataFrame:
-    return latest_by_arrival(message_positions(deltas))
+    """Per vessel, the position of the last message to arrive, by (received_at, seq), even if older.
+
+    Within that message, the newest update holding a position (later index on
+    ties) and its first position value. Messages sharing a ``seq`` are copies,
+    so one lexicographic ``max_by`` per vessel decides both levels; it is
+    partially aggregated before the shuffle. Null coordinates are kept.
+    """
+    return latest_by(position_values(flatten(deltas, keep=("seq", "received_at"))), arrival_order())
 
 
 def latest_positions_event_time(flat: DataFrame) -> DataFrame:
@@ -66,10 +46,5 @@ def latest_positions_event_time(flat: DataFrame) -> DataFrame:
     Ties go to the greater seq, then the later update, then the earlier value.
     ``flat`` is the output of ``flatten``.
     """
-    p = flat.filter(F.col("path") == POSITION_PATH).select(
-        "context", "seq", "update_idx", "value_idx", "ts", "source_ref",
-        json_number(F.col("value"), "$.latitude").alias("lat"), json_number(F.col("value"), "$.longitude").alias("lng"),
-    )
     order = F.struct("ts", "seq", "update_idx", (-F.col("value_idx")).alias("neg_value_idx"))
-    g = p.groupBy("context").agg(F.max_by(F.struct("seq", "ts", "source_ref", "lat", "lng"), order).alias("_w"))
-    return g.select("context", "_w.seq", "_w.ts", "_w.source_ref", "_w.lat", "_w.lng")
+    return latest_by(position_values(flat), order)
