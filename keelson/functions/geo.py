@@ -114,3 +114,13 @@ def quadkey_value(lat: float, lng: float, level: int = QUADKEY_LEVEL) -> int:
         key |= ((cx >> i) & 1) << (2 * i)
         key |= ((cy >> i) & 1) << (2 * i + 1)
     return key
+
+
+def round_half_even(c, decimals: int) -> Column:
+    """Rounds a double half to even at ``decimals`` on its binary value, as numpy does.
+
+    ``bround`` rounds the shortest decimal text instead, which treats values
+    just above a tie (such as 24.51985) as exact ties.
+    """
+    scale = float(10**decimals)
+    return F.rint(col(c) * F.lit(scale)) / F.lit(scale)

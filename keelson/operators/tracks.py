@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.geo import ZOOM_BANDS, haversine_m, quadkey, quadkey_value, zoom_band
+from keelson.functions.geo import ZOOM_BANDS, haversine_m, quadkey, quadkey_value, round_half_even, zoom_band
 from keelson.functions.timecols import bucket_start, utc_day_number, utc_ts
 
 POINT_ORDER = ["ts", "source_ref", "lat", "lng"]
@@ -93,7 +93,7 @@ def downsample(points: DataFrame, bucket_s: int, decimals: int | None) -> DataFr
         F.avg("lat").alias("lat"), F.avg("lng").alias("lng")
     )
     if decimals is not None:
-        g = g.select("context", "ts", F.bround("lat", decimals).alias("lat"), F.bround("lng", decimals).alias("lng"))
+        g = g.select("context", "ts", round_half_even("lat", decimals).alias("lat"), round_half_even("lng", decimals).alias("lng"))
     return g
 
 
@@ -120,7 +120,7 @@ def zoom_pyramid(points: DataFrame) -> DataFrame:
     def rnd(c: str) -> Column:
         expr = None
         for d in sorted({b.decimals for b in ZOOM_BANDS}):
-            rounded = F.bround(F.col(c), d)
+            rounded = round_half_even(F.col(c), d)
             expr = F.when(F.col("decimals") == d, rounded) if expr is None else expr.when(F.col("decimals") == d, rounded)
         return expr
 
