@@ -151,8 +151,8 @@ def start_path_throttle(messages: DataFrame, out_dir: str, period_s: int = 1, on
         F.max_by(F.struct("ts", "value_json"), order).alias("_w")
     )
     out = g.select("context", "source_ref", "path", F.col("w.start").alias("window_start"), "_w.ts", "_w.value_json")
-    w = (out.writeStream.outputMode("update").foreachBatch(keyed_sink.writer(join_path(out_dir, "throttled")))
-         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "throttled")))
+    w = (out.writeStream.outputMode("update").foreachBatch(keyed_sink.writer(join_path(out_dir, "path_throttled")))
+         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "path_throttled")))
     return _trigger(w, once).start()
 
 
@@ -160,8 +160,7 @@ def path_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or work_dir(spark, "path-throttle")
     _run([start_path_throttle(message_stream(spark, tables_dir), out_dir)])
     keys = ["context", "source_ref", "path", "window_start"]
-    df = keyed_sink.read_latest(spark, join_path(out_dir, "throttled"), keys, PATH_THROTTLE_SCHEMA)
-    return df
+    return keyed_sink.read_latest(spark, join_path(out_dir, "path_throttled"), keys, PATH_THROTTLE_SCHEMA)
 
 
 # ------------------------------------------------------------ geofence throttle
