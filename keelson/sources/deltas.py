@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.timecols import truncate_ms
+from keelson.session import spread_narrow_input
 
 # Topic prefix of vessel telemetry; a telemetry topic has exactly one more level.
 DELTA_TOPIC_PREFIX = "signalk/delta/"
@@ -54,40 +55,45 @@ def json_number(v: Column, path: str = "$") -> Column:
     return F.when(is_json_number(field), F.try_variant_get(field, "$", "double"))
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Adds columns computed exactly once per row.
+
+    The values pass through a one-row generator, so the optimizer cannot
+    inline them into later filters or projections (which would re-parse the
+    JSON for every reference) nor push those filters beneath them.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select(*df.columns, F.inline(packed))
+
+
 def with_parsed_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``claimed_context``, ``updates`` and ``invalid_reason`` from a JSON payload column.
 
     ``updates`` is an array of ``struct<ts, source_ref, values: array<variant>>``
-    with ``ts`` already parsed to a UTC timestamp.
+    with ``ts`` already parsed to a UTC timestamp. The payload is parsed once.
     """
-    parsed = df.withColumn("_v", F.expr(f"try_parse_json(`{payload}`)"))
-    updates = F.expr(
-        """transform(try_variant_get(_v, '$.updates', 'array<variant>'), u -> named_struct(
-             'ts_text', try_variant_get(u, '$.timestamp', 'string'),
-             'source_ref', try_variant_get(u, '$["$source"]', 'string'),
-             'values', try_variant_get(u, '$.values', 'array<variant>')))"""
-    )
-    parsed = parsed.withColumn("_ups", updates)
-    typed = F.transform(
-        "_ups",
+    parsed = _once(df, _v=F.try_parse_json(F.col(payload)))
+    raw_updates = F.transform(
+        F.try_variant_get("_v", "$.updates", "array<variant>"),
         lambda u: F.struct(
-            parse_iso_utc(u["ts_text"]).alias("ts"),
-            u["source_ref"].alias("source_ref"),
-            u["values"].alias("values"),
+            parse_iso_utc(F.try_variant_get(u, "$.timestamp", "string")).alias("ts"),
+            F.try_variant_get(u, '$["$source"]', "string").alias("source_ref"),
+            F.try_variant_get(u, "$.values", "array<variant>").alias("values"),
         ),
     )
-    parsed = parsed.withColumn("updates", typed)
+    parsed = _once(
+        parsed,
+        claimed_context=F.try_variant_get("_v", "$.context", "string"),
+        updates=raw_updates,
+        _null=F.col("_v").isNull() | F.is_variant_null("_v"),
+    )
     all_valid = F.forall("updates", lambda u: u["ts"].isNotNull() & u["values"].isNotNull())
     reason = (
-        F.when(F.col("_v").isNull() | F.is_variant_null("_v"), F.lit(REJECT_NOT_JSON))
+        F.when(F.col("_null"), F.lit(REJECT_NOT_JSON))
         .when(F.col("updates").isNull(), F.lit(REJECT_NO_UPDATES))
         .when(~all_valid, F.lit(REJECT_BAD_UPDATE))
     )
-    return (
-        parsed.withColumn("claimed_context", F.try_variant_get("_v", "$.context", "string"))
-        .withColumn("invalid_reason", reason)
-        .drop("_v", "_ups")
-    )
+    return parsed.withColumn("invalid_reason", reason).drop("_v", "_null")
 
 
 def topic_vessel(topic: Column) -> Column:
@@ -120,7 +126,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     ``claimed_context``, ``context`` (resolved, still with ``vessels.``),
     ``updates`` and ``reject_reason`` (null for accepted rows).
     """
-    on_topic = messages.filter(F.col("topic").rlike(DELTA_TOPIC_PATTERN))
+    on_topic = spread_narrow_input(messages.filter(F.col("topic").rlike(DELTA_TOPIC_PATTERN)))
     parsed = with_parsed_payload(on_topic)
     context = resolve_context(F.col("claimed_context"), topic_vessel(F.col("topic")))
     parsed = parsed.withColumn("context", context)
@@ -264,7 +270,7 @@ def classify_log_lines(lines: DataFrame, self_id: str, import_all: bool = False,
     targets) are kept only with ``import_all``. Adds ``context``, ``updates``
     and ``reject_reason``.
     """
-    parsed = with_parsed_payload(lines, line)
+    parsed = with_parsed_payload(spread_narrow_input(lines), line)
     own = f"{VESSELS_PREFIX}{self_id}"
     claimed = F.col("claimed_context")
     is_own = claimed.isNull() | claimed.isin(*SELF_CONTEXTS, own)
