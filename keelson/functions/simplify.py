@@ -6,51 +6,50 @@ Two passes, planar in (x, y) = (lng, lat) degrees:
    tolerance from the last kept one, and the last point.
 2. Douglas and Peucker (1973): keep both ends; find the first point farthest
    from the segment joining them; if it is farther than the tolerance keep it
-   and repeat on both halves. Written with an explicit stack, not recursion.
+   and repeat on both halves.
 
-Distances are compared squared, against the squared tolerance.
+Distances are compared squared, against the squared tolerance. The
+Douglas-Peucker pass is level-synchronous: every open interval of one
+recursion level is processed in a single vectorised step, which gives the
+same kept points as the recursive form (an interval's outcome depends only on
+its own points) without a Python call per interval.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_CHUNK = 256
-
 
 def radial_indices(x: np.ndarray, y: np.ndarray, tol2: float) -> np.ndarray:
     n = len(x)
     if n <= 2:
         return np.arange(n, dtype=np.int64)
+    xs = x.tolist()
+    ys = y.tolist()
+    lx, ly = xs[0], ys[0]
     kept = [0]
-    last = 0
-    i = 1
-    while i < n:
-        j = min(n, i + _CHUNK)
-        d2 = (x[i:j] - x[last]) ** 2 + (y[i:j] - y[last]) ** 2
-        hit = np.flatnonzero(d2 > tol2)
-        if hit.size == 0:
-            i = j
-            continue
-        k = i + int(hit[0])
-        kept.append(k)
-        last = k
-        i = k + 1
-    if last != n - 1:
+    for i in range(1, n):
+        dx = xs[i] - lx
+        dy = ys[i] - ly
+        if dx * dx + dy * dy > tol2:
+            kept.append(i)
+            lx, ly = xs[i], ys[i]
+    if kept[-1] != n - 1:
         kept.append(n - 1)
     return np.asarray(kept, dtype=np.int64)
 
 
-def _segment_sq_dist(px, py, x1, y1, x2, y2) -> np.ndarray:
+def segment_sq_dist(px, py, x1, y1, x2, y2) -> np.ndarray:
+    """Squared distance from points to segments (element-wise), clamped to the ends."""
     dx = x2 - x1
     dy = y2 - y1
-    if dx == 0 and dy == 0:
-        ex = px - x1
-        ey = py - y1
-        return ex * ex + ey * ey
-    t = ((px - x1) * dx + (py - y1) * dy) / (dx * dx + dy * dy)
+    den = dx * dx + dy * dy
+    degenerate = den == 0
+    t = ((px - x1) * dx + (py - y1) * dy) / np.where(degenerate, 1.0, den)
     qx = np.where(t > 1, x2, np.where(t > 0, x1 + dx * t, x1))
     qy = np.where(t > 1, y2, np.where(t > 0, y1 + dy * t, y1))
+    qx = np.where(degenerate, x1, qx)
+    qy = np.where(degenerate, y1, qy)
     ex = px - qx
     ey = py - qy
     return ex * ex + ey * ey
@@ -62,18 +61,27 @@ def douglas_peucker_indices(x: np.ndarray, y: np.ndarray, tol2: float) -> np.nda
         return np.arange(n, dtype=np.int64)
     keep = np.zeros(n, dtype=bool)
     keep[0] = keep[n - 1] = True
-    stack = [(0, n - 1)]
-    while stack:
-        first, last = stack.pop()
-        if last - first < 2:
-            continue
-        d2 = _segment_sq_dist(x[first + 1:last], y[first + 1:last], x[first], y[first], x[last], y[last])
-        k = int(np.argmax(d2))
-        if d2[k] > tol2:
-            idx = first + 1 + k
-            keep[idx] = True
-            stack.append((first, idx))
-            stack.append((idx, last))
+    firsts = np.array([0], dtype=np.int64)
+    lasts = np.array([n - 1], dtype=np.int64)
+    while firsts.size:
+        inner = lasts - firsts - 1
+        open_ = inner > 0
+        firsts, lasts, inner = firsts[open_], lasts[open_], inner[open_]
+        if not firsts.size:
+            break
+        starts = np.cumsum(inner) - inner
+        total = int(inner.sum())
+        owner = np.repeat(np.arange(firsts.size), inner)
+        idx = np.repeat(firsts + 1 - starts, inner) + np.arange(total)
+        f, l_ = firsts[owner], lasts[owner]
+        d2 = segment_sq_dist(x[idx], y[idx], x[f], y[f], x[l_], y[l_])
+        best = np.maximum.reduceat(d2, starts)
+        first_best = np.minimum.reduceat(np.where(d2 == best[owner], np.arange(total), total), starts)
+        split = best > tol2
+        k = idx[first_best[split]]
+        keep[k] = True
+        firsts = np.concatenate([firsts[split], k])
+        lasts = np.concatenate([k, lasts[split]])
     return np.flatnonzero(keep)
 
 
