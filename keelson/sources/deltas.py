@@ -66,34 +66,47 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*df.columns, F.inline(packed))
 
 
+# The explicit schema of a delta. Parsed payloads are cast to it field by
+# field: a field of another JSON type becomes null, and values stay variants
+# so numbers, strings, objects and nulls keep their JSON type.
+DELTA_SCHEMA = (
+    "struct<context: string, updates: array<struct<`$source`: string, timestamp: string, "
+    "values: array<struct<path: string, value: variant>>>>>"
+)
+
+
 def with_parsed_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``claimed_context``, ``updates`` and ``invalid_reason`` from a JSON payload column.
 
-    ``updates`` is an array of ``struct<ts, source_ref, values: array<variant>>``
-    with ``ts`` already parsed to a UTC timestamp. The payload is parsed once.
+    ``updates`` is an array of ``struct<ts, source_ref, values: array<struct<path,
+    value>>>`` with ``ts`` already parsed to a UTC timestamp; a malformed update
+    is a null element. The payload is parsed once and cast to ``DELTA_SCHEMA``.
     """
     parsed = _once(df, _v=F.try_parse_json(F.col(payload)))
-    raw_updates = F.transform(
-        F.try_variant_get("_v", "$.updates", "array<variant>"),
-        lambda u: F.struct(
-            parse_iso_utc(F.try_variant_get(u, "$.timestamp", "string")).alias("ts"),
-            F.try_variant_get(u, '$["$source"]', "string").alias("source_ref"),
-            F.try_variant_get(u, "$.values", "array<variant>").alias("values"),
-        ),
-    )
     parsed = _once(
         parsed,
-        claimed_context=F.try_variant_get("_v", "$.context", "string"),
-        updates=raw_updates,
+        _d=F.try_variant_get("_v", "$", DELTA_SCHEMA),
         _null=F.col("_v").isNull() | F.is_variant_null("_v"),
     )
-    all_valid = F.forall("updates", lambda u: u["ts"].isNotNull() & u["values"].isNotNull())
+    typed = F.transform(
+        "_d.updates",
+        lambda u: F.when(
+            u.isNotNull(),
+            F.struct(
+                parse_iso_utc(u["timestamp"]).alias("ts"),
+                u["$source"].alias("source_ref"),
+                u["values"].alias("values"),
+            ),
+        ),
+    )
+    parsed = _once(parsed, claimed_context=F.col("_d.context"), updates=typed)
+    all_valid = F.forall("updates", lambda u: u.isNotNull() & u["ts"].isNotNull() & u["values"].isNotNull())
     reason = (
         F.when(F.col("_null"), F.lit(REJECT_NOT_JSON))
         .when(F.col("updates").isNull(), F.lit(REJECT_NO_UPDATES))
         .when(~all_valid, F.lit(REJECT_BAD_UPDATE))
     )
-    return parsed.withColumn("invalid_reason", reason).drop("_v", "_null")
+    return parsed.withColumn("invalid_reason", reason).drop("_v", "_d", "_null")
 
 
 def topic_vessel(topic: Column) -> Column:
@@ -197,8 +210,8 @@ def flatten(deltas: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
         strip_vessels_prefix(F.col("context")).alias("context"),
         truncate_ms("ts").alias("ts"),
         "source_ref",
-        F.try_variant_get("val", "$.path", "string").alias("path"),
-        F.try_variant_get("val", "$.value", "variant").alias("value"),
+        F.col("val.path").alias("path"),
+        F.col("val.value").alias("value"),
     )
 
 
