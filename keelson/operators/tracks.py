@@ -130,40 +130,52 @@ def zoom_pyramid(points: DataFrame) -> DataFrame:
     )
 
 
-def split_segments(
-    points: DataFrame, pause_s: float = 180, order: list[str] | None = None, keys: list[str] | tuple[str, ...] = ("context",)
+def _sessionize(
+    points: DataFrame, pause_s: float, order: list[str], keys: list[str], carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Numbers each vessel's segments 1, 2, ... in time order.
+    """Pause splitting in two levels, optionally with each row's predecessor.
 
-    A point starts a new segment when its ``ts`` is strictly more than
-    ``pause_s`` after the previous point's. Works in two levels so that no
-    task holds a whole vessel: gaps are found within (vessel, UTC day)
-    partitions, and a small per-vessel prefix sum over day summaries links
-    the days. Adds ``segment_id``.
+    Gaps are found with a window inside (vessel, UTC day) partitions. A small
+    per-vessel window over day summaries then gives each day its segment
+    offset, whether its first row opens a segment, and the vessel's previous
+    row before the day (``_carry``). No task ever holds a whole vessel; the
+    only per-vessel window runs over one row per active day.
     """
-    order = order or POINT_ORDER
-    keys = list(keys)
     gap_us = int(round(pause_s * 1_000_000))
-    d = points.withColumn("_day", utc_day_number("ts"))
-    w_day = Window.partitionBy(*keys, "_day").orderBy(*order)
     us = F.unix_micros("ts")
-    d = d.withColumn("_prev", F.lag(us).over(w_day))
-    d = d.withColumn("_start", F.when(us - F.col("_prev") > gap_us, 1).otherwise(0))
+    d = points.withColumn("_day", utc_day_number("ts")).filter(F.col("_day").isNotNull())
+    w_day = Window.partitionBy(*keys, "_day").orderBy(*order)
+    d = d.withColumn("_us", us).withColumn("_prev_us", F.lag("_us").over(w_day))
+    for c in carry:
+        d = d.withColumn(f"_prev_{c}", F.lag(c).over(w_day))
+    d = d.withColumn("_start", F.when(F.col("_us") - F.col("_prev_us") > gap_us, 1).otherwise(0))
     d = d.withColumn("_local", F.sum("_start").over(w_day.rowsBetween(Window.unboundedPreceding, 0)))
-    days = d.groupBy(*keys, "_day").agg(
-        F.min(us).alias("_first"), F.max(us).alias("_last"), F.sum("_start").alias("_n_int")
-    )
+    last_row = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry], F.col("_us")))
+    days = d.groupBy(*keys, "_day").agg(F.min("_us").alias("_first"), last_row.alias("_last"), F.sum("_start").alias("_n_int"))
     w_v = Window.partitionBy(*keys).orderBy("_day")
-    prev_last = F.lag("_last").over(w_v)
-    days = days.withColumn("_opens", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_us), 1).otherwise(0))
+    days = days.withColumn("_carry", F.lag("_last").over(w_v))
+    days = days.withColumn(
+        "_opens", F.when(F.col("_carry").isNull() | (F.col("_first") - F.col("_carry._us") > gap_us), 1).otherwise(0)
+    )
     days = days.withColumn(
         "_offset",
         F.sum(F.col("_opens") + F.col("_n_int")).over(w_v.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n_int"),
     )
-    out = d.join(days.select(*keys, "_day", "_offset"), [*keys, "_day"])
-    return out.withColumn("segment_id", (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_day", "_prev", "_start", "_local", "_offset"
-    )
+    out = d.join(days.select(*keys, "_day", "_offset", "_opens", "_carry"), [*keys, "_day"])
+    return out.withColumn("segment_id", (F.col("_offset") + F.col("_local")).cast("int"))
+
+
+def split_segments(
+    points: DataFrame, pause_s: float = 180, order: list[str] | None = None, keys: list[str] | tuple[str, ...] = ("context",)
+) -> DataFrame:
+    """Numbers each vessel's segments 1, 2, ... in time order; adds ``segment_id``.
+
+    A point starts a new segment when its ``ts`` is strictly more than
+    ``pause_s`` after the previous point's (exactly ``pause_s`` does not
+    split). Days reset nothing.
+    """
+    s = _sessionize(points, pause_s, order or POINT_ORDER, list(keys))
+    return s.select(*points.columns, "segment_id")
 
 
 def segment_summary(points: DataFrame, pause_s: float = 180, order: list[str] | None = None) -> DataFrame:
@@ -177,30 +189,17 @@ def segment_summary(points: DataFrame, pause_s: float = 180, order: list[str] |
 def segment_stats(points: DataFrame, pause_s: float = 180) -> DataFrame:
     """Trip list: each raw segment with start, end, point count and haversine length.
 
-    The leg from a point to its predecessor is computed within the (vessel,
-    day) partition; the first point of a day looks up the last point of the
-    vessel's previous day through a small day-summary join.
+    The leg to each row comes from its predecessor in the vessel's order,
+    found in the same windowed pass as the segments (the first row of a day
+    takes the vessel's last row of its previous active day).
     """
-    s = split_segments(points, pause_s)
-    s = s.withColumn("_day", utc_day_number("ts"))
-    w_day = Window.partitionBy("context", "_day").orderBy(*POINT_ORDER)
-    s = s.withColumn("_plat", F.lag("lat").over(w_day)).withColumn("_plng", F.lag("lng").over(w_day)).withColumn(
-        "_pseg", F.lag("segment_id").over(w_day)
-    )
-    last_of_day = s.groupBy("context", "_day").agg(
-        F.max(F.struct(*[F.col(c) for c in POINT_ORDER], F.col("segment_id"))).alias("_lastpt")
-    )
-    w_v = Window.partitionBy("context").orderBy("_day")
-    carry = last_of_day.select(
-        "context", "_day", F.lag("_lastpt").over(w_v).alias("_carry")
-    )
-    s = s.join(carry, ["context", "_day"])
-    plat = F.coalesce(F.col("_plat"), F.col("_carry.lat"))
-    plng = F.coalesce(F.col("_plng"), F.col("_carry.lng"))
-    pseg = F.coalesce(F.col("_pseg"), F.col("_carry.segment_id"))
-    leg = F.when(pseg == F.col("segment_id"), haversine_m(plat, plng, F.col("lat"), F.col("lng"))).otherwise(F.lit(0.0))
-    s = s.withColumn("_leg", leg)
-    return s.groupBy("context", "segment_id").agg(
+    s = _sessionize(points, pause_s, POINT_ORDER, ["context"], carry=("lat", "lng"))
+    first_of_day = F.col("_prev_us").isNull()
+    plat = F.when(first_of_day, F.col("_carry._c_lat")).otherwise(F.col("_prev_lat"))
+    plng = F.when(first_of_day, F.col("_carry._c_lng")).otherwise(F.col("_prev_lng"))
+    continues = F.when(first_of_day, (F.col("_opens") == 0)).otherwise(F.col("_start") == 0)
+    leg = F.when(continues, haversine_m(plat, plng, F.col("lat"), F.col("lng"))).otherwise(F.lit(0.0))
+    return s.withColumn("_leg", leg).groupBy("context", "segment_id").agg(
         F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n_points"),
         F.sum("_leg").alias("length_m"),
     )
