@@ -53,42 +53,83 @@ def message_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 # ------------------------------------------------------------------ ingest
 
+STAGED_SCHEMA = (
+    "target string, context string, ts timestamp, source_ref string, path string, lat double, lng double, "
+    "value float, seq bigint, topic string, received_at timestamp, payload string, reason string"
+)
 
-def start_live_ingest(messages: DataFrame, out_dir: str, once: bool = True) -> list[StreamingQuery]:
-    """Starts the ingest: trackpoints by week, values by day, rejects with reasons.
 
-    Three queries over the same source, each writing through Spark's
-    exactly-once file sink with its own checkpoint, so a restart resumes
-    where the last committed batch ended. There is no watermark: late
-    telemetry is written like any other.
+def start_parse_stage(messages: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
+    """Parses each message once into typed rows tagged by ``target``.
+
+    Trackpoints and values get ``target`` 'trackpoint' or 'value'; rejected
+    messages get 'reject' with their reason and raw payload. The rows go
+    through Spark's exactly-once file sink, partitioned by target.
     """
     c = DL.classify_messages(messages)
     accepted = c.filter(F.col("reject_reason").isNull()).select("seq", "context", "updates")
-    flat = DL.flatten(accepted)
-    tp = trackpoint_layout(DL.trackpoints_from_flat(flat))
-    vals = value_layout(DL.values_from_flat(flat))
+    rows = DL.ingest_rows(DL.flatten(accepted))
+    rows = rows.select(
+        *rows.columns, F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("topic"),
+        F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("string").alias("payload"),
+        F.lit(None).cast("string").alias("reason"),
+    )
     rejects = c.filter(F.col("reject_reason").isNotNull()).select(
-        "seq", "topic", "received_at", "payload", F.col("reject_reason").alias("reason")
+        F.lit("reject").alias("target"), F.lit(None).cast("string").alias("context"),
+        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("string").alias("source_ref"),
+        F.lit(None).cast("string").alias("path"), F.lit(None).cast("double").alias("lat"),
+        F.lit(None).cast("double").alias("lng"), F.lit(None).cast("float").alias("value"),
+        "seq", "topic", "received_at", "payload", F.col("reject_reason").alias("reason"),
     )
-    ck = join_path(out_dir, "_checkpoints")
-    specs = [
-        (tp, "trackpoints", ["week_start"]),
-        (vals, "values", ["day"]),
-        (rejects, "rejects", []),
-    ]
+    staged = rows.unionByName(rejects)
+    w = (staged.writeStream.format("parquet").outputMode("append").partitionBy("target")
+         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "staged")))
+    return _trigger(w, once).start(join_path(out_dir, "staged"))
+
+
+def start_table_loads(spark: SparkSession, out_dir: str, once: bool = True) -> list[StreamingQuery]:
+    """Streams the staged rows into the trackpoint table (by week) and the value table (by day).
+
+    Both read the stage's committed files through its sink log, so they see
+    each parsed batch exactly once; each has its own checkpoint and file sink.
+    """
+    staged = spark.readStream.schema(STAGED_SCHEMA).parquet(join_path(out_dir, "staged"))
+    tp = trackpoint_layout(staged.filter(F.col("target") == "trackpoint"))
+    vals = value_layout(staged.filter(F.col("target") == "value"))
     started = []
-    for df, name, parts in specs:
-        w = df.writeStream.format("parquet").option("checkpointLocation", join_path(ck, name)).outputMode("append")
-        if parts:
-            w = w.partitionBy(*parts)
+    for df, name, part in ((tp, "trackpoints", "week_start"), (vals, "values", "day")):
+        w = (df.writeStream.format("parquet").outputMode("append").partitionBy(part)
+             .option("checkpointLocation", join_path(out_dir, "_checkpoints", name)))
         started.append(_trigger(w, once).start(join_path(out_dir, name)))
     return started
 
 
+def run_live_ingest(messages: DataFrame, out_dir: str, once: bool = True) -> list[StreamingQuery]:
+    """The ingest: parse once, then load trackpoints and values; rejects stay in the stage.
+
+    There is no watermark: late telemetry is written like any other. With
+    ``once`` the stage drains the input present at start before the loads run;
+    otherwise all three run continuously.
+    """
+    stage = start_parse_stage(messages, out_dir, once)
+    if once:
+        stage.awaitTermination()
+        loads = start_table_loads(messages.sparkSession, out_dir, once)
+        _run(loads)
+        return [stage, *loads]
+    return [stage, *start_table_loads(messages.sparkSession, out_dir, once)]
+
+
+def ingest_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Messages the ingest rejected, with the reason and raw payload."""
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(join_path(out_dir, "staged"))
+    return staged.filter(F.col("target") == "reject").select("seq", "topic", "received_at", "payload", "reason")
+
+
 def live_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs the ingest over the landed messages; returns every written trackpoint and value."""
     out_dir = out_dir or work_dir(spark, "live-ingest")
-    _run(start_live_ingest(message_stream(spark, tables_dir), out_dir))
+    run_live_ingest(message_stream(spark, tables_dir), out_dir)
     return ingested_rows(spark, join_path(out_dir, "trackpoints"), join_path(out_dir, "values"))
 
 

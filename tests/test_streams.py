@@ -34,15 +34,15 @@ def test_live_ingest_survives_restart(spark, data_root, landing):
     root, parts = landing
     out = tempfile.mkdtemp(prefix="ingest-")
     _land(root, parts, 2)
-    J._run(J.start_live_ingest(J.message_stream(spark, root), out))
+    J.run_live_ingest(J.message_stream(spark, root), out)
     _land(root, parts, 3)
-    J._run(J.start_live_ingest(J.message_stream(spark, root), out))
+    J.run_live_ingest(J.message_stream(spark, root), out)
     got = ingest.ingested_rows(spark, os.path.join(out, "trackpoints"), os.path.join(out, "values")).toPandas()
     msgs = tables.delta_messages(spark, os.path.join(data_root, "sf0.01"))
     exp = DL.ingest_rows(DL.flatten(DL.accepted_deltas(msgs))).toPandas()
     assert_same_rows(got, exp, columns=["target", "context", "ts", "source_ref", "path", "lat", "lng"])
-    rejects = spark.read.parquet(os.path.join(out, "rejects")).count()
-    assert rejects == DL.message_rejects(msgs).count()
+    rejects = J.ingest_rejects(spark, out).select("seq", "topic").toPandas()
+    assert_same_rows(rejects, DL.message_rejects(msgs).select("seq", "topic").toPandas())
 
 
 def test_counts_and_latest_survive_restart(spark, data_root, landing):
