@@ -1,5 +1,6 @@
 """Message parsing, flattening and extraction against a row-by-row Python reference."""
 
+import json
 import os
 
 import numpy as np
@@ -146,3 +147,51 @@ def test_edge_payloads(spark):
     assert vals == [("e", 11.0)]
     flat = {(r.path, r.value_json) for r in DL.flatten_json(DL.accepted_deltas(df)).collect()}
     assert ("a", '"3.5"') in flat and ("c", "null") in flat and ("b", "true") in flat
+
+
+def _flat_reference(msgs):
+    out = []
+    for r in msgs.itertuples():
+        c = R.classify(r.topic, r.payload)
+        if not c or not c[0]:
+            continue
+        for ui, vi, ctx, ts, src, path, value in R.flat_values(c[1], c[2]):
+            out.append((r.seq, r.received_at, ui, vi, ctx, ts, src, path, value))
+    return out
+
+
+def test_flatten_deltas_values_and_positions(spark, tables_dir):
+    msgs = _messages(tables_dir)
+    exp = _flat_reference(msgs)
+    got = ingest.flatten_deltas(spark, tables_dir).toPandas()
+    assert len(got) == len(exp)
+    got_rows = sorted(
+        ((r.seq, r.update_idx, r.value_idx, r.context, r.ts, r.source_ref, r.path, r.value_json) for r in got.itertuples()),
+        key=lambda t: (t[0], t[1], t[2], t[4]),
+    )
+    exp_rows = sorted(
+        ((s, ui, vi, ctx, _ts(ts), src, path, value) for s, _, ui, vi, ctx, ts, src, path, value in exp),
+        key=lambda t: (t[0], t[1], t[2], t[4]),
+    )
+    for g, e in zip(got_rows, exp_rows):
+        assert g[:4] == e[:4] and np.datetime64(g[4], "us") == e[4] and g[5] == e[5] and g[6] == e[6]
+        # An absent value has no JSON text; JSON null is the text 'null'.
+        assert (g[7] is None and e[7] is None) or json.loads(g[7]) == e[7]
+
+
+def test_path_throttle_keeps_the_last_value_per_second(spark, tables_dir):
+    msgs = _messages(tables_dir)
+    best = {}
+    for seq, rec, ui, vi, ctx, ts, src, path, value in _flat_reference(msgs):
+        k = (ctx, src, path, ts // 1000)
+        order = (ts, pd.Timestamp(rec), seq, ui, vi)
+        if k not in best or order > best[k][0]:
+            best[k] = (order, value)
+    got = live.path_throttle_batch(spark, tables_dir).toPandas()
+    assert len(got) == len(best)
+    for r in got.itertuples():
+        sec = int(pd.Timestamp(r.window_start).timestamp()) if pd.Timestamp(r.window_start).tzinfo else int(pd.Timestamp(r.window_start).tz_localize("UTC").timestamp())
+        src = None if r.source_ref is None or (isinstance(r.source_ref, float) and np.isnan(r.source_ref)) else r.source_ref
+        order, value = best[(r.context, src, r.path, sec)]
+        assert _ts(order[0]) == np.datetime64(r.ts, "us")
+        assert json.loads(r.value_json) == value
