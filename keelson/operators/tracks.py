@@ -7,7 +7,7 @@ Points of one vessel with equal timestamps are ordered by
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,6 +79,36 @@ def filter_bbox(points: DataFrame, n: float, w: float, s: float, e: float) -> Da
     return points.filter(pred)
 
 
+def query_stored_trackpoints(
+    table: DataFrame, start: TimeBound, end: TimeBound, box: tuple[float, float, float, float] | None = None
+) -> DataFrame:
+    """Positions in ``[start, end)`` (and a box) read from the clustered trackpoint table.
+
+    Adds the predicates the layout can use: a ``week_start`` range that
+    prunes partitions, and the quadkey range of the box, which skips row
+    groups by their min/max statistics, before the exact span and box tests.
+    """
+    from keelson.sources.writers import week_predicate
+
+    first_day = _as_day(start)
+    last_day = _as_day(end)
+    t = table.filter(week_predicate(first_day, last_day + _ONE_DAY)).filter(in_span("ts", start, end))
+    if box is not None:
+        t = filter_bbox(t, *box)
+    return t.select("context", "ts", "source_ref", "lat", "lng")
+
+
+_ONE_DAY = timedelta(days=1)
+
+
+def _as_day(value: TimeBound) -> date:
+    if isinstance(value, datetime):
+        return value.date()
+    if isinstance(value, date):
+        return value
+    return datetime.fromisoformat(str(value).replace("Z", "+00:00")).date() if "T" in str(value) else date.fromisoformat(str(value))
+
+
 def with_quadkey(points: DataFrame) -> DataFrame:
     """Adds the level-22 spatial clustering key."""
     return points.withColumn("quadkey", quadkey("lat", "lng"))

@@ -134,3 +134,12 @@ def write_value_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = join_path(out_dir or work_dir(spark, "values"), "values")
     write_values(tables.readings(spark, tables_dir), path)
     return read_values(spark, path)
+
+
+def reject_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected telemetry messages per UTC day of arrival and reason, repeats counted."""
+    c = DL.classify_messages(tables.delta_messages(spark, tables_dir))
+    rejected = c.filter(F.col("reject_reason").isNotNull())
+    return rejected.groupBy(utc_day("received_at").alias("day"), F.col("reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("n_messages")
+    )

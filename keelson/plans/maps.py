@@ -143,3 +143,21 @@ def vessels_in_area(spark: SparkSession, tables_dir: str, box=GULF_BOX, start=SU
     return p.groupBy("context").agg(
         F.count(F.lit(1)).alias("n_points"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
+
+
+def stored_track_query(
+    spark: SparkSession, tables_dir: str, start=SUMMER_2024[0], end=SUMMER_2024[1], box=GULF_BOX,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Positions in a span and box answered from the clustered trackpoint table.
+
+    The positions are first written in the week-partitioned, quadkey-sorted
+    layout (as the ingest keeps it); the query then prunes weeks and row
+    groups before the exact filters. Equal to filtering the positions directly.
+    """
+    from keelson.session import join_path, work_dir
+    from keelson.sources.writers import read_trackpoints, write_trackpoints
+
+    path = join_path(out_dir or work_dir(spark, "stored-trackpoints"), "trackpoints")
+    write_trackpoints(tables.positions(spark, tables_dir), path)
+    return T.query_stored_trackpoints(read_trackpoints(spark, path), start, end, box)

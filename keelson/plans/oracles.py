@@ -165,3 +165,9 @@ SELECT min_zoom, context, to_timestamp(((epoch_us(ts) // 1000000) // w) * w) AS
        round_even(avg(lat), any_value(d)) AS lat, round_even(avg(lng), any_value(d)) AS lng
 FROM positions, bands GROUP BY min_zoom, context, ((epoch_us(ts) // 1000000) // w) * w
 """
+
+STORED_TRACK_QUERY_SQL = """
+SELECT context, ts, source_ref, lat, lng FROM positions
+WHERE lat BETWEEN 59.0 AND 60.5 AND lng BETWEEN 20.0 AND 26.0
+  AND ts >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND ts < TIMESTAMPTZ '2024-09-01 00:00:00+00'
+"""

@@ -195,3 +195,9 @@ def test_path_throttle_keeps_the_last_value_per_second(spark, tables_dir):
         order, value = best[(r.context, src, r.path, sec)]
         assert _ts(order[0]) == np.datetime64(r.ts, "us")
         assert json.loads(r.value_json) == value
+
+
+def test_reject_reasons_daily_counts_every_reject(spark, tables_dir):
+    got = ingest.reject_reasons_daily(spark, tables_dir).toPandas()
+    assert got.n_messages.sum() == ingest.message_rejects(spark, tables_dir).count()
+    assert set(got.reason) <= {DL.REJECT_NOT_JSON, DL.REJECT_NO_UPDATES, DL.REJECT_BAD_UPDATE, DL.REJECT_TOPIC_MISMATCH}

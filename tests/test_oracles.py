@@ -31,6 +31,7 @@ CASES = {
     "vessel_segment_summary": (maps.vessel_segment_summary, oracles.VESSEL_SEGMENT_SUMMARY_SQL),
     "segment_stats": (maps.segment_stats, oracles.SEGMENT_STATS_SQL),
     "geofence_membership": (live.geofence_membership, oracles.GEOFENCE_MEMBERSHIP_SQL),
+    "stored_track_query": (maps.stored_track_query, oracles.STORED_TRACK_QUERY_SQL),
 }
 
 

@@ -140,3 +140,10 @@ def test_value_table_round_trip(spark, data_root, tmp_path):
 def test_span_filter_is_pushed_to_the_scan(spark, data_root):
     plan = maps.trackpoints_in_span(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
+
+
+def test_stored_track_query_prunes_weeks_and_row_groups(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.01")
+    q = maps.stored_track_query(spark, d, out_dir=str(tmp_path / "s"))
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(week_start" in plan and "quadkey" in plan
