@@ -39,16 +39,18 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
 
-def message_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
+def message_stream(
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16, balance: bool = True
+) -> DataFrame:
     """Landed broker messages as a file stream.
 
-    When a trigger takes fewer files than there are cores, each micro-batch is
-    spread over the cores before the CPU-heavy JSON parsing; with many files
-    per trigger the files themselves give the parallelism.
+    With ``balance`` each micro-batch is spread evenly over the cores before
+    the CPU-heavy JSON parsing, so a trigger that picks up a few large files
+    (or one) does not parse in a single task. Turn it off when every trigger
+    reads many evenly sized files, which already give the parallelism.
     """
     stream = tables.stream_table(spark, source_dir, "delta_messages", max_files_per_trigger)
-    cores = spark.sparkContext.defaultParallelism
-    return stream.repartition(cores) if max_files_per_trigger < cores else stream
+    return stream.repartition(spark.sparkContext.defaultParallelism) if balance else stream
 
 
 # ------------------------------------------------------------------ ingest
