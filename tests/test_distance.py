@@ -9,7 +9,6 @@ import pytest
 
 from keelson.operators import distance as D
 from keelson.plans import distance as PD
-from keelson.sources import tables
 from tests.compare import assert_same_rows
 from tests.reference_geo import length, median, simplify
 

@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from keelson.operators import latest as L
 from keelson.plans import ingest, live
 from keelson.sources import deltas as DL
 from tests import reference as R

@@ -49,7 +49,10 @@ def test_upsert_chain_of_email_moves(spark):
     # Made-up registry: an email freed by one edit is claimed by a later one.
     ids = ["urn:mrn:imo:mmsi:230000001", "urn:mrn:imo:mmsi:230000002", "urn:mrn:imo:mmsi:230000003"]
     v = spark.createDataFrame([(ids[0], "A", "a@x"), (ids[1], "B", "b@x")], "vessel_id string, name string, owner_email string")
-    t = lambda m: datetime(2024, 1, 1, 0, m, tzinfo=timezone.utc)
+
+    def t(minute):
+        return datetime(2024, 1, 1, 0, minute, tzinfo=timezone.utc)
+
     e = spark.createDataFrame(
         [
             (1, ids[1], "B", "a@x", t(1)),   # rejected: A holds a@x
