@@ -86,8 +86,15 @@ def with_parsed_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     parsed = _once(
         parsed,
         _d=F.try_variant_get("_v", "$", DELTA_SCHEMA),
+        _ctx=F.try_variant_get("_v", "$.context", "variant"),
         _null=F.col("_v").isNull() | F.is_variant_null("_v"),
     )
+    # A context that is absent or JSON null is missing; one that is not text
+    # keeps its JSON spelling, so it can never match a topic.
+    claimed = F.when(
+        F.col("_ctx").isNotNull() & ~F.is_variant_null("_ctx"),
+        F.coalesce(F.col("_d.context"), F.to_json("_ctx")),
+    )
     typed = F.transform(
         "_d.updates",
         lambda u: F.when(
@@ -99,14 +106,14 @@ def with_parsed_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
             ),
         ),
     )
-    parsed = _once(parsed, claimed_context=F.col("_d.context"), updates=typed)
+    parsed = _once(parsed, claimed_context=claimed, updates=typed)
     all_valid = F.forall("updates", lambda u: u.isNotNull() & u["ts"].isNotNull() & u["values"].isNotNull())
     reason = (
         F.when(F.col("_null"), F.lit(REJECT_NOT_JSON))
         .when(F.col("updates").isNull(), F.lit(REJECT_NO_UPDATES))
         .when(~all_valid, F.lit(REJECT_BAD_UPDATE))
     )
-    return parsed.withColumn("invalid_reason", reason).drop("_v", "_d", "_null")
+    return parsed.withColumn("invalid_reason", reason).drop("_v", "_d", "_ctx", "_null")
 
 
 def topic_vessel(topic: Column) -> Column:

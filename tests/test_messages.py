@@ -126,6 +126,8 @@ EDGE_PAYLOADS = [
     ("signalk/delta/urn:mrn:imo:mmsi:230000001", '{"updates":[{"timestamp":"2024-02-30T00:00:00Z","values":[]}]}'),
     ("signalk/delta/urn:mrn:imo:mmsi:230000001", '{"updates":[{"timestamp":"2024-01-01T00:00:00","values":[]}]}'),
     ("signalk/delta/urn:mrn:imo:mmsi:230000001", '{"updates": [{"timestamp": "2024-01-01T00:00:00Z", "values": [{"path": "x", "val'),
+    ("signalk/delta/urn:mrn:imo:mmsi:230000001", '{"context":{"id":1},"updates":[]}'),
+    ("signalk/delta/urn:mrn:imo:mmsi:230000001", '{"context":null,"updates":[]}'),
     ("signalk/delta/urn:mrn:imo:mmsi:230000001/stats", '{"deltas": 3}'),
     ("signalk/delta", '{"updates":[]}'),
 ]
@@ -139,6 +141,7 @@ def test_edge_payloads(spark):
     c = {r.seq: r.reject_reason for r in DL.classify_messages(df).select("seq", "reject_reason").collect()}
     assert c == {
         0: None, 1: DL.REJECT_TOPIC_MISMATCH, 2: None, 3: DL.REJECT_BAD_UPDATE, 4: None, 5: DL.REJECT_NOT_JSON,
+        6: DL.REJECT_TOPIC_MISMATCH, 7: None,
     }
     tps = DL.extract_trackpoints(df).collect()
     assert [(r.lat, r.lng) for r in tps] == [(60.0, 24.5)]
