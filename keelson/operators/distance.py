@@ -115,16 +115,20 @@ def season_track_stats(points: DataFrame, vessels: DataFrame, years: list[int])
     return daily.join(named, "context").select("context", "name", "start", "end", "length")
 
 
-def logbook(season_stats: DataFrame) -> DataFrame:
-    """Sailing days over 0.05 nm with a running total across all selected vessels.
+def logbook(season_stats: DataFrame, per_vessel: bool = False) -> DataFrame:
+    """Sailing days over 0.05 nm with a running total in nautical miles.
 
-    The running total orders rows by (start, context). It is a two-level
-    prefix sum: within each day by context, then over per-day totals, so no
-    single task sees the whole table.
+    The running total orders rows by (start, context) across all selected
+    vessels, or by start within each vessel with ``per_vessel``. Across the
+    fleet it is a two-level prefix sum: within each day by context, then over
+    per-day totals, so no single task sees the whole table.
     """
     rows = season_stats.select(
         "context", "name", "start", (F.col("length") * F.lit(NM_PER_METRE)).alias("length_nm")
     ).filter(F.col("length_nm") > LOGBOOK_MIN_NM)
+    if per_vessel:
+        w = Window.partitionBy("context").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumn("total_nm", F.sum("length_nm").over(w))
     w_day = Window.partitionBy("start").orderBy("context").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_within", F.sum("length_nm").over(w_day))
     day_totals = rows.groupBy("start").agg(F.sum("length_nm").alias("_day_total"))

@@ -30,6 +30,15 @@ def validate_vessel_ids(edits: DataFrame) -> DataFrame:
     return edits.select("edit_id", "vessel_id", is_valid_vessel_id("vessel_id").alias("valid"))
 
 
+def split_valid_vessels(df: DataFrame, column: str = "vessel_id") -> tuple[DataFrame, DataFrame]:
+    """Splits a table by whether ``column`` holds a well-formed vessel id: ``(valid, rejects)``.
+
+    Rejects carry a ``reason``.
+    """
+    flag = is_valid_vessel_id(column)
+    return df.filter(flag), df.filter(~flag).withColumn("reason", F.lit(REJECT_INVALID_ID))
+
+
 def owner_email_conflicts(vessels: DataFrame, edits: DataFrame) -> DataFrame:
     """Emails paired with two or more distinct vessel ids across registry and edits."""
     pairs = vessels.select("owner_email", "vessel_id").unionByName(edits.select("owner_email", "vessel_id"))

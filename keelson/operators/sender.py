@@ -55,12 +55,20 @@ def pack_deltas(values: DataFrame, window_s: int = 5, max_updates: int = MAX_UPD
     part, n_updates, payload``.
     """
     v = values.select("context", "ts", "source_ref", "path", "value_json", bucket_start("ts", window_s).alias("window_start"))
-    g = v.groupBy("context", "window_start").agg(
-        F.sort_array(F.collect_list(F.struct("ts", "source_ref", "path", "value_json"))).alias("_u")
-    )
+    g = v.groupBy("context", "window_start").agg(collected_updates().alias("_u"))
+    return chunk_messages(g, max_updates)
+
+
+def collected_updates():
+    """The window's values as a sorted array of update structs (an aggregate expression)."""
+    return F.sort_array(F.collect_list(F.struct("ts", "source_ref", "path", "value_json")))
+
+
+def chunk_messages(grouped: DataFrame, max_updates: int = MAX_UPDATES_PER_MESSAGE) -> DataFrame:
+    """Cuts each ``(context, window_start, _u)`` row into messages of at most ``max_updates`` updates."""
     n = F.size("_u")
     parts = F.sequence(F.lit(0), F.floor((n - 1) / max_updates).cast("int"))
-    g = g.select("context", "window_start", "_u", F.posexplode(parts).alias("part", "_p"))
+    g = grouped.select("context", "window_start", "_u", F.posexplode(parts).alias("part", "_p"))
     chunk = F.slice("_u", F.col("_p") * max_updates + 1, max_updates)
     updates = F.transform(
         chunk,

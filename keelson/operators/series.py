@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.timecols import bucket_seconds, bucket_start, utc_day
-from keelson.operators.tracks import in_closed_span
+from keelson.operators.tracks import in_closed_span, in_span
 
 
 def resample_values(values: DataFrame, path: str, start, end, bucket_s: int = 60, contexts: DataFrame | None = None) -> DataFrame:
@@ -30,18 +30,26 @@ def fleet_resample_values(values: DataFrame, bucket_s: int = 3600) -> DataFrame:
     )
 
 
-def position_counts(points: DataFrame, bucket_s: int = 3600) -> DataFrame:
-    """Positions per bucket over all vessels; ``t`` is the bucket start in epoch ms."""
+def position_counts(points: DataFrame, bucket_s: int = 3600, start=None, end=None) -> DataFrame:
+    """Positions per bucket over all vessels; ``t`` is the bucket start in epoch ms.
+
+    With ``start`` and ``end`` only positions in ``[start, end)`` count.
+    """
+    if start is not None and end is not None:
+        points = points.filter(in_span("ts", start, end))
     return points.groupBy((bucket_seconds("ts", bucket_s) * 1000).alias("t")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def ingest_rate(points: DataFrame, values: DataFrame, bucket_s: int = 60) -> DataFrame:
+def ingest_rate(points: DataFrame, values: DataFrame, bucket_s: int = 60, start=None, end=None) -> DataFrame:
     """Mean stored rows per second in each bucket, over seconds that have rows.
 
     Both tables' timestamps are unioned, counted per second, then averaged per
     bucket. The per-second counts are partially aggregated before shuffling.
+    With ``start`` and ``end`` only rows in ``[start, end)`` count.
     """
     ts = points.select("ts").unionByName(values.select("ts"))
+    if start is not None and end is not None:
+        ts = ts.filter(in_span("ts", start, end))
     per_second = ts.groupBy(F.unix_seconds("ts").alias("sec")).agg(F.count(F.lit(1)).alias("n"))
     bucket = F.col("sec") - F.pmod(F.col("sec"), F.lit(bucket_s))
     return per_second.groupBy((bucket * 1000).alias("t")).agg(F.avg(F.col("n").cast("double")).alias("rate"))

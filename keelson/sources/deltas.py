@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.timecols import truncate_ms
+from keelson.functions.timecols import bucket_start, truncate_ms
 from keelson.session import spread_narrow_input
 
 # Topic prefix of vessel telemetry; a telemetry topic has exactly one more level.
@@ -187,6 +187,21 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def delta_counts(deltas: DataFrame, period_s: int = 60) -> DataFrame:
+    """Accepted messages (not values) per vessel per epoch-aligned period of arrival.
+
+    The batch form of the per-vessel statistics records: ``topic`` is the
+    vessel's ``/stats`` topic, ``deltas`` the count.
+    """
+    g = deltas.groupBy("context", bucket_start("received_at", period_s).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("deltas")
+    )
+    return g.select(
+        F.concat(F.lit(DELTA_TOPIC_PREFIX), strip_vessels_prefix(F.col("context")), F.lit("/stats")).alias("topic"),
+        "window_start", "deltas", F.lit(period_s * 1000).alias("period_length"),
+    )
+
+
 def spoofed_messages(messages: DataFrame) -> DataFrame:
     """Well-formed telemetry whose claimed vessel does not match its topic."""
     c = classify_messages(messages)

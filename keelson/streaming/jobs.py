@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.functions.fence_kernel import fence_periods, throttle
 from keelson.operators.fences import ARRIVAL_ORDER, THROTTLED_COLUMNS, fence_arrays
+from keelson.operators import sender as SN
 from keelson.operators.latest import arrival_order, position_values
 from keelson.plans.ingest import ingested_rows
 from keelson.session import join_path, ship_package, work_dir
@@ -214,6 +215,27 @@ def path_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     return keyed_sink.read_latest(spark, join_path(out_dir, "path_throttled"), keys, PATH_THROTTLE_SCHEMA)
 
 
+# ------------------------------------------------------------ packing
+
+PACKED_SCHEMA = "context string, window_start timestamp, part int, n_updates int, payload string"
+
+
+def start_pack_deltas(messages: DataFrame, out_dir: str, window_s: int = 5, once: bool = True) -> StreamingQuery:
+    """Packs streamed values into delta messages per vessel and event-time window.
+
+    A window is emitted once the event-time watermark has passed it, so the
+    state of closed windows is dropped; output goes through the exactly-once
+    file sink.
+    """
+    flat = DL.flatten(DL.accepted_deltas(messages)).withColumn("value_json", F.to_json("value")).drop("value")
+    flat = flat.withWatermark("ts", EVENT_WATERMARK)
+    g = flat.groupBy("context", F.window("ts", f"{window_s} seconds").alias("w")).agg(SN.collected_updates().alias("_u"))
+    out = SN.chunk_messages(g.select("context", F.col("w.start").alias("window_start"), "_u"))
+    w = (out.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "packed")))
+    return _trigger(w, once).start(join_path(out_dir, "packed"))
+
+
 # ------------------------------------------------------------ geofence throttle
 
 _FENCE_STATE_SCHEMA = "last_ms array<bigint>"

@@ -82,3 +82,11 @@ def test_idle_and_single_point_days_are_dropped(spark):
     assert len(got) == 1 and abs(got[0].length - 111.19508) < 0.01
     with pytest.raises(ValueError):
         D.daily_track_stats(df, "2024-05-03", "2024-05-03")
+
+
+def test_per_vessel_logbook_totals(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    stats = PD.season_track_stats(spark, d)
+    got = D.logbook(stats, per_vessel=True).toPandas().sort_values(["context", "start"])
+    exp = got.groupby("context").length_nm.cumsum()
+    assert (abs(got.total_nm - exp) < 1e-9).all()

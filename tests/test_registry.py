@@ -113,3 +113,12 @@ def test_access_audit(spark, data_root, scale):
         exp.append((a.attempt_id, allowed))
     got = PR.topic_access_audit(spark, d).toPandas()
     assert_same_rows(got, pd.DataFrame(exp, columns=["attempt_id", "allowed"]))
+
+
+def test_split_valid_vessels(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    edits = tables.vessel_edits(spark, d)
+    valid, rejects = R.split_valid_vessels(edits)
+    assert valid.count() + rejects.count() == edits.count()
+    flags = {r.edit_id: r.valid for r in R.validate_vessel_ids(edits).collect()}
+    assert all(flags[r.edit_id] for r in valid.collect()) and not any(flags[r.edit_id] for r in rejects.collect())

@@ -79,3 +79,24 @@ def test_fence_and_path_throttle_streams_equal_batch(spark, data_root, landing):
     keys = ["context", "source_ref", "path", "window_start"]
     pt = keyed_sink.read_latest(spark, os.path.join(out, "path_throttled"), keys, J.PATH_THROTTLE_SCHEMA).toPandas()
     assert_same_rows(pt, live.path_throttle_batch(spark, sf).toPandas())
+
+
+def test_pack_stream_emits_closed_windows_like_batch(spark, data_root, landing):
+    root, parts = landing
+    _land(root, parts, 3)
+    sf = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="pack-")
+    J._run([J.start_pack_deltas(J.message_stream(spark, root), out)])
+    got = spark.read.schema(J.PACKED_SCHEMA).parquet(os.path.join(out, "packed"))
+    batch = live.pack_deltas(spark, sf)
+    assert got.count() > 0
+    emitted = got.select("context", "window_start").distinct()
+    expected = batch.join(emitted, ["context", "window_start"], "left_semi")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_batch_delta_counts_match_stream_definition(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    counts = DL.delta_counts(DL.accepted_deltas(tables.delta_messages(spark, sf))).toPandas()
+    streamed = J.delta_counts_stream(spark, sf).toPandas()
+    assert_same_rows(counts, streamed)
