@@ -13,6 +13,7 @@ from keelson.operators import tracks as T
 from keelson.plans import ingest, maps
 from keelson.sources import tables
 from keelson.sources.writers import read_trackpoints, write_trackpoints
+from tests.compare import assert_same_rows
 from tests.reference_geo import simplify
 
 
@@ -147,3 +148,30 @@ def test_stored_track_query_prunes_weeks_and_row_groups(spark, data_root, tmp_pa
     q = maps.stored_track_query(spark, d, out_dir=str(tmp_path / "s"))
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(week_start" in plan and "quadkey" in plan
+
+
+def test_fleet_year_tracks_match_reference(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    pos = pd.read_parquet(os.path.join(d, "positions.parquet"))
+    vessels = pd.read_parquet(os.path.join(d, "vessels.parquet")).vessel_id.tolist()
+    got = {(r.context, r.year): [[list(p) for p in seg] for seg in r.coordinates] for r in maps.fleet_year_tracks(spark, d).collect()}
+    for year in (2023, 2024):
+        exp = reference_tracks(pos, vessels, f"{year}-01-01", f"{year + 1}-01-01", 240, 3, 240, 0.003 / 9**3)
+        for v in vessels:
+            assert got[(v, year)] == exp[v]
+
+
+def test_simplify_segments_match_reference(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    pos = pd.read_parquet(os.path.join(d, "positions.parquet")).sort_values(["context", "ts", "source_ref", "lat", "lng"])
+    got = maps.simplify_segments(spark, d).toPandas()
+    exp_rows = []
+    for c, g in pos.groupby("context"):
+        secs = (g.ts - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+        seg = (secs.diff() > 180_000_000).cumsum() + 1
+        for sid, s in g.assign(seg=seg.values).groupby("seg"):
+            pts = list(zip(s.lng, s.lat))
+            for i in simplify(pts, 1e-5):
+                exp_rows.append((c, int(sid), s.ts.iloc[i], s.lat.iloc[i], s.lng.iloc[i]))
+    exp = pd.DataFrame(exp_rows, columns=["context", "segment_id", "ts", "lat", "lng"])
+    assert_same_rows(got, exp)
