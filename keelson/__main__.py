@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files keelson.zip -m keelson daily_track_stats /data/telemetry /data/out/daily
+    spark-submit --py-files keelson.zip keelson/__main__.py daily_track_stats /data/telemetry /data/out/daily
     python -m keelson track_geojson /data/telemetry /tmp/tracks --param zoom=12
 
 Parameters are passed as ``--param name=value``; values are parsed as JSON
