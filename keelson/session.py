@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Dimension tables (registry, accounts, grants, fences) are broadcast only
-# when they hold at most this many rows; beyond it Spark picks a shuffle join.
+# when they hold at most this many rows and about this many bytes (as JSON
+# text); beyond either bound Spark picks a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,14 +42,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Marks ``df`` for broadcast only after measuring it: rows and approximate bytes.
 
-    Beyond the bound the frame is returned unmarked and the optimizer plans a
-    shuffle join (with adaptive skew handling) instead.
+    One small job counts at most ``max_rows + 1`` rows and sums their length
+    as JSON text. Beyond either bound the frame is returned unmarked and the
+    optimizer plans a shuffle join (with adaptive skew handling) instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("bytes")
+    ).first()
+    fits = probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
+    return F.broadcast(df) if fits else df
 
 
 def join_path(root: str, *parts: str) -> str:

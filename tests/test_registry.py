@@ -122,3 +122,19 @@ def test_split_valid_vessels(spark, data_root):
     assert valid.count() + rejects.count() == edits.count()
     flags = {r.edit_id: r.valid for r in R.validate_vessel_ids(edits).collect()}
     assert all(flags[r.edit_id] for r in valid.collect()) and not any(flags[r.edit_id] for r in rejects.collect())
+
+
+def test_broadcast_only_within_measured_bounds(spark):
+    from keelson.session import bounded_broadcast
+
+    df = spark.range(100).selectExpr("id", "repeat('x', 100) AS pad")
+    small = bounded_broadcast(df)
+    big_rows = bounded_broadcast(df, max_rows=10)
+    big_bytes = bounded_broadcast(df, max_bytes=1000)
+    probe = spark.range(1000).withColumnRenamed("id", "k")
+
+    def plan(d):
+        return probe.join(d, probe.k == d.id)._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "BROADCAST" in plan(small).upper()
+    assert "strategy=broadcast" not in plan(big_rows) and "strategy=broadcast" not in plan(big_bytes)
