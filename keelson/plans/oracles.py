@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""SQL statements of the jobs whose result plain SQL can state.
 
 Each constant computes, over the stored tables registered as views under
 their own names (timestamps in UTC), exactly what the job of the same name

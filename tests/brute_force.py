@@ -1,4 +1,4 @@
-"""Plain-Python statements of the message rules, used as brute-force references.
+"""Plain-Python statements of the message rules, used as brute-force checks.
 
 They parse every payload with the standard ``json`` module, row by row, and
 share no code with the library.

@@ -1,4 +1,4 @@
-"""Plain-Python geometry references: recursive simplification, haversine, medians."""
+"""Plain-Python geometry for brute-force checks: recursive simplification, haversine, medians."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Log backfill against a Python reference; packing values into deltas round-trips."""
+"""Log backfill against a brute-force Python version; packing values into deltas round-trips."""
 
 import json
 import os
@@ -13,13 +13,13 @@ from keelson.operators import sender as SN
 from keelson.plans import ingest, live
 from keelson.sources import deltas as DL
 from keelson.sources import tables
-from tests import reference as R
+from tests import brute_force as R
 from tests.compare import assert_same_rows
 
 SELF = ingest.BACKFILL_SELF_ID
 
 
-def reference_backfill(lines: pd.DataFrame, import_all: bool):
+def brute_force_backfill(lines: pd.DataFrame, import_all: bool):
     rows, n = [], 0
     own = "vessels." + SELF
     for line in lines.line:
@@ -51,7 +51,7 @@ def reference_backfill(lines: pd.DataFrame, import_all: bool):
 def test_log_backfill(spark, data_root, scale, import_all):
     d = os.path.join(data_root, scale)
     lines = pd.read_parquet(os.path.join(d, "delta_log_lines.parquet"))
-    exp, n = reference_backfill(lines, import_all)
+    exp, n = brute_force_backfill(lines, import_all)
     out = tempfile.mkdtemp(prefix="backfill-")
     result = ingest.import_logs(tables.delta_log_lines(spark, d), SELF, out, import_all)
     assert result.deltas == n

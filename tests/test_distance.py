@@ -10,7 +10,7 @@ import pytest
 from keelson.operators import distance as D
 from keelson.plans import distance as PD
 from tests.compare import assert_same_rows
-from tests.reference_geo import length, median, simplify
+from tests.brute_geo import length, median, simplify
 
 
 def _minute_tracks(pos: pd.DataFrame, key):

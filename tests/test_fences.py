@@ -1,4 +1,4 @@
-"""Geofence throttling against a sequential Python reference."""
+"""Geofence throttling against a sequential brute-force Python version."""
 
 import os
 
@@ -8,9 +8,9 @@ import pytest
 
 from keelson.operators import fences as FN
 from keelson.plans import live
-from tests import reference as R
+from tests import brute_force as R
 from tests.compare import assert_same_rows
-from tests.reference_geo import haversine
+from tests.brute_geo import haversine
 
 
 def sequential_throttle(msgs: pd.DataFrame, fences: pd.DataFrame):

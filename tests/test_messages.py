@@ -1,4 +1,4 @@
-"""Message parsing, flattening and extraction against a row-by-row Python reference."""
+"""Message parsing, flattening and extraction against a row-by-row brute-force Python version."""
 
 import json
 import os
@@ -9,7 +9,7 @@ import pytest
 
 from keelson.plans import ingest, live
 from keelson.sources import deltas as DL
-from tests import reference as R
+from tests import brute_force as R
 from tests.compare import assert_same_rows
 
 
@@ -151,7 +151,7 @@ def test_edge_payloads(spark):
     assert ("a", '"3.5"') in flat and ("c", "null") in flat and ("b", "true") in flat
 
 
-def _flat_reference(msgs):
+def _flat_brute_force(msgs):
     out = []
     for r in msgs.itertuples():
         c = R.classify(r.topic, r.payload)
@@ -164,7 +164,7 @@ def _flat_reference(msgs):
 
 def test_flatten_deltas_values_and_positions(spark, tables_dir):
     msgs = _messages(tables_dir)
-    exp = _flat_reference(msgs)
+    exp = _flat_brute_force(msgs)
     got = ingest.flatten_deltas(spark, tables_dir).toPandas()
     assert len(got) == len(exp)
     got_rows = sorted(
@@ -184,7 +184,7 @@ def test_flatten_deltas_values_and_positions(spark, tables_dir):
 def test_path_throttle_keeps_the_last_value_per_second(spark, tables_dir):
     msgs = _messages(tables_dir)
     best = {}
-    for seq, rec, ui, vi, ctx, ts, src, path, value in _flat_reference(msgs):
+    for seq, rec, ui, vi, ctx, ts, src, path, value in _flat_brute_force(msgs):
         k = (ctx, src, path, ts // 1000)
         order = (ts, pd.Timestamp(rec), seq, ui, vi)
         if k not in best or order > best[k][0]:

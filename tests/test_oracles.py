@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the SQL."""
+"""Every job with its own SQL statement returns the same rows as that SQL run in DuckDB."""
 
 import os
 

@@ -1,11 +1,11 @@
-"""The numpy simplification kernel against a recursive reference, and its laws."""
+"""The numpy simplification kernel against a recursive brute-force version, and its laws."""
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keelson.functions.simplify import simplify_indices
-from tests.reference_geo import simplify
+from tests.brute_geo import simplify
 
 coords = st.lists(
     st.tuples(st.integers(-50, 50).map(lambda v: v * 1e-5), st.integers(-50, 50).map(lambda v: v * 1e-5)),
@@ -15,7 +15,7 @@ coords = st.lists(
 
 @settings(max_examples=300, deadline=None)
 @given(coords, st.sampled_from([0.0, 1e-5, 3e-5, 2.5e-4]))
-def test_kernel_matches_recursive_reference(pts, tol):
+def test_kernel_matches_recursive_version(pts, tol):
     x = np.array([p[0] for p in pts], dtype=float)
     y = np.array([p[1] for p in pts], dtype=float)
     got = simplify_indices(x, y, tol).tolist()

@@ -14,10 +14,10 @@ from keelson.plans import ingest, maps
 from keelson.sources import tables
 from keelson.sources.writers import read_trackpoints, write_trackpoints
 from tests.compare import assert_same_rows
-from tests.reference_geo import simplify
+from tests.brute_geo import simplify
 
 
-def reference_tracks(pos: pd.DataFrame, vessels, start, end, bucket, decimals, pause, tol, box=None):
+def brute_force_tracks(pos: pd.DataFrame, vessels, start, end, bucket, decimals, pause, tol, box=None):
     p = pos[(pos.ts >= pd.Timestamp(start, tz="UTC")) & (pos.ts < pd.Timestamp(end, tz="UTC"))]
     if box is not None:
         n, w, s, e = box
@@ -46,15 +46,15 @@ def reference_tracks(pos: pd.DataFrame, vessels, start, end, bucket, decimals, p
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_track_geojson_and_box_match_reference(spark, data_root, scale):
+def test_track_geojson_and_box_match_brute_force(spark, data_root, scale):
     d = os.path.join(data_root, scale)
     pos = pd.read_parquet(os.path.join(d, "positions.parquet"))
     vessels = pd.read_parquet(os.path.join(d, "vessels.parquet")).vessel_id.tolist()
-    exp = reference_tracks(pos, vessels, "2024-07-01", "2024-08-01", 30, 4, 180, 0.003 / 11**3)
+    exp = brute_force_tracks(pos, vessels, "2024-07-01", "2024-08-01", 30, 4, 180, 0.003 / 11**3)
     got = {r.context: [[list(p) for p in seg] for seg in r.coordinates] for r in maps.track_geojson(spark, d).collect()}
     assert got == exp
     box = (60.5, 20.0, 59.0, 26.0)
-    exp_box = reference_tracks(pos, vessels, "2024-07-01", "2024-08-01", 10, 5, 180, 0.003 / 14**3, box)
+    exp_box = brute_force_tracks(pos, vessels, "2024-07-01", "2024-08-01", 10, 5, 180, 0.003 / 14**3, box)
     got_box = {r.context: [[list(p) for p in seg] for seg in r.coordinates] for r in maps.track_geojson_box(spark, d).collect()}
     assert got_box == exp_box
 
@@ -150,18 +150,18 @@ def test_stored_track_query_prunes_weeks_and_row_groups(spark, data_root, tmp_pa
     assert "PartitionFilters: [isnotnull(week_start" in plan and "quadkey" in plan
 
 
-def test_fleet_year_tracks_match_reference(spark, data_root):
+def test_fleet_year_tracks_match_brute_force(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     pos = pd.read_parquet(os.path.join(d, "positions.parquet"))
     vessels = pd.read_parquet(os.path.join(d, "vessels.parquet")).vessel_id.tolist()
     got = {(r.context, r.year): [[list(p) for p in seg] for seg in r.coordinates] for r in maps.fleet_year_tracks(spark, d).collect()}
     for year in (2023, 2024):
-        exp = reference_tracks(pos, vessels, f"{year}-01-01", f"{year + 1}-01-01", 240, 3, 240, 0.003 / 9**3)
+        exp = brute_force_tracks(pos, vessels, f"{year}-01-01", f"{year + 1}-01-01", 240, 3, 240, 0.003 / 9**3)
         for v in vessels:
             assert got[(v, year)] == exp[v]
 
 
-def test_simplify_segments_match_reference(spark, data_root):
+def test_simplify_segments_match_brute_force(spark, data_root):
     d = os.path.join(data_root, "odd")
     pos = pd.read_parquet(os.path.join(d, "positions.parquet")).sort_values(["context", "ts", "source_ref", "lat", "lng"])
     got = maps.simplify_segments(spark, d).toPandas()
