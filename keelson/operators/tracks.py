@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from keelson.functions.geo import ZOOM_BANDS, haversine_m, quadkey, quadkey_value, round_half_even, zoom_band
 from keelson.functions.timecols import bucket_start, utc_day_number, utc_ts
+from keelson.sources.writers import week_predicate
 
 POINT_ORDER = ["ts", "source_ref", "lat", "lng"]
 TimeBound = str | date | datetime
+_ONE_DAY = timedelta(days=1)
 
 
 def validate_span(start: TimeBound, end: TimeBound) -> None:
@@ -57,7 +59,9 @@ def trackpoints_in_span(points: DataFrame, start: TimeBound, end: TimeBound, con
     p = points.filter(in_span("ts", start, end))
     if contexts is not None:
         p = p.join(contexts.select(F.col(contexts.columns[0]).alias("context")), "context", "left_semi")
-    return p.select("context", "ts", "source_ref", "lat", "lng").sortWithinPartitions("context", *POINT_ORDER)
+    # A total order by (vessel, time): range partitioning splits even a vessel
+    # with a third of all rows across many tasks while keeping the order.
+    return p.select("context", "ts", "source_ref", "lat", "lng").orderBy("context", *POINT_ORDER)
 
 
 def box_predicate(n: float, w: float, s: float, e: float, lat: str = "lat", lng: str = "lng") -> Column:
@@ -88,8 +92,6 @@ def query_stored_trackpoints(
     prunes partitions, and the quadkey range of the box, which skips row
     groups by their min/max statistics, before the exact span and box tests.
     """
-    from keelson.sources.writers import week_predicate
-
     first_day = _as_day(start)
     last_day = _as_day(end)
     t = table.filter(week_predicate(first_day, last_day + _ONE_DAY)).filter(in_span("ts", start, end))
@@ -98,9 +100,6 @@ def query_stored_trackpoints(
     return t.select("context", "ts", "source_ref", "lat", "lng")
 
 
-_ONE_DAY = timedelta(days=1)
-
-
 def _as_day(value: TimeBound) -> date:
     if isinstance(value, datetime):
         return value.date()
