@@ -26,8 +26,11 @@ from keelson.streaming import keyed_sink
 STATS_PERIOD_MS = 60_000
 # How far behind the newest arrival a message may land and still be counted.
 ARRIVAL_WATERMARK = "10 minutes"
-# Event-time lateness admitted by the path throttle; telemetry may arrive up
-# to three days after it was measured.
+# Event-time lateness admitted by the path throttle and the packer; telemetry
+# may arrive up to three days after it was measured. State grows with it: the
+# path throttle keeps one row per (vessel, source, path, second) and the packer
+# the values of each open window for this long, so large fleets should run
+# these queries on the RocksDB state store provider.
 EVENT_WATERMARK = "4 days"
 
 
@@ -193,11 +196,17 @@ def latest_position_stream(spark: SparkSession, tables_dir: str, out_dir: str |
 PATH_THROTTLE_SCHEMA = "context string, source_ref string, path string, window_start timestamp, ts timestamp, value_json string"
 
 
-def start_path_throttle(messages: DataFrame, out_dir: str, period_s: int = 1, once: bool = True) -> StreamingQuery:
-    """At most one value per (vessel, source, path) per second of event time, the last surviving."""
+def start_path_throttle(
+    messages: DataFrame, out_dir: str, period_s: int = 1, once: bool = True, watermark: str = EVENT_WATERMARK
+) -> StreamingQuery:
+    """At most one value per (vessel, source, path) per second of event time, the last surviving.
+
+    Values later than ``watermark`` behind the newest event time are dropped
+    by the watermark; the default admits the stated lateness of telemetry.
+    """
     d = DL.accepted_deltas(messages)
     flat = DL.flatten(d, keep=("seq", "received_at")).withColumn("value_json", F.to_json("value")).drop("value")
-    flat = flat.withWatermark("ts", EVENT_WATERMARK)
+    flat = flat.withWatermark("ts", watermark)
     order = F.struct("ts", "received_at", "seq", "update_idx", "value_idx")
     g = flat.groupBy("context", "source_ref", "path", F.window("ts", f"{period_s} seconds").alias("w")).agg(
         F.max_by(F.struct("ts", "value_json"), order).alias("_w")
@@ -220,15 +229,17 @@ def path_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 PACKED_SCHEMA = "context string, window_start timestamp, part int, n_updates int, payload string"
 
 
-def start_pack_deltas(messages: DataFrame, out_dir: str, window_s: int = 5, once: bool = True) -> StreamingQuery:
+def start_pack_deltas(
+    messages: DataFrame, out_dir: str, window_s: int = 5, once: bool = True, watermark: str = EVENT_WATERMARK
+) -> StreamingQuery:
     """Packs streamed values into delta messages per vessel and event-time window.
 
     A window is emitted once the event-time watermark has passed it, so the
     state of closed windows is dropped; output goes through the exactly-once
-    file sink.
+    file sink. A shorter ``watermark`` emits sooner and holds less state.
     """
     flat = DL.flatten(DL.accepted_deltas(messages)).withColumn("value_json", F.to_json("value")).drop("value")
-    flat = flat.withWatermark("ts", EVENT_WATERMARK)
+    flat = flat.withWatermark("ts", watermark)
     g = flat.groupBy("context", F.window("ts", f"{window_s} seconds").alias("w")).agg(SN.collected_updates().alias("_u"))
     out = SN.chunk_messages(g.select("context", F.col("w.start").alias("window_start"), "_u"))
     w = (out.writeStream.format("parquet").outputMode("append")
