@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import distance as D
+from keelson.plans.maps import registered
 from keelson.session import bounded_broadcast
 from keelson.sources import tables
 
@@ -19,17 +20,24 @@ def daily_track_stats(spark: SparkSession, tables_dir: str, first_day="2023-01-0
     return D.daily_track_stats(tables.positions(spark, tables_dir), first_day, last_day)
 
 
-def season_track_stats(spark: SparkSession, tables_dir: str, years=SEASON_YEARS) -> DataFrame:
-    vessels = bounded_broadcast(tables.vessels(spark, tables_dir))
+def season_track_stats(
+    spark: SparkSession, tables_dir: str, years=SEASON_YEARS, vessel_ids: list[str] | None = None
+) -> DataFrame:
+    """Daily lengths over the sailing seasons for registered (or selected) vessels, with names."""
+    vessels = bounded_broadcast(registered(spark, tables_dir, vessel_ids))
     return D.season_track_stats(tables.positions(spark, tables_dir), vessels, list(years))
 
 
-def season_logbook(spark: SparkSession, tables_dir: str, years=SEASON_YEARS) -> DataFrame:
-    return D.logbook(season_track_stats(spark, tables_dir, years))
+def season_logbook(
+    spark: SparkSession, tables_dir: str, years=SEASON_YEARS, vessel_ids: list[str] | None = None
+) -> DataFrame:
+    return D.logbook(season_track_stats(spark, tables_dir, years, vessel_ids))
 
 
-def vessel_season_totals(spark: SparkSession, tables_dir: str, years=SEASON_YEARS) -> DataFrame:
-    return D.season_totals(season_logbook(spark, tables_dir, years))
+def vessel_season_totals(
+    spark: SparkSession, tables_dir: str, years=SEASON_YEARS, vessel_ids: list[str] | None = None
+) -> DataFrame:
+    return D.season_totals(season_logbook(spark, tables_dir, years, vessel_ids))
 
 
 def monthly_distance(spark: SparkSession, tables_dir: str, first_day="2023-01-01", last_day="2024-12-31") -> DataFrame:

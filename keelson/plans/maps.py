@@ -74,10 +74,21 @@ def track_geojson_box(
     return tracks_geojson(tables.positions(spark, tables_dir), req, start, end, zoom, box=box)
 
 
-def fleet_year_tracks(spark: SparkSession, tables_dir: str, years=(2023, 2024), zoom: float = 9) -> DataFrame:
-    """A simplified track per registered vessel and calendar year; segments never cross New Year."""
+def registered(spark: SparkSession, tables_dir: str, vessel_ids: list[str] | None = None) -> DataFrame:
+    """The registry, or its rows for the selected ids (ids it does not know are dropped)."""
+    v = tables.vessels(spark, tables_dir)
+    return v if vessel_ids is None else v.filter(F.col("vessel_id").isin(*vessel_ids))
+
+
+def fleet_year_tracks(
+    spark: SparkSession, tables_dir: str, years=(2023, 2024), zoom: float = 9, vessel_ids: list[str] | None = None
+) -> DataFrame:
+    """A simplified track per registered (or selected) vessel and calendar year.
+
+    Segments never cross New Year. Selected ids that are not registered are dropped.
+    """
     years = sorted(years)
-    req = tables.vessels(spark, tables_dir).select(
+    req = registered(spark, tables_dir, vessel_ids).select(
         F.col("vessel_id").alias("context"), F.explode(F.array(*[F.lit(y) for y in years])).alias("year")
     )
     out = tracks_geojson(

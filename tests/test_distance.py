@@ -90,3 +90,13 @@ def test_per_vessel_logbook_totals(spark, data_root):
     got = D.logbook(stats, per_vessel=True).toPandas().sort_values(["context", "start"])
     exp = got.groupby("context").length_nm.cumsum()
     assert (abs(got.total_nm - exp) < 1e-9).all()
+
+
+def test_selected_vessels_unknown_ids_dropped(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    all_rows = PD.season_track_stats(spark, d).toPandas()
+    pick = sorted(all_rows.context.unique())[:2]
+    # Made-up id that is not registered.
+    got = PD.season_track_stats(spark, d, vessel_ids=pick + ["urn:mrn:imo:mmsi:299999999"]).toPandas()
+    assert set(got.context) == set(pick)
+    assert len(got) == int(all_rows.context.isin(pick).sum())
