@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import distance as D
-from keelson.plans.maps import registered
+from keelson.plans.maps import selected_vessels
 from keelson.session import bounded_broadcast
 from keelson.sources import tables
 
@@ -24,7 +24,7 @@ def season_track_stats(
     spark: SparkSession, tables_dir: str, years=SEASON_YEARS, vessel_ids: list[str] | None = None
 ) -> DataFrame:
     """Daily lengths over the sailing seasons for registered (or selected) vessels, with names."""
-    vessels = bounded_broadcast(registered(spark, tables_dir, vessel_ids))
+    vessels = bounded_broadcast(selected_vessels(spark, tables_dir, vessel_ids))
     return D.season_track_stats(tables.positions(spark, tables_dir), vessels, list(years))
 
 

@@ -74,7 +74,7 @@ def track_geojson_box(
     return tracks_geojson(tables.positions(spark, tables_dir), req, start, end, zoom, box=box)
 
 
-def registered(spark: SparkSession, tables_dir: str, vessel_ids: list[str] | None = None) -> DataFrame:
+def selected_vessels(spark: SparkSession, tables_dir: str, vessel_ids: list[str] | None = None) -> DataFrame:
     """The registry, or its rows for the selected ids (ids it does not know are dropped)."""
     v = tables.vessels(spark, tables_dir)
     return v if vessel_ids is None else v.filter(F.col("vessel_id").isin(*vessel_ids))
@@ -88,7 +88,7 @@ def fleet_year_tracks(
     Segments never cross New Year. Selected ids that are not registered are dropped.
     """
     years = sorted(years)
-    req = registered(spark, tables_dir, vessel_ids).select(
+    req = selected_vessels(spark, tables_dir, vessel_ids).select(
         F.col("vessel_id").alias("context"), F.explode(F.array(*[F.lit(y) for y in years])).alias("year")
     )
     out = tracks_geojson(
