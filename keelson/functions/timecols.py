@@ -32,17 +32,6 @@ def utc_ts(value: str | datetime | date) -> Column:
     return F.lit(dt.astimezone(timezone.utc))
 
 
-def epoch_seconds_of(value: str | datetime | date) -> int:
-    if isinstance(value, str):
-        text = value.replace("Z", "+00:00")
-        value = datetime.fromisoformat(text) if "T" in text or " " in text else date.fromisoformat(text)
-    if not isinstance(value, datetime):
-        value = datetime(value.year, value.month, value.day, tzinfo=timezone.utc)
-    elif value.tzinfo is None:
-        value = value.replace(tzinfo=timezone.utc)
-    return int(value.timestamp())
-
-
 def bucket_seconds(ts: str | Column, width_s: int) -> Column:
     """floor(epoch seconds / width) * width, as a long."""
     s = F.unix_seconds(col(ts))
@@ -78,10 +67,6 @@ def truncate_ms(ts: str | Column) -> Column:
     return F.timestamp_millis(F.unix_millis(col(ts)))
 
 
-def epoch_micros(ts: str | Column) -> Column:
-    return F.unix_micros(col(ts))
-
-
 def iso_utc_text(ts: str | Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.mmmZ`` of an instant, whatever the session zone."""
     us = F.unix_micros(col(ts))
