@@ -13,10 +13,12 @@ SEASON_YEARS = (2023, 2024)
 
 
 def track_length(spark: SparkSession, tables_dir: str, start="2024-06-01", end="2024-09-01") -> DataFrame:
+    """Metres travelled by each vessel in a time span, from simplified minute medians."""
     return D.track_length(tables.positions(spark, tables_dir), start, end)
 
 
 def daily_track_stats(spark: SparkSession, tables_dir: str, first_day="2023-01-01", last_day="2024-12-31") -> DataFrame:
+    """Metres travelled per vessel per UTC day over a range of days, idle days dropped."""
     return D.daily_track_stats(tables.positions(spark, tables_dir), first_day, last_day)
 
 
@@ -31,18 +33,22 @@ def season_track_stats(
 def season_logbook(
     spark: SparkSession, tables_dir: str, years=SEASON_YEARS, vessel_ids: list[str] | None = None
 ) -> DataFrame:
+    """Logbook of sailing days in nautical miles with a running total across the selected vessels."""
     return D.logbook(season_track_stats(spark, tables_dir, years, vessel_ids))
 
 
 def vessel_season_totals(
     spark: SparkSession, tables_dir: str, years=SEASON_YEARS, vessel_ids: list[str] | None = None
 ) -> DataFrame:
+    """Per vessel and year: sailing days and nautical miles from the logbook."""
     return D.season_totals(season_logbook(spark, tables_dir, years, vessel_ids))
 
 
 def monthly_distance(spark: SparkSession, tables_dir: str, first_day="2023-01-01", last_day="2024-12-31") -> DataFrame:
+    """Sailing days and metres per vessel and month, from the daily statistics."""
     return D.monthly_distance(daily_track_stats(spark, tables_dir, first_day, last_day))
 
 
 def minute_median_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jitter-free track: median latitude and median longitude per vessel per minute."""
     return D.minute_medians(tables.positions(spark, tables_dir))

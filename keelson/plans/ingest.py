@@ -23,26 +23,32 @@ INGEST_COLUMNS = ["target", "context", "ts", "source_ref", "path", "lat", "lng",
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted broker messages with their resolved vessel context and update and value counts."""
     return DL.parsed_messages(tables.delta_messages(spark, tables_dir))
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Telemetry messages that cannot be ingested, with the reason, kept aside instead of stopping ingestion."""
     return DL.message_rejects(tables.delta_messages(spark, tables_dir))
 
 
 def flatten_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per value of every accepted message, with update and value positions and the value as JSON text."""
     return DL.flatten_json(DL.accepted_deltas(tables.delta_messages(spark, tables_dir)))
 
 
 def extract_trackpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position fixes of the accepted broker messages, in the stored trackpoint layout."""
     return DL.extract_trackpoints(tables.delta_messages(spark, tables_dir))
 
 
 def extract_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric sensor readings of the accepted broker messages, in the stored value layout."""
     return DL.extract_values(tables.delta_messages(spark, tables_dir))
 
 
 def spoofed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security audit: well-formed messages whose claimed vessel does not match their topic."""
     return DL.spoofed_messages(tables.delta_messages(spark, tables_dir))
 
 

@@ -26,15 +26,18 @@ def positions_in_arrival(messages: DataFrame) -> DataFrame:
 
 
 def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest reported position of each vessel; the last message to arrive wins even if its fix is older."""
     return L.latest_positions(DL.accepted_deltas(tables.delta_messages(spark, tables_dir)))
 
 
 def latest_positions_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest position of each vessel by fix time rather than arrival order."""
     flat = DL.flatten(DL.accepted_deltas(tables.delta_messages(spark, tables_dir)))
     return L.latest_positions_event_time(flat)
 
 
 def geofence_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored position marked inside or outside each geofence of its vessel."""
     return FN.geofence_membership(tables.positions(spark, tables_dir), tables.geofences(spark, tables_dir))
 
 
@@ -45,6 +48,7 @@ def geofence_throttle_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def path_throttle_batch(spark: SparkSession, tables_dir: str, period_s: int = 1) -> DataFrame:
+    """At most one value per vessel, source and path per second of event time (the last), over the message table."""
     return SN.path_throttle(accepted_flat(tables.delta_messages(spark, tables_dir)), period_s)
 
 

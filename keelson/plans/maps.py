@@ -99,28 +99,34 @@ def fleet_year_tracks(
 
 
 def trackpoints_in_span(spark: SparkSession, tables_dir: str, start="2024-06-01", end="2024-07-01") -> DataFrame:
+    """Positions of every vessel in a half-open UTC span, ordered by vessel and time."""
     return T.trackpoints_in_span(tables.positions(spark, tables_dir), start, end)
 
 
 def trackpoints_in_box(spark: SparkSession, tables_dir: str, box=GULF_BOX) -> DataFrame:
+    """Positions inside an inclusive latitude and longitude box, for all vessels and all time."""
     p = tables.positions(spark, tables_dir)
     return T.filter_bbox(p, *box).select("context", "ts", "source_ref", "lat", "lng")
 
 
 def downsample_track(spark: SparkSession, tables_dir: str, zoom: float = 11) -> DataFrame:
+    """Map downsampling for a zoom: mean position per vessel per bucket, rounded for display."""
     return T.downsample_for_zoom(tables.positions(spark, tables_dir), zoom)
 
 
 def zoom_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downsampled tracks for every map zoom band over the whole history, in one pass."""
     return T.zoom_pyramid(tables.positions(spark, tables_dir))
 
 
 def split_segments(spark: SparkSession, tables_dir: str, pause_s: float = DEFAULT_PAUSE_S) -> DataFrame:
+    """Every position with the number of its track segment (pauses over the limit start a new one)."""
     s = T.split_segments(tables.positions(spark, tables_dir), pause_s)
     return s.select("context", "ts", "source_ref", "lat", "lng", "segment_id")
 
 
 def daily_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vessel's positions grouped by UTC day, in time order."""
     return T.daily_tracks(tables.positions(spark, tables_dir))
 
 
@@ -132,6 +138,7 @@ def vessel_segment_summary(spark: SparkSession, tables_dir: str, zoom: float = 1
 
 
 def segment_stats(spark: SparkSession, tables_dir: str, pause_s: float = DEFAULT_PAUSE_S) -> DataFrame:
+    """Trip list: every raw track segment with start, end, point count and distance travelled."""
     return T.segment_stats(tables.positions(spark, tables_dir), pause_s)
 
 
@@ -143,6 +150,7 @@ def simplify_segments(spark: SparkSession, tables_dir: str, tolerance: float = R
 
 
 def quadkey_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored position with its level-22 spatial clustering key."""
     p = tables.positions(spark, tables_dir)
     return T.with_quadkey(p).select("context", "ts", "source_ref", "lat", "lng", "quadkey")
 

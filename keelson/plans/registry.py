@@ -10,10 +10,12 @@ from keelson.sources import tables
 
 
 def list_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered vessel with its name, whether or not it has data."""
     return R.list_vessels(tables.vessels(spark, tables_dir))
 
 
 def validate_vessel_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested registry edits marked by whether their vessel id is well formed."""
     return R.validate_vessel_ids(tables.vessel_edits(spark, tables_dir))
 
 
@@ -28,6 +30,7 @@ def upsert_vessels(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def owner_email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owner emails claimed by more than one vessel across the registry and the requested edits."""
     return R.owner_email_conflicts(tables.vessels(spark, tables_dir), tables.vessel_edits(spark, tables_dir))
 
 
@@ -37,6 +40,7 @@ def owner_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def provision_vessel_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker accounts after giving every registered vessel a non-superuser account."""
     return R.provision_accounts(tables.vessels(spark, tables_dir), tables.broker_accounts(spark, tables_dir))
 
 
@@ -53,10 +57,12 @@ def provision_vessel_grants(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def grant_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required vessel topic grants that are missing or hold another mask."""
     return R.grant_drift(tables.vessels(spark, tables_dir), tables.topic_grants(spark, tables_dir))
 
 
 def topic_access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each broker authorisation request was allowed by accounts and topic grants."""
     return R.topic_access_audit(
         tables.access_attempts(spark, tables_dir), tables.broker_accounts(spark, tables_dir),
         tables.topic_grants(spark, tables_dir),
@@ -64,8 +70,10 @@ def topic_access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unregistered_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessels that send positions but are missing from the registry."""
     return R.unregistered_vessels(tables.positions(spark, tables_dir), tables.vessels(spark, tables_dir))
 
 
 def vessel_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered vessel: how many positions it has, on how many days, first and last fix."""
     return R.vessel_activity(tables.vessels(spark, tables_dir), tables.positions(spark, tables_dir))

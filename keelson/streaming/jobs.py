@@ -162,6 +162,7 @@ def start_delta_counts(messages: DataFrame, out_dir: str, once: bool = True) ->
 
 
 def delta_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-vessel message counts per minute of arrival, as records for each vessel's stats topic."""
     out_dir = out_dir or work_dir(spark, "delta-counts")
     _run([start_delta_counts(message_stream(spark, tables_dir), out_dir)])
     return keyed_sink.read_latest(spark, join_path(out_dir, "counts"), ["topic", "window_start"], COUNTS_SCHEMA)
@@ -186,6 +187,7 @@ def start_latest_positions(messages: DataFrame, out_dir: str, once: bool = True)
 
 
 def latest_position_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A retained latest-position record per vessel, kept current as messages stream in."""
     out_dir = out_dir or work_dir(spark, "latest-position")
     _run([start_latest_positions(message_stream(spark, tables_dir), out_dir)])
     return keyed_sink.read_latest(spark, join_path(out_dir, "latest"), ["topic"], LATEST_SCHEMA)
@@ -218,6 +220,7 @@ def start_path_throttle(
 
 
 def path_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The per-path throttle as a stream whose state is bounded by an event-time watermark."""
     out_dir = out_dir or work_dir(spark, "path-throttle")
     _run([start_path_throttle(message_stream(spark, tables_dir), out_dir)])
     keys = ["context", "source_ref", "path", "window_start"]
@@ -294,6 +297,7 @@ def start_geofence_throttle(messages: DataFrame, fences: DataFrame, out_dir: str
 
 
 def geofence_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Positions thinned by each vessel's geofences, as a stream whose fence state survives restarts."""
     out_dir = out_dir or work_dir(spark, "geofence-throttle")
     q = start_geofence_throttle(message_stream(spark, tables_dir), tables.geofences(spark, tables_dir), out_dir)
     _run([q])
