@@ -40,12 +40,16 @@ def split_valid_vessels(df: DataFrame, column: str = "vessel_id") -> tuple[DataF
 
 
 def owner_email_conflicts(vessels: DataFrame, edits: DataFrame) -> DataFrame:
-    """Emails paired with two or more distinct vessel ids across registry and edits."""
+    """Emails paired with two or more distinct vessel ids across registry and edits.
+
+    One aggregation: the set of ids per email is built map-side before the
+    shuffle, so repeated pairs cost nothing.
+    """
     pairs = vessels.select("owner_email", "vessel_id").unionByName(edits.select("owner_email", "vessel_id"))
-    pairs = pairs.filter(F.col("owner_email").isNotNull()).distinct()
-    g = pairs.groupBy("owner_email").agg(
-        F.count(F.lit(1)).alias("n_vessels"), F.sort_array(F.collect_list("vessel_id")).alias("vessel_ids")
+    g = pairs.filter(F.col("owner_email").isNotNull()).groupBy("owner_email").agg(
+        F.sort_array(F.collect_set("vessel_id")).alias("vessel_ids")
     )
+    g = g.select("owner_email", F.size("vessel_ids").cast("long").alias("n_vessels"), "vessel_ids")
     return g.filter(F.col("n_vessels") >= 2)
 
 
