@@ -37,7 +37,8 @@ def latest_positions(deltas: DataFrame) -> DataFrame:
     so one lexicographic ``max_by`` per vessel decides both levels; it is
     partially aggregated before the shuffle. Null coordinates are kept.
     """
-    return latest_by(position_values(flatten(deltas, keep=("seq", "received_at"))), arrival_order())
+    flat = flatten(deltas, keep=("seq", "received_at"), paths=(POSITION_PATH,))
+    return latest_by(position_values(flat), arrival_order())
 
 
 def latest_positions_event_time(flat: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ def accepted_flat(messages: DataFrame) -> DataFrame:
 
 def positions_in_arrival(messages: DataFrame) -> DataFrame:
     """Position fixes with numeric coordinates and their arrival order."""
-    return DL.trackpoints_from_flat(DL.flatten(DL.accepted_deltas(messages), keep=("seq", "received_at")),
-                                    keep=("seq", "received_at", "update_idx", "value_idx"))
+    flat = DL.flatten(DL.accepted_deltas(messages), keep=("seq", "received_at"), paths=(DL.POSITION_PATH,))
+    return DL.trackpoints_from_flat(flat, keep=("seq", "received_at", "update_idx", "value_idx"))
 
 
 def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_positions_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest position of each vessel by fix time rather than arrival order."""
-    flat = DL.flatten(DL.accepted_deltas(tables.delta_messages(spark, tables_dir)))
+    flat = DL.flatten(DL.accepted_deltas(tables.delta_messages(spark, tables_dir)), paths=(DL.POSITION_PATH,))
     return L.latest_positions_event_time(flat)
 
 

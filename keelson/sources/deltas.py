@@ -210,30 +210,36 @@ def spoofed_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def flatten(deltas: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+def flatten(deltas: DataFrame, keep: tuple[str, ...] = ("seq",), paths: tuple[str, ...] | None = None) -> DataFrame:
     """One row per value of every update: the inverse of packing values into deltas.
 
     Keeps the update and value positions for tie-breaks. ``value`` stays a
     variant; ``context`` loses its ``vessels.`` prefix; ``ts`` is cut to ms.
+    With ``paths``, only values on those paths are exploded (their positions
+    are still those in the original arrays), which saves the row explosion for
+    jobs that need positions only.
     """
     u = deltas.select(*keep, "context", F.posexplode("updates").alias("update_idx", "u"))
+    indexed = F.transform(F.col("u.values"), lambda v, i: F.struct(i.alias("i"), v.alias("v")))
+    if paths is not None:
+        indexed = F.filter(indexed, lambda x: x["v"]["path"].isin(*paths))
     v = u.select(
         *keep,
         "context",
         "update_idx",
         F.col("u.ts").alias("ts"),
         F.col("u.source_ref").alias("source_ref"),
-        F.posexplode("u.values").alias("value_idx", "val"),
+        F.explode(indexed).alias("_x"),
     )
     return v.select(
         *keep,
         F.col("update_idx").cast("int").alias("update_idx"),
-        F.col("value_idx").cast("int").alias("value_idx"),
+        F.col("_x.i").cast("int").alias("value_idx"),
         strip_vessels_prefix(F.col("context")).alias("context"),
         truncate_ms("ts").alias("ts"),
         "source_ref",
-        F.col("val.path").alias("path"),
-        F.col("val.value").alias("value"),
+        F.col("_x.v.path").alias("path"),
+        F.col("_x.v.value").alias("value"),
     )
 
 
@@ -266,7 +272,7 @@ def values_from_flat(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def extract_trackpoints(messages: DataFrame) -> DataFrame:
-    return trackpoints_from_flat(flatten(accepted_deltas(messages)))
+    return trackpoints_from_flat(flatten(accepted_deltas(messages), paths=(POSITION_PATH,)))
 
 
 def extract_values(messages: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ LATEST_SCHEMA = "topic string, ts timestamp, source_ref string, lat double, lng
 
 def start_latest_positions(messages: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
     """Keeps a retained latest-position record per vessel: the last message to arrive wins."""
-    m = position_values(DL.flatten(DL.accepted_deltas(messages), keep=("seq", "received_at")))
+    m = position_values(DL.flatten(DL.accepted_deltas(messages), keep=("seq", "received_at"), paths=(DL.POSITION_PATH,)))
     g = m.groupBy("context").agg(F.max_by(F.struct("seq", "ts", "source_ref", "lat", "lng"), arrival_order()).alias("p"))
     out = g.select(
         F.concat(F.lit(DL.DELTA_TOPIC_PREFIX), "context", F.lit("/latest/navigation/position")).alias("topic"),
@@ -282,8 +282,8 @@ def start_geofence_throttle(messages: DataFrame, fences: DataFrame, out_dir: str
     """
     ship_package(messages.sparkSession)
     d = DL.accepted_deltas(messages)
-    pos = DL.trackpoints_from_flat(DL.flatten(d, keep=("seq", "received_at")),
-                                   keep=("seq", "received_at", "update_idx", "value_idx"))
+    flat = DL.flatten(d, keep=("seq", "received_at"), paths=(DL.POSITION_PATH,))
+    pos = DL.trackpoints_from_flat(flat, keep=("seq", "received_at", "update_idx", "value_idx"))
     fa = fence_arrays(fences)
     free = pos.join(fa.select("context"), "context", "left_anti").select(*THROTTLED_COLUMNS)
     fenced = pos.join(fa, "context").withColumn("ts_ms", F.unix_millis("ts"))
