@@ -90,17 +90,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
+def spread_narrow_input(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Spreads a batch input that arrives in fewer partitions than there are cores.
 
     CPU-heavy parsing of a few large files (one Parquet row group each) would
-    otherwise run in one task. Inputs already split at least as widely as the
-    cluster's default parallelism (the normal case for large tables) and
-    streaming inputs are returned unchanged.
+    otherwise run in one task. Rows are hashed on ``keys`` when given (which
+    is deterministic without sorting the rows first), else dealt round-robin.
+    Inputs already split at least as widely as the cluster's default
+    parallelism (the normal case for large tables) and streaming inputs are
+    returned unchanged.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -146,7 +146,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     ``claimed_context``, ``context`` (resolved, still with ``vessels.``),
     ``updates`` and ``reject_reason`` (null for accepted rows).
     """
-    on_topic = spread_narrow_input(messages.filter(F.col("topic").rlike(DELTA_TOPIC_PATTERN)))
+    on_topic = messages.filter(F.col("topic").rlike(DELTA_TOPIC_PATTERN))
+    on_topic = spread_narrow_input(on_topic, ("seq",) if "seq" in messages.columns else ())
     parsed = with_parsed_payload(on_topic)
     context = resolve_context(F.col("claimed_context"), topic_vessel(F.col("topic")))
     parsed = parsed.withColumn("context", context)
@@ -311,7 +312,8 @@ def classify_log_lines(lines: DataFrame, self_id: str, import_all: bool = False,
     targets) are kept only with ``import_all``. Adds ``context``, ``updates``
     and ``reject_reason``.
     """
-    parsed = with_parsed_payload(spread_narrow_input(lines), line)
+    keys = tuple(c for c in ("log_file", "line_no") if c in lines.columns)
+    parsed = with_parsed_payload(spread_narrow_input(lines, keys), line)
     own = f"{VESSELS_PREFIX}{self_id}"
     claimed = F.col("claimed_context")
     is_own = claimed.isNull() | claimed.isin(*SELF_CONTEXTS, own)
