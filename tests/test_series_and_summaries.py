@@ -74,3 +74,17 @@ def test_season_stats_only_registered_vessels_in_season(spark, data_root):
     in_season = days.map(lambda x: x.year in (2023, 2024) and (x.month, x.day) >= (4, 1) and (x.month, x.day) <= (11, 1))
     exp = daily[in_season & daily.context.isin(vessels.vessel_id)]
     assert_same_rows(got[["context", "start", "end", "length"]], exp[["context", "start", "end", "length"]])
+
+
+def test_series_spans_restrict_rows(spark, data_root):
+    from keelson.operators import series as S
+    from keelson.sources import tables
+
+    d = os.path.join(data_root, "sf0.01")
+    pos, vals = tables.positions(spark, d), tables.readings(spark, d)
+    full = S.position_counts(pos).toPandas()
+    part = S.position_counts(pos, start="2024-06-01", end="2024-07-01").toPandas()
+    lo, hi = pd.Timestamp("2024-06-01").value // 10**6, pd.Timestamp("2024-07-01").value // 10**6
+    assert_same_rows(part, full[(full.t >= lo) & (full.t < hi)])
+    rate = S.ingest_rate(pos, vals, start="2024-06-01", end="2024-07-01").toPandas()
+    assert ((rate.t >= lo) & (rate.t < hi)).all()
