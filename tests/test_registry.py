@@ -6,6 +6,8 @@ from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keelson.functions.ids import topic_filter_matches
@@ -138,3 +140,15 @@ def test_broadcast_only_within_measured_bounds(spark):
 
     assert "BROADCAST" in plan(small).upper()
     assert "strategy=broadcast" not in plan(big_rows) and "strategy=broadcast" not in plan(big_bytes)
+
+
+levels = st.sampled_from(["a", "b", "", "+", "#", "a+b"])
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.lists(levels, min_size=1, max_size=4), st.lists(levels, min_size=1, max_size=4)), min_size=1, max_size=30))
+def test_topic_matching_on_generated_topics(spark, pairs):
+    rows = [("/".join(f), "/".join(t)) for f, t in pairs]
+    df = spark.createDataFrame(rows, "flt string, topic string")
+    got = [r.m for r in df.select(topic_filter_matches("flt", "topic").alias("m")).collect()]
+    assert got == [_mqtt_match(f, t) for f, t in rows]
