@@ -152,3 +152,34 @@ def test_topic_matching_on_generated_topics(spark, pairs):
     df = spark.createDataFrame(rows, "flt string, topic string")
     got = [r.m for r in df.select(topic_filter_matches("flt", "topic").alias("m")).collect()]
     assert got == [_mqtt_match(f, t) for f, t in rows]
+
+
+# Made-up registry edits: few vessels and emails, many ties, to force chains of conflicts.
+edit_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["urn:mrn:imo:mmsi:230000001", "urn:mrn:imo:mmsi:230000002", "urn:mrn:imo:mmsi:230000003", "bad-id"]),
+        st.sampled_from(["a@x", "b@x", "c@x", None]),
+        st.integers(0, 5),
+    ),
+    min_size=1, max_size=20,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(edit_rows)
+def test_upsert_fixed_point_on_generated_edits(spark, rows):
+    vessels = pd.DataFrame(
+        [("urn:mrn:imo:mmsi:230000001", "A", "a@x"), ("urn:mrn:imo:mmsi:230000002", "B", None)],
+        columns=["vessel_id", "name", "owner_email"],
+    )
+    edits = pd.DataFrame(
+        [(i, v, f"n{i}", e, pd.Timestamp("2024-01-01", tz="UTC") + pd.Timedelta(minutes=m)) for i, (v, e, m) in enumerate(rows)],
+        columns=["edit_id", "vessel_id", "name", "owner_email", "edited_at"],
+    )
+    table, rejected = sequential_upsert(vessels, edits)
+    v = spark.createDataFrame(vessels, "vessel_id string, name string, owner_email string")
+    e = spark.createDataFrame(edits, "edit_id bigint, vessel_id string, name string, owner_email string, edited_at timestamp")
+    got, rejects = R.upsert_vessels(v, e)
+    exp = pd.DataFrame([(k, n, m) for k, (n, m) in table.items()], columns=["vessel_id", "name", "owner_email"])
+    assert_same_rows(got.toPandas(), exp)
+    assert {r.edit_id for r in rejects.collect()} == rejected
