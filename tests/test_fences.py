@@ -73,3 +73,33 @@ def test_fence_rules_on_made_up_fixes(spark):
     kept = sorted(r.seq for r in FN.geofence_throttle(pos, fences).collect())
     # Inside: 0 s, 150 s kept (gap > 120 s); outside: every strictly newer fix; the repeat at 240 s is dropped.
     assert kept == [0, 5, 6, 7, 8]
+
+
+def test_fence_kernel_matches_plain_loop():
+    from keelson.functions.fence_kernel import fence_periods, throttle
+
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        n, nf = int(rng.integers(1, 60)), int(rng.integers(1, 4))
+        ts = rng.integers(0, 600_000, n).astype(np.int64)
+        lat = 60 + rng.normal(0, 0.01, n)
+        lng = 24 + rng.normal(0, 0.01, n)
+        f_lat, f_lng = 60 + rng.normal(0, 0.01, nf), 24 + rng.normal(0, 0.01, nf)
+        f_r = rng.uniform(100, 2000, nf)
+        f_in, f_out = rng.integers(0, 120_000, nf), rng.integers(0, 30_000, nf)
+        periods = fence_periods(lat, lng, f_lat, f_lng, f_r, f_in, f_out)
+        last = np.zeros(nf, dtype=np.int64)
+        got = throttle(ts, periods, last).tolist()
+        exp, state = [], [0] * nf
+        for i in range(n):
+            ok = True
+            for f in range(nf):
+                inside = haversine(lat[i], lng[i], f_lat[f], f_lng[f]) < f_r[f]
+                period = f_in[f] if inside else f_out[f]
+                if ts[i] - state[f] > period:
+                    state[f] = ts[i]
+                else:
+                    ok = False
+                    break
+            exp.append(ok)
+        assert got == exp and last.tolist() == state
