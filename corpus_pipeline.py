@@ -30,12 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document holds; a character cut in half goes as a whole."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = repeats.remove_repeats(docs, *others)
-    # Only bytes that were cut apart are invalid; a replacement character of the text itself is valid.
-    pieces = F.transform(
-        F.split(F.col("kept").cast("string"), "�", -1), lambda p: F.replace(F.make_valid_utf8(p), F.lit("�"), F.lit(""))
-    )
-    whole = cut.withColumn("text", F.when(F.col("n_bytes") > 0, F.array_join(pieces, "�")).otherwise(F.lit("")))
+    cut = repeats.remove_repeats(docs, *others, whole_characters=True)
+    whole = cut.withColumn("text", F.col("kept").cast("string"))
     if "n_chars" in others:
         whole = whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return whole.select(*docs.columns)

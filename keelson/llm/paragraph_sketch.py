@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CELLS = (24, 72, 216)  # a sketch that cannot be peeled is made anew in the next size
-STRATUM = 12  # paragraphs of a long text that share a sketch, on average
+CELLS = (18, 54, 162)  # a sketch that cannot be peeled is made anew in the next size
+STRATUM = 6  # paragraphs of a long text that share a sketch, on average
 PEELING_ROUNDS = 12
 RANGES = 256  # of doc_id, for finding each document's successor
 LOWEST_ID = -(1 << 63)
 
 
 def paragraphs(text: Column) -> Column:
-    """Distinct digests (key, and a check of the key) of a text's paragraphs; long ones are cut after each sentence."""
+    """Distinct digests (n = 1, key, and a check of the key) of a text's paragraphs; long ones are cut after each sentence."""
     parts = F.array_distinct(F.filter(F.split(text, r"\n+|(?<=[.!?]) +"), lambda p: p != ""))
-    return F.transform(parts, lambda p: F.struct(F.xxhash64(p).alias("key"), F.xxhash64(F.xxhash64(p)).alias("check")))
+    return F.transform(parts, lambda p: F.struct(F.lit(1).alias("n"), F.xxhash64(p).alias("key"), F.xxhash64(F.xxhash64(p)).alias("check")))
 
 
 def sketch(digests: Column, cells: int) -> Column:
     """Cells of (n, key, check): each digest is added to one cell in each third of them."""
-    third = cells // 3
+    size = cells // 3
+    empty = F.expr("named_struct('n', 0, 'key', 0L, 'check', 0L)")
 
-    def cell(number: Column) -> Column:
-        bits = F.element_at(F.array(F.lit(0), F.lit(20), F.lit(40)), (number / third).cast("int") + 1)
-        here = F.filter(
-            digests, lambda d: F.pmod(F.call_function("shiftrightunsigned", d["key"], bits), F.lit(third)) == number % third
-        )
-        empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-        return F.aggregate(here, empty, lambda total, d: _combined(total, F.lit(1), d))
+    def third(bits: int) -> Column:
+        def cell(number: Column) -> Column:
+            here = F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d["key"], bits), F.lit(size)) == number)
+            return F.aggregate(here, empty, lambda total, d: _combined(total, d["n"], d))
+
+        return F.transform(F.array(*(F.lit(i).cast("long") for i in range(size))), cell)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), cell)
+    return F.concat(third(0), third(20), third(40))
 
 
 def _combined(cell: Column, sign: Column, other: Column) -> Column:
@@ -53,30 +53,25 @@ def peeled(difference: Column, cells: int) -> Column:
     uncovers more, until every cell is empty.
     """
 
-    def single(sign: int):
-        return lambda c: (c["n"] == sign) & (F.xxhash64(c["key"]) == c["check"])
-
-    def taken(state: Column) -> Column:
-        def remove(found: Column) -> Column:
-            left = subtract(state["cells"], sketch(found["ours"], cells))
-            less = F.zip_with(left, sketch(found["theirs"], cells), lambda a, b: _combined(a, b["n"], b))
-            count = state["found"] + F.size(found["ours"]) + F.size(found["theirs"])
-            done = F.size(found["ours"]) + F.size(found["theirs"]) == 0
-            return F.when(done, F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("done"))).otherwise(
-                F.struct(less.alias("cells"), count.alias("found"), F.lit(False).alias("done"))
-            )
-
-        def digests(sign: int) -> Column:
-            cells_ = F.filter(state["cells"], single(sign))
-            return F.array_distinct(F.transform(cells_, lambda c: F.struct(c["key"].alias("key"), c["check"].alias("check"))))
+    def take(state: Column) -> Column:
+        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
+        return _bound(F.array_distinct(single), lambda found: remove(state, found))
 
-        return _bound(F.struct(digests(1).alias("ours"), digests(-1).alias("theirs")), remove)
+    def remove(state: Column, found: Column) -> Column:
+        return F.when(
+            F.size(found) > 0,
+            F.struct(
+                subtract(state["cells"], sketch(found, cells)).alias("cells"),
+                (state["found"] + F.size(found)).alias("found"),
+                F.lit(False).alias("done"),
+            ),
+        ).otherwise(F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("done")))
 
     start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("done"))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)),
         start,
-        lambda state, _: F.when(state["done"], state).otherwise(taken(state)),
+        lambda state, _: F.when(state["done"], state).otherwise(take(state)),
         lambda state: F.when(~F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), state["found"]),
     )
 

@@ -218,13 +218,14 @@ def _table(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(rows, kinds)], _NAMES)
 
 
-def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
+def remove_repeats(docs: DataFrame, *carried: str, whole_characters: bool = False) -> DataFrame:
     """Cuts every byte that lies in a passage of ``PASSAGE`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or before it in the same
     document; passages never cross documents and are judged on the input.
     Returns one row per input row: doc_id, kept (the remaining bytes), n_bytes,
-    n_removed, n_spans (removed runs), and the ``carried`` columns of ``docs``. A null text counts as empty; a document
+    n_removed, n_spans (removed runs), and the ``carried`` columns of ``docs``. With ``whole_characters``, what is left of a
+    character that was cut apart goes too. A null text counts as empty; a document
     without doc_id is neither cut nor searched; rows that repeat a doc_id and
     text are one document and cut alike; an empty table gives an empty result.
     """
@@ -239,7 +240,10 @@ def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
             np.add.at(depth, np.array(high or [], np.int64), -1)
             gone = np.cumsum(depth[:-1]) > 0
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            rows.append((data[~gone].tobytes(), len(data), int(gone.sum()), runs))
+            kept = data[~gone].tobytes()
+            if whole_characters:
+                kept = kept.decode("utf-8", "ignore").encode()
+            rows.append((kept, len(data), int(gone.sum()), runs))
         kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
         names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *carried]
         found = (pa.array(c, t) for c, t in zip(zip(*rows), kinds))
