@@ -11,32 +11,34 @@ from keelson.llm.labelled import training_rows
 from keelson.llm.staging import map_text
 from keelson.llm.text_arrays import IS_SPACE, LOWER_ASCII, text_buffer
 
-NGRAM = 5
+NGRAMS = (5, 7)  # bytes
 BUCKET_BITS = 20
 TRAINING_ROWS = 5_000  # for each label: bounds what the driver learns from
-MIN_DOCUMENTS = 4  # n-grams in fewer training documents carry no weight
 
 
 def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash bucket of every n-gram of each text, with a space before and after it, and the text's number."""
     spaced = np.insert(np.where(IS_SPACE[data], np.uint8(0x20), LOWER_ASCII[data]), offsets, 0x20)
     bounds = offsets + np.arange(len(offsets))  # where the inserted spaces stand
-    if len(spaced) < NGRAM:
-        return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    codes = np.zeros(len(spaced) - NGRAM + 1, np.uint64)
-    for at in range(NGRAM):
-        codes = codes * np.uint64(257) + spaced[at : at + len(codes)]
-    codes = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
-    sizes = np.maximum(np.diff(bounds) + 2 - NGRAM, 0)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    first = np.concatenate(([0], np.cumsum(sizes)))
-    return codes[bounds[:-1][text] + np.arange(len(text)) - first[text]], text
+    buckets, texts = [], []
+    for length in NGRAMS:
+        codes = np.full(max(len(spaced) - length + 1, 0), length, np.uint64)
+        for at in range(length):
+            codes = codes * np.uint64(257) + spaced[at : at + len(codes)]
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(codes)]
+        inside = np.arange(len(text)) + length <= bounds[1:][text] + 1
+        codes = (codes[: len(text)][inside] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)
+        buckets.append(codes.astype(np.int64))
+        texts.append(text[inside])
+    return np.concatenate(buckets), np.concatenate(texts)
 
 
 def _distinct_buckets(block: pa.RecordBatch) -> pa.RecordBatch:
     codes, text = ngram_buckets(*text_buffer(block.column(1)))
-    edges = text.searchsorted(np.arange(block.num_rows + 1)).tolist()
-    grams = [np.unique(codes[a:b]).tobytes() for a, b in zip(edges, edges[1:])]
+    found = np.unique((text << BUCKET_BITS) | codes)
+    edges = found.searchsorted(np.arange(block.num_rows + 1) << BUCKET_BITS).tolist()
+    names = (found & ((1 << BUCKET_BITS) - 1)).astype(np.uint32)
+    grams = [names[a:b].tobytes() for a, b in zip(edges, edges[1:])]
     return pa.RecordBatch.from_arrays([pa.array(grams, pa.binary()), block.column(2)], ["grams", "label"])
 
 
@@ -50,7 +52,8 @@ def fit(grams: list[np.ndarray], labels: np.ndarray, steps: int = 60) -> tuple[n
     positive = np.bincount(codes[labels[text] == 1], minlength=size)
     negative = np.bincount(codes[labels[text] == 0], minlength=size)
     ratio = np.log((positive + 0.5) / (labels.sum() + 1)) - np.log((negative + 0.5) / ((1 - labels).sum() + 1))
-    ratio[(positive + negative < MIN_DOCUMENTS) | (ratio < 1)] = 0  # what speaks against would add up over long texts
+    ratio -= 2 * np.sqrt(1 / (positive + 0.5) + 1 / (negative + 0.5))  # what is left if luck favoured the label
+    ratio[ratio < 1] = 0  # what speaks against the label would add up over long texts
     used = ratio[codes] != 0
     text, codes = text[used], codes[used]
     names, codes = np.unique(codes, return_inverse=True)
