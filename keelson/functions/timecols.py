@@ -20,8 +20,8 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_ts(value: str | datetime | date) -> Column:
-    """A timestamp literal for a UTC instant given as ISO text, date or datetime."""
+def utc_instant(value: str | datetime | date) -> datetime:
+    """The UTC instant given as ISO text, date or datetime; without a zone it is UTC."""
     if isinstance(value, str):
         text = value.replace("Z", "+00:00")
         value = datetime.fromisoformat(text) if "T" in text or " " in text else date.fromisoformat(text)
@@ -29,7 +29,12 @@ def utc_ts(value: str | datetime | date) -> Column:
         dt = value if value.tzinfo else value.replace(tzinfo=timezone.utc)
     else:
         dt = datetime(value.year, value.month, value.day, tzinfo=timezone.utc)
-    return F.lit(dt.astimezone(timezone.utc))
+    return dt.astimezone(timezone.utc)
+
+
+def utc_ts(value: str | datetime | date) -> Column:
+    """A timestamp literal for ``utc_instant(value)``."""
+    return F.lit(utc_instant(value))
 
 
 def bucket_seconds(ts: str | Column, width_s: int) -> Column:

@@ -48,6 +48,7 @@ def fence_arrays(fences: DataFrame) -> DataFrame:
     g = f.groupBy("context").agg(F.sort_array(F.collect_list(F.struct("fence_order", "lat", "lng", "radius_m", "inside_ms", "outside_ms"))).alias("_f"))
     return g.select(
         "context",
+        F.transform("_f", lambda x: x["fence_order"]).alias("f_order"),
         F.transform("_f", lambda x: x["lat"]).alias("f_lat"),
         F.transform("_f", lambda x: x["lng"]).alias("f_lng"),
         F.transform("_f", lambda x: x["radius_m"]).alias("f_radius"),

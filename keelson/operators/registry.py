@@ -89,7 +89,7 @@ def _decide(current: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def upsert_vessels(current: DataFrame, edits: DataFrame, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+def upsert_vessels(current: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Applies registry edits in (edited_at, edit_id) order, keeping owner emails unique.
 
     An edit inserts its vessel or overwrites name and owner_email (nulls
@@ -113,14 +113,12 @@ def upsert_vessels(current: DataFrame, edits: DataFrame, max_rounds: int = 1000)
         F.unix_micros("edited_at").alias("k0"), F.col("edit_id").alias("k1"), F.lit(True).alias("accepted"),
     ).checkpoint()
     current = current.select("vessel_id", "name", "owner_email")
-    for _ in range(max_rounds):
+    while True:
         nxt = _decide(current, state).checkpoint()
         changed = nxt.alias("n").join(state.alias("s"), "edit_id").filter(F.col("n.accepted") != F.col("s.accepted")).limit(1).count()
         state = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("registry edits did not settle")
     lo = F.lit(-(1 << 63)).cast("long")
     events = current.select("vessel_id", "name", "owner_email", lo.alias("k0"), lo.alias("k1")).unionByName(
         state.filter("accepted").select("vessel_id", "name", "owner_email", "k0", "k1")

@@ -19,7 +19,7 @@ from keelson.session import ship_package
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
-def kept_positions(xs: pd.Series, ys: pd.Series, tolerance: pd.Series) -> pd.Series:
+def _kept_positions(xs: pd.Series, ys: pd.Series, tolerance: pd.Series) -> pd.Series:
     """1-based positions of the points a simplification keeps, per array row."""
     out = []
     for x, y, tol in zip(xs, ys, tolerance):
@@ -30,6 +30,10 @@ def kept_positions(xs: pd.Series, ys: pd.Series, tolerance: pd.Series) -> pd.Ser
     return pd.Series(out)
 
 
+# Deterministic, but said not to be: else the optimizer copies the call into later filters and runs it again there.
+kept_positions = _kept_positions.asNondeterministic()
+
+
 def simplify_array(points: Column, tolerance: float | Column, x: str = "lng", y: str = "lat") -> Column:
     """Simplifies an ordered ``array<struct>`` of points; returns the kept structs in order."""
     tol = tolerance if isinstance(tolerance, Column) else F.lit(float(tolerance))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.geo import ZOOM_BANDS, haversine_m, quadkey, quadkey_value, round_half_even, zoom_band
-from keelson.functions.timecols import bucket_start, utc_day_number, utc_ts
+from keelson.functions.timecols import bucket_start, utc_day_number, utc_instant, utc_ts
 from keelson.sources.writers import week_predicate
 
 POINT_ORDER = ["ts", "source_ref", "lat", "lng"]
@@ -40,11 +40,16 @@ def validate_box(n: float, w: float, s: float, e: float) -> None:
 def in_span(ts: str, start: TimeBound, end: TimeBound) -> Column:
     """Half-open ``start <= ts < end`` on ts truncated to whole seconds.
 
-    With whole-second bounds this equals comparing the bare column, which
-    keeps the predicate pushable to the Parquet scan.
+    Bounds are rounded up to whole seconds; then this equals comparing the bare
+    column, which keeps the predicate pushable to the Parquet scan.
     """
     validate_span(start, end)
-    return (F.col(ts) >= utc_ts(start)) & (F.col(ts) < utc_ts(end))
+    return (F.col(ts) >= utc_ts(_next_second(start))) & (F.col(ts) < utc_ts(_next_second(end)))
+
+
+def _next_second(value: TimeBound) -> datetime:
+    instant = utc_instant(value)
+    return instant.replace(microsecond=0) + timedelta(seconds=instant.microsecond > 0)
 
 
 def in_closed_span(ts: str, start: TimeBound, end: TimeBound) -> Column:
@@ -101,11 +106,7 @@ def query_stored_trackpoints(
 
 
 def _as_day(value: TimeBound) -> date:
-    if isinstance(value, datetime):
-        return value.date()
-    if isinstance(value, date):
-        return value
-    return datetime.fromisoformat(str(value).replace("Z", "+00:00")).date() if "T" in str(value) else date.fromisoformat(str(value))
+    return utc_instant(value).date()
 
 
 def with_quadkey(points: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def vessel_segment_summary(spark: SparkSession, tables_dir: str, zoom: float = 1
     """Where each vessel went at a zoom: segments of downsampled buckets."""
     band = zoom_band(zoom)
     d = T.downsample(tables.positions(spark, tables_dir), band.bucket_s, None)
-    return T.segment_summary(d, DEFAULT_PAUSE_S, ["ts"])
+    return T.segment_summary(d, band.pause_s, ["ts"])
 
 
 def segment_stats(spark: SparkSession, tables_dir: str, pause_s: float = DEFAULT_PAUSE_S) -> DataFrame:

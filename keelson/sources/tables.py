@@ -84,12 +84,12 @@ def geofences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Reads a landed table as a stream of files with its declared schema.
 
-    New files matching ``<name>*.parquet`` in ``tables_dir`` become new
-    micro-batches; each is processed once thanks to the query checkpoint.
+    New files in ``<name>*.parquet``, single files or folders of part files,
+    become new micro-batches; each is processed once thanks to the query
+    checkpoint.
     """
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
     )

@@ -24,13 +24,14 @@ from keelson.sources.writers import trackpoint_layout, value_layout
 from keelson.streaming import keyed_sink
 
 STATS_PERIOD_MS = 60_000
-# How far behind the newest arrival a message may land and still be counted.
+# Lateness reported for message counts. Counts and path throttle summarise each
+# micro-batch by itself and merge the summaries when read, so they hold no
+# state and a watermark, or a single wrong clock that moves it, drops nothing.
 ARRIVAL_WATERMARK = "10 minutes"
-# Event-time lateness admitted by the path throttle and the packer; telemetry
-# may arrive up to three days after it was measured. State grows with it: the
-# path throttle keeps one row per (vessel, source, path, second) and the packer
-# the values of each open window for this long, so large fleets should run
-# these queries on the RocksDB state store provider.
+# Event-time lateness admitted by the packer, and reported for the path throttle;
+# telemetry may arrive up to three days after it was measured. The packer keeps
+# the values of each open window for this long, so large fleets should run it
+# on the RocksDB state store provider.
 EVENT_WATERMARK = "4 days"
 
 
@@ -44,14 +45,14 @@ def _trigger(writer, once: bool):
 
 
 def message_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16, balance: bool = True
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16, balance: bool = False
 ) -> DataFrame:
     """Landed broker messages as a file stream.
 
     With ``balance`` each micro-batch is spread evenly over the cores before
     the CPU-heavy JSON parsing, so a trigger that picks up a few large files
-    (or one) does not parse in a single task. Turn it off when every trigger
-    reads many evenly sized files, which already give the parallelism.
+    (or one) does not parse in a single task. That moves every payload between
+    tasks, so leave it off when triggers read many evenly sized files.
     """
     stream = tables.stream_table(spark, source_dir, "delta_messages", max_files_per_trigger)
     return stream.repartition(spark.sparkContext.defaultParallelism) if balance else stream
@@ -145,27 +146,38 @@ COUNTS_SCHEMA = "topic string, window_start timestamp, deltas bigint, period_len
 
 
 def start_delta_counts(messages: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
-    """Accepted messages per vessel per 60 s of arrival, as statistics records.
+    """Accepted messages per vessel per 60 s of arrival, counted for each micro-batch.
 
-    The watermark on ``received_at`` lets Spark drop the state of closed
-    windows; updated counts are upserted each micro-batch.
+    Files may land in any order: ``read_delta_counts`` adds up the batches.
     """
-    d = DL.accepted_deltas(messages).withWatermark("received_at", ARRIVAL_WATERMARK)
-    g = d.groupBy(F.window("received_at", "60 seconds").alias("w"), "context").agg(F.count(F.lit(1)).alias("deltas"))
-    out = g.select(
-        F.concat(F.lit(DL.DELTA_TOPIC_PREFIX), DL.strip_vessels_prefix(F.col("context")), F.lit("/stats")).alias("topic"),
-        F.col("w.start").alias("window_start"), "deltas", F.lit(STATS_PERIOD_MS).alias("period_length"),
-    )
-    w = (out.writeStream.outputMode("update").foreachBatch(keyed_sink.writer(join_path(out_dir, "counts")))
+    path = join_path(out_dir, "counts")
+    keyed_sink.create(messages.sparkSession, path, COUNTS_SCHEMA)
+
+    def count(batch: DataFrame) -> DataFrame:
+        g = batch.groupBy(F.window("received_at", "60 seconds").alias("w"), "context").agg(F.count(F.lit(1)).alias("deltas"))
+        return g.select(
+            F.concat(F.lit(DL.DELTA_TOPIC_PREFIX), DL.strip_vessels_prefix(F.col("context")), F.lit("/stats")).alias("topic"),
+            F.col("w.start").alias("window_start"), "deltas", F.lit(STATS_PERIOD_MS).alias("period_length"),
+        )
+
+    d = DL.accepted_deltas(messages).select("context", "received_at").withWatermark("received_at", ARRIVAL_WATERMARK)
+    w = (d.writeStream.outputMode("append").foreachBatch(keyed_sink.writer(path, count))
          .option("checkpointLocation", join_path(out_dir, "_checkpoints", "counts")))
     return _trigger(w, once).start()
 
 
+def read_delta_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The statistics records so far, summed over micro-batches."""
+    keys = ["topic", "window_start"]
+    parts = keyed_sink.read_batches(spark, join_path(out_dir, "counts"), keys, COUNTS_SCHEMA)
+    return parts.groupBy(*keys).agg(F.sum("deltas").alias("deltas"), F.first("period_length").alias("period_length"))
+
+
 def delta_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-vessel message counts per minute of arrival, as records for each vessel's stats topic."""
     out_dir = out_dir or work_dir(spark, "delta-counts")
     _run([start_delta_counts(message_stream(spark, tables_dir), out_dir)])
-    return keyed_sink.read_latest(spark, join_path(out_dir, "counts"), ["topic", "window_start"], COUNTS_SCHEMA)
+    return read_delta_counts(spark, out_dir)
 
 
 # ------------------------------------------------------------ latest position
@@ -181,6 +193,7 @@ def start_latest_positions(messages: DataFrame, out_dir: str, once: bool = True)
         F.concat(F.lit(DL.DELTA_TOPIC_PREFIX), "context", F.lit("/latest/navigation/position")).alias("topic"),
         "p.ts", "p.source_ref", "p.lat", "p.lng", "p.seq",
     )
+    keyed_sink.create(messages.sparkSession, join_path(out_dir, "latest"), LATEST_SCHEMA)
     w = (out.writeStream.outputMode("update").foreachBatch(keyed_sink.writer(join_path(out_dir, "latest")))
          .option("checkpointLocation", join_path(out_dir, "_checkpoints", "latest")))
     return _trigger(w, once).start()
@@ -198,33 +211,51 @@ def latest_position_stream(spark: SparkSession, tables_dir: str, out_dir: str |
 PATH_THROTTLE_SCHEMA = "context string, source_ref string, path string, window_start timestamp, ts timestamp, value_json string"
 
 
+PATH_KEYS = ["context", "source_ref", "path", "window_start"]
+_PATH_ORDER_SCHEMA = "received_at timestamp, seq bigint, update_idx int, value_idx int"
+
+
+def _last_values(rows: DataFrame) -> DataFrame:
+    """Per path and window the last value, with what its rank among others depends on."""
+    columns = ["ts", "received_at", "seq", "update_idx", "value_idx"]
+    last = F.max_by(F.struct(*columns, "value_json"), F.struct(*columns)).alias("_w")
+    return rows.groupBy(*PATH_KEYS).agg(last).select(*PATH_KEYS, "_w.ts", "_w.value_json", *(f"_w.{c}" for c in columns[1:]))
+
+
 def start_path_throttle(
     messages: DataFrame, out_dir: str, period_s: int = 1, once: bool = True, watermark: str = EVENT_WATERMARK
 ) -> StreamingQuery:
-    """At most one value per (vessel, source, path) per second of event time, the last surviving.
+    """At most one value per (vessel, source, path) per second of event time and micro-batch, the last surviving.
 
-    Values later than ``watermark`` behind the newest event time are dropped
-    by the watermark; the default admits the stated lateness of telemetry.
+    However late a value is, it takes part: ``read_path_throttle`` picks the
+    last one over all batches.
     """
+    path = join_path(out_dir, "path_throttled")
+    keyed_sink.create(messages.sparkSession, path, f"{PATH_THROTTLE_SCHEMA}, {_PATH_ORDER_SCHEMA}")
     d = DL.accepted_deltas(messages)
     flat = DL.flatten(d, keep=("seq", "received_at")).withColumn("value_json", F.to_json("value")).drop("value")
-    flat = flat.withWatermark("ts", watermark)
-    order = F.struct("ts", "received_at", "seq", "update_idx", "value_idx")
-    g = flat.groupBy("context", "source_ref", "path", F.window("ts", f"{period_s} seconds").alias("w")).agg(
-        F.max_by(F.struct("ts", "value_json"), order).alias("_w")
-    )
-    out = g.select("context", "source_ref", "path", F.col("w.start").alias("window_start"), "_w.ts", "_w.value_json")
-    w = (out.writeStream.outputMode("update").foreachBatch(keyed_sink.writer(join_path(out_dir, "path_throttled")))
+
+    def throttled(batch: DataFrame) -> DataFrame:
+        return _last_values(batch.withColumn("window_start", F.window("ts", f"{period_s} seconds")["start"]))
+
+    w = (flat.withWatermark("ts", watermark).writeStream.outputMode("append")
+         .foreachBatch(keyed_sink.writer(path, throttled))
          .option("checkpointLocation", join_path(out_dir, "_checkpoints", "path_throttled")))
     return _trigger(w, once).start()
 
 
+def read_path_throttle(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The surviving values so far."""
+    schema = f"{PATH_THROTTLE_SCHEMA}, {_PATH_ORDER_SCHEMA}"
+    parts = keyed_sink.read_batches(spark, join_path(out_dir, "path_throttled"), PATH_KEYS, schema)
+    return _last_values(parts).select(*PATH_KEYS, "ts", "value_json")
+
+
 def path_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The per-path throttle as a stream whose state is bounded by an event-time watermark."""
+    """The per-path throttle as a stream without state."""
     out_dir = out_dir or work_dir(spark, "path-throttle")
     _run([start_path_throttle(message_stream(spark, tables_dir), out_dir)])
-    keys = ["context", "source_ref", "path", "window_start"]
-    return keyed_sink.read_latest(spark, join_path(out_dir, "path_throttled"), keys, PATH_THROTTLE_SCHEMA)
+    return read_path_throttle(spark, out_dir)
 
 
 # ------------------------------------------------------------ packing
@@ -252,7 +283,7 @@ def start_pack_deltas(
 
 # ------------------------------------------------------------ geofence throttle
 
-_FENCE_STATE_SCHEMA = "last_ms array<bigint>"
+_FENCE_STATE_SCHEMA = "fence_order array<int>, last_ms array<bigint>"
 _THROTTLED_SCHEMA = "seq long, update_idx int, value_idx int, context string, ts timestamp, lat double, lng double"
 
 
@@ -264,12 +295,13 @@ def _fence_state_fn(key, pdfs, state):
     pdf = pd.concat(list(pdfs), ignore_index=True)
     pdf = pdf.sort_values(ARRIVAL_ORDER, kind="stable").reset_index(drop=True)
     first = pdf.iloc[0]
-    n_f = len(first["f_lat"])
-    last = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.zeros(n_f, dtype=np.int64)
+    known = dict(zip(*state.get)) if state.exists else {}
+    last = np.array([known.get(order, 0) for order in first["f_order"]], dtype=np.int64)
     periods = fence_periods(pdf["lat"].to_numpy(), pdf["lng"].to_numpy(), first["f_lat"], first["f_lng"],
                             first["f_radius"], first["f_inside"], first["f_outside"])
     keep = throttle(pdf["ts_ms"].to_numpy(dtype=np.int64), periods, last)
-    state.update((last.tolist(),))
+    known.update(zip(first["f_order"].tolist(), last.tolist()))
+    state.update((list(known), list(known.values())))
     yield pdf.loc[keep, THROTTLED_COLUMNS]
 
 
@@ -277,7 +309,8 @@ def start_geofence_throttle(messages: DataFrame, fences: DataFrame, out_dir: str
     """Thins positions by each vessel's fences; fence state lives in the state store.
 
     The last-kept time of every fence is kept per vessel across micro-batches
-    and restarts. Rows older than it are dropped at once, never buffered.
+    and restarts, by its ``fence_order``: fences may be added, removed or moved
+    in between, and a new one starts at 0. Rows older than it are dropped at once, never buffered.
     Vessels without fences pass straight through.
     """
     ship_package(messages.sparkSession)

@@ -8,6 +8,8 @@ results. No file is ever deleted or overwritten.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +20,27 @@ def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
-def writer(path: str):
-    """A ``foreachBatch`` function appending each batch's rows to ``path``."""
+def writer(path: str, summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """A ``foreachBatch`` function appending each batch's rows, or a summary of them, to ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, path)
+        append_batch(summarise(batch), batch_id, path)
 
     return write
 
 
+def create(spark: SparkSession, path: str, schema: str) -> None:
+    """Makes the sink readable before its first batch, and after a stream without any."""
+    append_batch(spark.createDataFrame([], schema), -1, path)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the row written by the latest batch (replayed copies collapse)."""
     df = spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", BATCH_COLUMN)
+
+
+def read_batches(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Per key and batch, the row that the batch wrote, for merging partial results (replayed copies collapse)."""
+    return spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(path).dropDuplicates([*keys, BATCH_COLUMN])

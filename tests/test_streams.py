@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch definitions across micro-batches and a restart."""
 
+import json
 import os
 import tempfile
 
@@ -52,7 +53,7 @@ def test_counts_and_latest_survive_restart(spark, data_root, landing):
     J._run([J.start_delta_counts(J.message_stream(spark, root), out), J.start_latest_positions(J.message_stream(spark, root), out)])
     _land(root, parts, 3)
     J._run([J.start_delta_counts(J.message_stream(spark, root), out), J.start_latest_positions(J.message_stream(spark, root), out)])
-    counts = keyed_sink.read_latest(spark, os.path.join(out, "counts"), ["topic", "window_start"], J.COUNTS_SCHEMA).toPandas()
+    counts = J.read_delta_counts(spark, out).toPandas()
     sf = os.path.join(data_root, "sf0.01")
     acc = DL.parsed_messages(tables.delta_messages(spark, sf)).toPandas()
     acc["window_start"] = acc.received_at.dt.floor("60s")
@@ -76,8 +77,7 @@ def test_fence_and_path_throttle_streams_equal_batch(spark, data_root, landing):
             J.start_path_throttle(J.message_stream(spark, root), out)])
     got = spark.read.schema(J._THROTTLED_SCHEMA).parquet(os.path.join(out, "throttled")).toPandas()
     assert_same_rows(got, live.geofence_throttle_batch(spark, sf).toPandas())
-    keys = ["context", "source_ref", "path", "window_start"]
-    pt = keyed_sink.read_latest(spark, os.path.join(out, "path_throttled"), keys, J.PATH_THROTTLE_SCHEMA).toPandas()
+    pt = J.read_path_throttle(spark, out).toPandas()
     assert_same_rows(pt, live.path_throttle_batch(spark, sf).toPandas())
 
 
@@ -100,3 +100,54 @@ def test_batch_delta_counts_match_stream_definition(spark, data_root):
     counts = DL.delta_counts(DL.accepted_deltas(tables.delta_messages(spark, sf))).toPandas()
     streamed = J.delta_counts_stream(spark, sf).toPandas()
     assert_same_rows(counts, streamed)
+
+
+def _message(seq: int, arrived: str, measured: str, context: str = "urn:mrn:imo:mmsi:230000001") -> dict:
+    """A position message made up for the tests."""
+    value = {"path": "navigation.position", "value": {"latitude": 60.0, "longitude": 20.0 + seq}}
+    delta = {"context": f"vessels.{context}", "updates": [{"$source": "gps.1", "timestamp": measured, "values": [value]}]}
+    return {"topic": f"signalk/delta/{context}", "payload": json.dumps(delta), "received_at": pd.Timestamp(arrived), "seq": seq}
+
+
+def _land_messages(root: str, name: str, *messages: dict) -> None:
+    frame = pd.DataFrame(messages).astype({"received_at": "datetime64[us]"})
+    frame.to_parquet(os.path.join(root, f"delta_messages-{name}.parquet"), index=False)
+
+
+def test_a_wrong_clock_and_late_files_drop_nothing(spark):
+    root, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-out-")
+    landed = [
+        _message(3, "2024-06-01 12:00:00", "2043-01-01T00:00:00Z"),
+        _message(2, "2024-06-01 10:00:00", "2024-06-01T10:00:00Z"),
+        _message(1, "2024-05-20 10:00:00", "2024-05-20T10:00:00Z"),
+    ]
+    for number, message in enumerate(landed):
+        _land_messages(root, str(number), message)
+        J._run([J.start_delta_counts(J.message_stream(spark, root), out), J.start_path_throttle(J.message_stream(spark, root), out)])
+    assert [r.deltas for r in J.read_delta_counts(spark, out).collect()] == [1, 1, 1]
+    assert J.read_path_throttle(spark, out).count() == 3
+
+
+def test_streams_read_folders_of_part_files_and_empty_landings(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    parts, nothing = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="nothing-")
+    tables.delta_messages(spark, source).repartition(4).write.parquet(os.path.join(parts, "delta_messages.parquet"))
+    tables.delta_messages(spark, source).limit(0).write.parquet(os.path.join(nothing, "delta_messages.parquet"))
+    for root in (parts, nothing):
+        tables.geofences(spark, source).write.parquet(os.path.join(root, "geofences.parquet"))
+    for job in (J.live_ingest, J.delta_counts_stream, J.latest_position_stream, J.path_throttle_stream, J.geofence_throttle_stream):
+        assert job(spark, parts).count() == job(spark, source).count() > 0
+        assert job(spark, nothing).count() == 0
+
+
+def test_fences_may_change_between_restarts(spark):
+    root, out = tempfile.mkdtemp(prefix="fences-"), tempfile.mkdtemp(prefix="fences-out-")
+    context = "urn:mrn:imo:mmsi:230000001"
+    schema = "context string, fence_order int, lat double, lng double, radius_m double, inside_ms long, outside_ms long"
+    far = lambda order, pause: (context, order, 0.0, 0.0, 1.0, 0, pause)
+    kept = []
+    for minute, fences in enumerate([[far(1, 90_000)], [far(0, 0), far(1, 90_000)], [far(1, 90_000)], [far(2, 0)]]):
+        _land_messages(root, str(minute), _message(minute, f"2024-06-01 12:0{minute}:00", f"2024-06-01T12:0{minute}:00Z"))
+        J._run([J.start_geofence_throttle(J.message_stream(spark, root), spark.createDataFrame(fences, schema), out)])
+        kept.append(spark.read.schema(J._THROTTLED_SCHEMA).parquet(os.path.join(out, "throttled")).count())
+    assert kept == [1, 1, 2, 3]
