@@ -13,7 +13,7 @@ from keelson.llm.text_arrays import IS_SPACE, LOWER_ASCII, text_buffer
 
 NGRAMS = (5, 7)  # bytes
 BUCKET_BITS = 20
-TRAINING_ROWS = 5_000  # for each label: bounds what the driver learns from
+TRAINING_ROWS = 3_000  # for each label: bounds what the driver learns from
 
 
 def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,14 +48,15 @@ def fit(grams: list[np.ndarray], labels: np.ndarray, steps: int = 60) -> tuple[n
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
         return np.zeros(size, np.float32), float(np.log(share / (1 - share)))
-    text, codes = np.repeat(np.arange(len(grams)), [len(g) for g in grams]), np.concatenate(grams)
-    positive = np.bincount(codes[labels[text] == 1], minlength=size)
-    negative = np.bincount(codes[labels[text] == 0], minlength=size)
+    counts = np.zeros((2, size))
+    for label, codes in zip(labels, grams):
+        counts[label, codes] += 1
+    negative, positive = counts
     ratio = np.log((positive + 0.5) / (labels.sum() + 1)) - np.log((negative + 0.5) / ((1 - labels).sum() + 1))
     ratio -= 2 * np.sqrt(1 / (positive + 0.5) + 1 / (negative + 0.5))  # what is left if luck favoured the label
     ratio[ratio < 1] = 0  # what speaks against the label would add up over long texts
-    used = ratio[codes] != 0
-    text, codes = text[used], codes[used]
+    telling = [codes[ratio[codes] > 0] for codes in grams]
+    text, codes = np.repeat(np.arange(len(telling)), [len(t) for t in telling]), np.concatenate(telling)
     names, codes = np.unique(codes, return_inverse=True)
     scale = ratio[names]
     weights, bias = np.full(len(names), 0.2), 0.0
@@ -92,8 +93,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, per_label: int = TRAININ
     picked = F.broadcast(training_rows(labels, "toxic", per_label))  # bounded by per_label
     learnt = map_text(docs.select("doc_id", "text").join(picked, "doc_id"), _distinct_buckets, "grams binary, label int", "label")
     rows = learnt.toArrow()
-    grams = [np.frombuffer(g.as_py(), np.uint32) for g in rows.column(0)]
+    grams = [np.frombuffer(g.as_buffer(), np.uint32) for g in rows.column(0)]
     table, bias = fit(grams, np.array(rows.column(1).to_pylist(), np.int64))
+    del grams, rows
     names = np.flatnonzero(table).astype(np.uint32)
     values = table[names]
 
