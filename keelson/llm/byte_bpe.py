@@ -18,7 +18,8 @@ DUCKDB_MEMORY = "300MB"  # beyond it, a query spills to the worker's own tempora
 
 # Each row is a token at its byte position in a piece. ``best`` packs the rank of the pair to contract next, its
 # position and the position of its right half: the least is the leftmost pair of the least rank. It is -1 before the
-# first look at a piece, and null at the piece's fixpoint.
+# first look at a piece, and null at the piece's fixpoint. ``following`` packs the next row's piece, token and
+# position, so that one sort by one number finds every token's right neighbour.
 ENCODE_SQL = """
 WITH RECURSIVE states(piece, pos, token, best) AS (
     SELECT piece, pos, token, (-1)::BIGINT FROM piece_bytes
@@ -27,11 +28,13 @@ WITH RECURSIVE states(piece, pos, token, best) AS (
         SELECT piece, pos, CASE WHEN pos = (best >> 23) & 8388607 AND best >= 0 THEN best >> 46 ELSE token END AS token
         FROM states WHERE best IS NOT NULL AND (best < 0 OR pos <> best & 8388607)
     ), neighbours AS (
-        SELECT piece, pos, token, lead(token) OVER p AS right_token, lead(pos) OVER p AS right_pos
-        FROM contracted WINDOW p AS (PARTITION BY piece ORDER BY pos)
+        SELECT piece, pos, token,
+               lead((piece << 40) | (token << 23) | pos) OVER (ORDER BY (piece << 23) | pos) AS following
+        FROM contracted
     ), least AS (
-        SELECT piece, min((merged << 46) | (pos << 23) | right_pos) AS best
-        FROM neighbours JOIN merges ON token = left_id AND right_token = right_id GROUP BY piece
+        SELECT piece, min((merged << 46) | (pos << 23) | (following & 8388607)) AS best
+        FROM neighbours JOIN merges ON pair = (token << 17) | ((following >> 23) & 131071)
+        WHERE following >> 40 = piece GROUP BY piece
     )
     SELECT piece, pos, token, least.best FROM neighbours LEFT JOIN least USING (piece)
   )
@@ -55,7 +58,7 @@ class ByteCoder:
         lines = system.open_input_stream(place).read().split(b"\n")
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
         merges = [
-            (ranks[token[:cut]], ranks[token[cut:]], rank)
+            (ranks[token[:cut]] << 17 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
@@ -63,7 +66,7 @@ class ByteCoder:
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": DUCKDB_MEMORY})
-        merge_table = pa.table([pa.array(c, pa.int64()) for c in zip(*merges)], ["left_id", "right_id", "merged"])
+        merge_table = pa.table([pa.array(c, pa.int64()) for c in zip(*merges)], ["pair", "merged"])
         names = pa.table([pa.array(ranks.values(), pa.int32()), [t.hex() for t in ranks]], ["token", "hex"])
         self.db.register("given_merges", merge_table)
         self.db.register("given_names", names)
