@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELLS = (18, 54, 162)  # a sketch that cannot be peeled is made anew in the next size
-STRATUM = 6  # paragraphs of a long text that share a sketch, on average
+STRATUM = 3  # paragraphs of a long text that share a sketch, on average
 PEELING_ROUNDS = 12
 RANGES = 256  # of doc_id, for finding each document's successor
 LOWEST_ID = -(1 << 63)
@@ -94,14 +94,18 @@ def likeness(ours: Column, theirs: Column) -> Column:
         direct = F.size(F.array_except(pair["a"], pair["b"])) + F.size(F.array_except(pair["b"], pair["a"]))
         return F.coalesce(*tries, direct)
 
-    def over_strata(pair: Column) -> Column:
-        strata = (F.greatest(F.size(pair["a"]), F.size(pair["b"])) / STRATUM).cast("int") + 1
-
+    def over_parts(pair: Column, parts: Column, bits: int, use) -> Column:
         def one(number: Column) -> Column:
-            own = lambda d: F.pmod(d["check"], strata) == number
-            return _bound(F.struct(F.filter(pair["a"], own).alias("a"), F.filter(pair["b"], own).alias("b")), differing)
+            own = lambda d: F.pmod(F.shiftrightunsigned(d["check"], bits), parts) == number
+            return _bound(F.struct(F.filter(pair["a"], own).alias("a"), F.filter(pair["b"], own).alias("b")), use)
 
-        different = F.aggregate(F.sequence(F.lit(0), strata - 1), F.lit(0), lambda total, number: total + one(number))
+        return F.aggregate(F.sequence(F.lit(0), parts - 1), F.lit(0), lambda total, number: total + one(number))
+
+    def over_strata(pair: Column) -> Column:
+        # Dealt in two steps, so that a long text is not read once for each of its strata.
+        strata = F.greatest(F.size(pair["a"]), F.size(pair["b"])) / STRATUM
+        parts = F.greatest(F.ceil(F.sqrt(strata)), F.lit(1)).cast("int")
+        different = over_parts(pair, parts, 0, lambda part: over_parts(part, parts, 32, differing))
         return _bound(
             F.struct((F.size(pair["a"]) + F.size(pair["b"])).alias("all"), different.alias("different")),
             lambda n: F.when(n["all"] == 0, F.lit(1.0)).otherwise((n["all"] - n["different"]) / (n["all"] + n["different"])),
