@@ -12,14 +12,18 @@ from keelson.sources import tables
 SEASON_YEARS = (2023, 2024)
 
 
-def track_length(spark: SparkSession, tables_dir: str, start="2024-06-01", end="2024-09-01") -> DataFrame:
-    """Metres travelled by each vessel in a time span, from simplified minute medians."""
-    return D.track_length(tables.positions(spark, tables_dir), start, end)
+def track_length(
+    spark: SparkSession, tables_dir: str, start="2024-06-01", end="2024-09-01", vessel_ids: list[str] | None = None
+) -> DataFrame:
+    """Metres travelled by each (or each selected) vessel in a time span, from simplified minute medians."""
+    return D.track_length(tables.of_vessels(tables.positions(spark, tables_dir), vessel_ids), start, end)
 
 
-def daily_track_stats(spark: SparkSession, tables_dir: str, first_day="2023-01-01", last_day="2024-12-31") -> DataFrame:
-    """Metres travelled per vessel per UTC day over a range of days, idle days dropped."""
-    return D.daily_track_stats(tables.positions(spark, tables_dir), first_day, last_day)
+def daily_track_stats(
+    spark: SparkSession, tables_dir: str, first_day="2023-01-01", last_day="2024-12-31", vessel_ids: list[str] | None = None
+) -> DataFrame:
+    """Metres travelled per (selected) vessel per UTC day over a range of days, idle days dropped."""
+    return D.daily_track_stats(tables.of_vessels(tables.positions(spark, tables_dir), vessel_ids), first_day, last_day)
 
 
 def season_track_stats(

@@ -116,11 +116,16 @@ def ingested_rows(spark: SparkSession, trackpoints_path: str, values_path: str)
 
 def log_backfill(
     spark: SparkSession, tables_dir: str, self_id: str = BACKFILL_SELF_ID, import_all: bool = False,
-    out_dir: str | None = None,
+    out_dir: str | None = None, log_path: str | None = None,
 ) -> DataFrame:
-    """Imports the boat's own log lines; other vessels' deltas are dropped."""
+    """Imports the boat's own log lines; other vessels' deltas are dropped.
+
+    The lines come from the ``delta_log_lines`` table or, with ``log_path``,
+    from log files: a file, folder or glob, plain or gzip.
+    """
     out_dir = out_dir or work_dir(spark, "log-import")
-    return import_logs(tables.delta_log_lines(spark, tables_dir), self_id, out_dir, import_all).rows
+    lines = tables.delta_log_lines(spark, tables_dir) if log_path is None else DL.read_delta_logs(spark, log_path)
+    return import_logs(lines, self_id, out_dir, import_all).rows
 
 
 def log_backfill_all(spark: SparkSession, tables_dir: str, self_id: str = BACKFILL_SELF_ID, out_dir: str | None = None) -> DataFrame:

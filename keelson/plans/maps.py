@@ -9,8 +9,9 @@ from keelson.functions.geo import DEFAULT_PAUSE_S, RAW_TOLERANCE, map_tolerance,
 from keelson.functions.timecols import utc_day
 from keelson.operators import tracks as T
 from keelson.operators.simplify import simplify_array, simplify_rows
-from keelson.session import bounded_broadcast, ship_package
+from keelson.session import bounded_broadcast, join_path, ship_package, work_dir
 from keelson.sources import tables
+from keelson.sources.writers import read_trackpoints, write_trackpoints
 
 JULY_2024 = ("2024-07-01", "2024-08-01")
 SUMMER_2024 = ("2024-06-01", "2024-09-01")
@@ -54,10 +55,32 @@ def tracks_geojson(
     return T.with_requested(coords, requested.select(*keys), keys)
 
 
-def track_geojson(spark: SparkSession, tables_dir: str, start=JULY_2024[0], end=JULY_2024[1], zoom: float = 11) -> DataFrame:
-    """Map tracks at a zoom for every registered vessel over a span."""
-    req = tables.vessels(spark, tables_dir).select(F.col("vessel_id").alias("context"))
-    return tracks_geojson(tables.positions(spark, tables_dir), req, start, end, zoom)
+def positions_between(
+    spark: SparkSession, tables_dir: str, start, end, vessel_ids: list[str] | None = None,
+    stored_table: str | None = None, box: tuple[float, float, float, float] | None = None,
+) -> DataFrame:
+    """Positions in ``[start, end)`` (and a box) of all or the selected vessels.
+
+    They come from the ``positions`` table or, with ``stored_table``, from the
+    trackpoint table that the ingest keeps at that path, whose weeks, vessels
+    and spatial keys prune what is read.
+    """
+    if stored_table is not None:
+        p = T.query_stored_trackpoints(read_trackpoints(spark, stored_table), start, end, box)
+    else:
+        p = tables.positions(spark, tables_dir).filter(T.in_span("ts", start, end))
+        p = p if box is None else T.filter_bbox(p, *box)
+    return tables.of_vessels(p, vessel_ids)
+
+
+def track_geojson(
+    spark: SparkSession, tables_dir: str, start=JULY_2024[0], end=JULY_2024[1], zoom: float = 11,
+    vessel_ids: list[str] | None = None, stored_table: str | None = None,
+) -> DataFrame:
+    """Map tracks at a zoom for every registered (or selected) vessel over a span."""
+    req = selected_vessels(spark, tables_dir, vessel_ids).select(F.col("vessel_id").alias("context"))
+    points = positions_between(spark, tables_dir, start, end, vessel_ids, stored_table)
+    return tracks_geojson(points, req, start, end, zoom)
 
 
 def track_geojson_raw(spark: SparkSession, tables_dir: str, start=JULY_2024[0], end=JULY_2024[1]) -> DataFrame:
@@ -67,11 +90,13 @@ def track_geojson_raw(spark: SparkSession, tables_dir: str, start=JULY_2024[0],
 
 
 def track_geojson_box(
-    spark: SparkSession, tables_dir: str, start=JULY_2024[0], end=JULY_2024[1], zoom: float = 14, box=GULF_BOX
+    spark: SparkSession, tables_dir: str, start=JULY_2024[0], end=JULY_2024[1], zoom: float = 14, box=GULF_BOX,
+    vessel_ids: list[str] | None = None, stored_table: str | None = None,
 ) -> DataFrame:
     """Map tracks at a zoom restricted to a box (box filter before downsampling)."""
-    req = tables.vessels(spark, tables_dir).select(F.col("vessel_id").alias("context"))
-    return tracks_geojson(tables.positions(spark, tables_dir), req, start, end, zoom, box=box)
+    req = selected_vessels(spark, tables_dir, vessel_ids).select(F.col("vessel_id").alias("context"))
+    points = positions_between(spark, tables_dir, start, end, vessel_ids, stored_table, box)
+    return tracks_geojson(points, req, start, end, zoom)
 
 
 def selected_vessels(spark: SparkSession, tables_dir: str, vessel_ids: list[str] | None = None) -> DataFrame:
@@ -166,17 +191,16 @@ def vessels_in_area(spark: SparkSession, tables_dir: str, box=GULF_BOX, start=SU
 
 def stored_track_query(
     spark: SparkSession, tables_dir: str, start=SUMMER_2024[0], end=SUMMER_2024[1], box=GULF_BOX,
-    out_dir: str | None = None,
+    vessel_ids: list[str] | None = None, stored_table: str | None = None,
 ) -> DataFrame:
     """Positions in a span and box answered from the clustered trackpoint table.
 
-    The positions are first written in the week-partitioned, quadkey-sorted
-    layout (as the ingest keeps it); the query then prunes weeks and row
-    groups before the exact filters. Equal to filtering the positions directly.
+    ``stored_table`` is the path of an existing one. Without it, the positions
+    are first written in its week-partitioned, quadkey-sorted layout. The query
+    prunes weeks and row groups before the exact filters. Equal to filtering
+    the positions directly.
     """
-    from keelson.session import join_path, work_dir
-    from keelson.sources.writers import read_trackpoints, write_trackpoints
-
-    path = join_path(out_dir or work_dir(spark, "stored-trackpoints"), "trackpoints")
-    write_trackpoints(tables.positions(spark, tables_dir), path)
-    return T.query_stored_trackpoints(read_trackpoints(spark, path), start, end, box)
+    if stored_table is None:
+        stored_table = join_path(work_dir(spark, "stored-trackpoints"), "trackpoints")
+        write_trackpoints(tables.positions(spark, tables_dir), stored_table)
+    return positions_between(spark, tables_dir, start, end, vessel_ids, stored_table, box)

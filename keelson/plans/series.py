@@ -10,10 +10,11 @@ from keelson.sources import tables
 
 def resample_values(
     spark: SparkSession, tables_dir: str, path: str = "navigation.speedOverGround",
-    start="2024-06-01T00:00:00Z", end="2024-06-30T23:59:59Z", bucket_s: int = 60,
+    start="2024-06-01T00:00:00Z", end="2024-06-30T23:59:59Z", bucket_s: int = 60, vessel_ids: list[str] | None = None,
 ) -> DataFrame:
-    """Mean of one sensor path per vessel per bucket over a closed time span."""
-    return S.resample_values(tables.readings(spark, tables_dir), path, start, end, bucket_s)
+    """Mean of one sensor path per (selected) vessel per bucket over a closed time span."""
+    readings = tables.of_vessels(tables.readings(spark, tables_dir), vessel_ids)
+    return S.resample_values(readings, path, start, end, bucket_s)
 
 
 def fleet_resample_values(spark: SparkSession, tables_dir: str, bucket_s: int = 3600) -> DataFrame:

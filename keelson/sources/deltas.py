@@ -312,7 +312,7 @@ def classify_log_lines(lines: DataFrame, self_id: str, import_all: bool = False,
     targets) are kept only with ``import_all``. Adds ``context``, ``updates``
     and ``reject_reason``.
     """
-    keys = tuple(c for c in ("log_file", "line_no") if c in lines.columns)
+    keys = ("log_file", "line_no") if "line_no" in lines.columns else ()
     parsed = with_parsed_payload(spread_narrow_input(lines, keys), line)
     own = f"{VESSELS_PREFIX}{self_id}"
     claimed = F.col("claimed_context")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMAS: dict[str, str] = {
@@ -81,6 +82,11 @@ def geofences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "geofences")
 
 
+def of_vessels(rows: DataFrame, vessel_ids: list[str] | None) -> DataFrame:
+    """The rows of the selected vessels; all rows if ``vessel_ids`` is None."""
+    return rows if vessel_ids is None else rows.filter(F.col("context").isin(*vessel_ids))
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Reads a landed table as a stream of files with its declared schema.
 

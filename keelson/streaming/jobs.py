@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.functions.fence_kernel import fence_periods, throttle
+from keelson.functions.timecols import utc_day
 from keelson.operators.fences import ARRIVAL_ORDER, THROTTLED_COLUMNS, fence_arrays
 from keelson.operators import sender as SN
 from keelson.operators.latest import arrival_order, position_values
@@ -64,6 +65,8 @@ STAGED_SCHEMA = (
     "target string, context string, ts timestamp, source_ref string, path string, lat double, lng double, "
     "value float, seq bigint, topic string, received_at timestamp, payload string, reason string"
 )
+REJECT_COLUMNS = ["seq", "topic", "received_at", "payload", "reason"]
+REJECTS_SCHEMA = "seq bigint, topic string, received_at timestamp, payload string, reason string, day date"
 
 
 def start_parse_stage(messages: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
@@ -95,16 +98,17 @@ def start_parse_stage(messages: DataFrame, out_dir: str, once: bool = True) -> S
 
 
 def start_table_loads(spark: SparkSession, out_dir: str, once: bool = True) -> list[StreamingQuery]:
-    """Streams the staged rows into the trackpoint table (by week) and the value table (by day).
+    """Streams the staged rows into the trackpoint (by week), value (by day) and rejects (by arrival day) tables.
 
-    Both read the stage's committed files through its sink log, so they see
+    They read the stage's committed files through its sink log, so they see
     each parsed batch exactly once; each has its own checkpoint and file sink.
     """
     staged = spark.readStream.schema(STAGED_SCHEMA).parquet(join_path(out_dir, "staged"))
     tp = trackpoint_layout(staged.filter(F.col("target") == "trackpoint"))
     vals = value_layout(staged.filter(F.col("target") == "value"))
+    rejects = staged.filter(F.col("target") == "reject").select(*REJECT_COLUMNS, utc_day("received_at").alias("day"))
     started = []
-    for df, name, part in ((tp, "trackpoints", "week_start"), (vals, "values", "day")):
+    for df, name, part in ((tp, "trackpoints", "week_start"), (vals, "values", "day"), (rejects, "rejects", "day")):
         w = (df.writeStream.format("parquet").outputMode("append").partitionBy(part)
              .option("checkpointLocation", join_path(out_dir, "_checkpoints", name)))
         started.append(_trigger(w, once).start(join_path(out_dir, name)))
@@ -112,11 +116,11 @@ def start_table_loads(spark: SparkSession, out_dir: str, once: bool = True) -> l
 
 
 def run_live_ingest(messages: DataFrame, out_dir: str, once: bool = True) -> list[StreamingQuery]:
-    """The ingest: parse once, then load trackpoints and values; rejects stay in the stage.
+    """The ingest: parse once, then load trackpoints, values and rejects into tables of their own.
 
     There is no watermark: late telemetry is written like any other. With
     ``once`` the stage drains the input present at start before the loads run;
-    otherwise all three run continuously.
+    otherwise all run continuously.
     """
     stage = start_parse_stage(messages, out_dir, once)
     if once:
@@ -129,8 +133,7 @@ def run_live_ingest(messages: DataFrame, out_dir: str, once: bool = True) -> lis
 
 def ingest_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages the ingest rejected, with the reason and raw payload."""
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(join_path(out_dir, "staged"))
-    return staged.filter(F.col("target") == "reject").select("seq", "topic", "received_at", "payload", "reason")
+    return spark.read.schema(REJECTS_SCHEMA).parquet(join_path(out_dir, "rejects")).select(*REJECT_COLUMNS)
 
 
 def live_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
