@@ -8,16 +8,41 @@ from pyspark.sql import functions as F
 CELLS = (18, 54, 162)  # a sketch that cannot be peeled is made anew in the next size
 STRATUM = 3  # paragraphs of a long text that share a sketch, on average
 PEELING_ROUNDS = 12
+LONG = 400  # characters; a sentence or line with more is cut into shares
+SHARE = 200  # characters of the longest share
+SHARE_WORDS = 16  # one word in so many ends a share
 RANGES = 256  # of doc_id, for finding each document's successor
 LOWEST_ID = -(1 << 63)
 
 
 def paragraphs(text: Column) -> Column:
-    """Distinct digests (n = 1, key, and a check of the key) of a text's paragraphs; long ones are cut after each sentence."""
-    parts = F.array_distinct(F.filter(F.split(text, r"\n+|(?<=[.!?]) +"), lambda p: p != ""))
+    """Distinct digests (n = 1, key, and a check of the key) of a text's paragraphs.
+
+    Paragraphs are cut after each sentence, and what is still long into shares.
+    """
+    whole = F.filter(F.split(text, r"\n+|(?<=[.!?]) +"), lambda p: p != "")
+
+    def cut(parts: Column) -> Column:
+        shares = F.flatten(F.transform(parts, lambda p: F.when(F.length(p) > LONG, _shares(p)).otherwise(F.array(p))))
+        return F.when(F.exists(parts, lambda p: F.length(p) > LONG), shares).otherwise(parts)
+
+    parts = F.array_distinct(_bound(whole, cut))
     return F.transform(parts, lambda p: F.struct(F.lit(1).alias("n"), F.xxhash64(p).alias("key"), F.xxhash64(F.xxhash64(p)).alias("check")))
 
 
+def _shares(part: Column) -> Column:
+    """Cuts a text without line breaks after words chosen by their checksum, so that an edit moves only the cuts near it.
+
+    Where no such word comes in time, as when one word repeats or there are no
+    spaces, a share ends after ``SHARE`` characters, between words if it can.
+    """
+    words = F.split(part, r"(?<=\s)(?=\S)")
+    marked = F.transform(words, lambda w: F.when(F.crc32(w) % SHARE_WORDS == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    within = F.lit(rf"(?s).{{1,{SHARE}}}(?:(?<=\s)|\z)|.{{1,{SHARE}}}")
+    runs = F.split(F.array_join(marked, ""), "\n")
+    return F.flatten(F.transform(runs, lambda r: F.regexp_extract_all(r, within, F.lit(0))))
+
+
 def sketch(digests: Column, cells: int) -> Column:
     """Cells of (n, key, check): each digest is added to one cell in each third of them."""
     size = cells // 3

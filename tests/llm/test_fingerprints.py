@@ -1,12 +1,39 @@
 """Paragraph sketches against plain sets of paragraphs."""
 
 import re
+import zlib
 
 from keelson.llm import paragraph_sketch
 
 
+def parts(text: str) -> set[str]:
+    found = set()
+    for part in filter(None, re.split(r"\n+|(?<=[.!?]) +", text)):
+        if len(part) <= 400:
+            found.add(part)
+            continue
+        run = ""
+        for word in re.split(r"(?<=\s)(?=\S)", part, flags=re.ASCII):
+            run += word
+            if zlib.crc32(word.encode()) % 16 == 0:
+                found |= shares(run)
+                run = ""
+        found |= shares(run)
+    return found
+
+
+def shares(run: str) -> set[str]:
+    found = set()
+    while run:
+        spaces = [i + 1 for i, c in enumerate(run[:200]) if c in " \t\r\f\v"]
+        end = len(run) if len(run) <= 200 else max(spaces, default=200)
+        found.add(run[:end])
+        run = run[end:]
+    return found
+
+
 def likeness(a: str, b: str) -> float:
-    one, two = ({p for p in re.split(r"\n+|(?<=[.!?]) +", t) if p} for t in (a, b))
+    one, two = parts(a), parts(b)
     return len(one & two) / len(one | two) if one | two else 1.0
 
 
@@ -24,6 +51,18 @@ def test_versions_and_neighbours(odd_docs, odd_texts):
         assert (found[i].fingerprint == found[i].edited_fingerprint) == (likeness(text, edited) == 1)
 
 
+def test_long_texts_without_sentence_ends(spark):
+    """An edited version keeps its first half, and an inserted word changes only what is near it. Texts made up for the test."""
+    words = " ".join(f"word{i * i % 1009}" for i in range(500))
+    texts = {1: "spam " * 300, 2: "字" * 500 + "林" * 700, 3: words, 4: "new " + words, 5: "An end."}
+    found = {r.doc_id: r for r in paragraph_sketch.compare_versions(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    for i, after in ((4, 3), (3, 2), (2, 1), (1, 5)):
+        assert found[i].near_edited > 0.2
+        assert abs(found[i].near_edited - likeness(texts[i], found[i].edited)) < 1e-9
+        assert abs(found[i].near_next - likeness(texts[i], texts[after])) < 1e-9
+    assert found[4].near_next > 0.8
+
+
 def test_null_ids_one_row_and_none(null_ids, no_docs):
     assert len(paragraph_sketch.compare_versions(null_ids).collect()) == 4
     only = paragraph_sketch.compare_versions(null_ids.where("doc_id is null and text is not null")).first()
