@@ -53,7 +53,7 @@ def sketch(digests: Column, cells: int) -> Column:
             here = F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d["key"], bits), F.lit(size)) == number)
             return F.aggregate(here, empty, lambda total, d: _combined(total, d["n"], d))
 
-        return F.transform(F.array(*(F.lit(i).cast("long") for i in range(size))), cell)
+        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), cell)
 
     return F.concat(third(0), third(20), third(40))
 
@@ -106,10 +106,12 @@ def _bound(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def likeness(ours: Column, theirs: Column) -> Column:
+def likeness(texts: Column) -> Column:
     """Jaccard likeness of two texts' paragraph digests, from what peeling their sketches' difference recovers.
 
-    Long texts are sketched in strata of about ``STRATUM`` digests. Should the
+    ``texts`` holds the digests ``a`` and ``b`` and their smallest sketches
+    ``a_sketch`` and ``b_sketch``. If these differ in too much to be peeled, the
+    texts are sketched anew in strata of about ``STRATUM`` digests. Should the
     largest sketch fail too, the stratum's digests are compared themselves.
     Two texts without paragraphs are alike.
     """
@@ -130,18 +132,18 @@ def likeness(ours: Column, theirs: Column) -> Column:
         # Dealt in two steps, so that a long text is not read once for each of its strata.
         strata = F.greatest(F.size(pair["a"]), F.size(pair["b"])) / STRATUM
         parts = F.greatest(F.ceil(F.sqrt(strata)), F.lit(1)).cast("int")
-        different = over_parts(pair, parts, 0, lambda part: over_parts(part, parts, 32, differing))
-        return _bound(
-            F.struct((F.size(pair["a"]) + F.size(pair["b"])).alias("all"), different.alias("different")),
-            lambda n: F.when(n["all"] == 0, F.lit(1.0)).otherwise((n["all"] - n["different"]) / (n["all"] + n["different"])),
-        )
+        return over_parts(pair, parts, 0, lambda part: over_parts(part, parts, 32, differing))
 
-    return _bound(F.struct(ours.alias("a"), theirs.alias("b")), over_strata)
+    different = F.coalesce(peeled(subtract(texts["a_sketch"], texts["b_sketch"]), CELLS[0]), over_strata(texts))
+    return _bound(
+        F.struct((F.size(texts["a"]) + F.size(texts["b"])).alias("all"), different.alias("different")),
+        lambda n: F.when(n["all"] == 0, F.lit(1.0)).otherwise((n["all"] - n["different"]) / (n["all"] + n["different"])),
+    )
 
 
-def fingerprint(digests: Column) -> Column:
+def fingerprint(smallest: Column) -> Column:
     """The smallest sketch as text: n:key:check for each cell, in hexadecimal."""
-    cells = F.transform(sketch(digests, CELLS[0]), lambda c: F.concat_ws(":", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"])))
+    cells = F.transform(smallest, lambda c: F.concat_ws(":", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"])))
     return F.array_join(cells, " ")
 
 
@@ -183,14 +185,21 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     an only document is its own successor. An empty table gives an empty result.
     """
     texts = with_next_text(docs).withColumn("edited", edited_text(F.col("text"), F.col("next_text")))
-    digests = texts.select(
-        "doc_id", "text", "edited",
-        *(paragraphs(F.col(c)).alias(f"{c}_parts") for c in ("text", "edited", "next_text")),
-    )
-    return digests.select(
+    versions = ("text", "edited", "next_text")
+    digests = texts.select("doc_id", "text", "edited", *(paragraphs(F.col(c)).alias(f"{c}_parts") for c in versions))
+    sketches = digests.select("*", *(sketch(F.col(f"{c}_parts"), CELLS[0]).alias(f"{c}_sketch") for c in versions))
+    pairs = F.array(*(
+        F.struct(
+            F.col("text_parts").alias("a"), F.col(f"{c}_parts").alias("b"),
+            F.col("text_sketch").alias("a_sketch"), F.col(f"{c}_sketch").alias("b_sketch"),
+        )
+        for c in versions[1:]
+    ))
+    compared = sketches.select("doc_id", "text", "edited", "text_sketch", "edited_sketch", F.transform(pairs, likeness).alias("near"))
+    return compared.select(
         "doc_id", "text", "edited",
-        fingerprint(F.col("text_parts")).alias("fingerprint"),
-        fingerprint(F.col("edited_parts")).alias("edited_fingerprint"),
-        likeness(F.col("text_parts"), F.col("edited_parts")).alias("near_edited"),
-        likeness(F.col("text_parts"), F.col("next_text_parts")).alias("near_next"),
+        fingerprint(F.col("text_sketch")).alias("fingerprint"),
+        fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
+        F.col("near")[0].alias("near_edited"),
+        F.col("near")[1].alias("near_next"),
     )

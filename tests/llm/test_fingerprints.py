@@ -3,6 +3,8 @@
 import re
 import zlib
 
+from pyspark.sql import functions as F
+
 from keelson.llm import paragraph_sketch
 
 
@@ -63,6 +65,17 @@ def test_long_texts_without_sentence_ends(spark):
     assert found[4].near_next > 0.8
 
 
+def test_few_differences_are_read_from_the_sketches(spark):
+    """Digests are only counted then: here they are all the same, made up for the test."""
+    texts = spark.createDataFrame([("\n".join(map(str, range(40))), "\n".join(map(str, range(2, 40))))], "a string, b string")
+    digests = texts.select(*(paragraph_sketch.paragraphs(F.col(c)).alias(c) for c in "ab"))
+    pair = F.struct(
+        *(F.transform(c, lambda d: F.struct(F.lit(1).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))).alias(c) for c in "ab"),
+        *(paragraph_sketch.sketch(F.col(c), paragraph_sketch.CELLS[0]).alias(f"{c}_sketch") for c in "ab"),
+    )
+    assert digests.select(pair.alias("pair")).select(paragraph_sketch.likeness(F.col("pair"))).first()[0] == 38 / 40
+
+
 def test_null_ids_one_row_and_none(null_ids, no_docs):
     assert len(paragraph_sketch.compare_versions(null_ids).collect()) == 4
     only = paragraph_sketch.compare_versions(null_ids.where("doc_id is null and text is not null")).first()
