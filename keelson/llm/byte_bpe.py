@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import heapq
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from keelson.llm.staging import map_text
 
 REMEMBERED_PIECES = 700_000  # about 150 MB for each Python worker
 PIECES_PER_QUERY = 40_000
+IDS_PER_QUERY = 500_000  # decoded at a time
+PIECE_BYTES = 1 << 23  # of the longest piece whose byte positions the encoding query can hold
 DUCKDB_MEMORY = "300MB"  # beyond it, a query spills to the worker's own temporary folder
 
 # Each row is a token at its byte position in a piece. ``best`` packs the rank of the pair to contract next, its
@@ -79,6 +82,10 @@ class ByteCoder:
             self.known.clear()
         pieces = [self.split(text) for text in texts]
         new = list({p for found in pieces for p in found if p not in self.known})
+        long = {p for p in new if 4 * len(p) > PIECE_BYTES and len(p.encode()) > PIECE_BYTES}
+        if long:
+            self.known.update((p, self._encode_long(p.encode())) for p in long)
+            new = [p for p in new if p not in long]
         for start in range(0, len(new), PIECES_PER_QUERY):
             part = new[start : start + PIECES_PER_QUERY]
             self.known.update(zip(part, self._encode_pieces([p.encode() for p in part])))
@@ -95,8 +102,41 @@ class ByteCoder:
         flat, ends = ids.values.to_numpy().astype("<i4").tobytes(), (ids.offsets.to_numpy().astype(np.int64) * 4).tolist()
         return [flat[a:b] for a, b in zip(ends, ends[1:])]
 
+    @functools.cached_property
+    def _merged_by(self) -> dict[int, int]:
+        return dict(self.db.sql("FROM merges").fetchall())
+
+    def _encode_long(self, piece: bytes) -> bytes:
+        """The ids of one piece of any length: a heap gives the leftmost pair of the least rank."""
+        merged_by = self._merged_by.get
+        tokens = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist()
+        end = len(tokens)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+
+        def pair(at: int) -> int | None:
+            gone = at < 0 or tokens[at] < 0 or after[at] == end
+            return None if gone else merged_by(tokens[at] << 17 | tokens[after[at]])
+
+        heap = [merged << 40 | at for at in range(end) if (merged := pair(at)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            merged, at = divmod(heapq.heappop(heap), 1 << 40)
+            if pair(at) != merged:  # a neighbour was contracted since
+                continue
+            right = after[at]
+            tokens[at], tokens[right], after[at] = merged, -1, after[right]
+            if after[at] < end:
+                before[after[at]] = at
+            for changed in (before[at], at):
+                if (merged := pair(changed)) is not None:
+                    heapq.heappush(heap, merged << 40 | changed)
+        return np.array([t for t in tokens if t >= 0], "<i4").tobytes()
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The bytes of each document, whose ids are ``ids[offsets[i]:offsets[i + 1]]``."""
+        if len(offsets) == 2 and len(ids) > IDS_PER_QUERY:  # a very long text is a block of its own
+            parts = (ids[at : at + IDS_PER_QUERY] for at in range(0, len(ids), IDS_PER_QUERY))
+            return [b"".join(self.decode(part, np.array([0, len(part)]))[0] for part in parts)]
         sizes = np.diff(offsets)
         docs = np.repeat(np.arange(len(sizes)), sizes)
         self.db.register("encoded", pa.table([docs, np.arange(len(docs)), ids], ["doc", "pos", "token"]))
@@ -115,7 +155,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str) -> DataFra
 
     Special tokens' names are ordinary text. Null and empty texts have no ids.
     Rows that repeat a doc_id are encoded one by one; an empty table gives an
-    empty result. A piece, which is a word with the space before it, may have up to 8 MiB.
+    empty result. Pieces of more than ``PIECE_BYTES`` are encoded one by one, outside the query.
     """
 
     def code(block: pa.RecordBatch) -> pa.RecordBatch:

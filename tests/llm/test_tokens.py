@@ -81,6 +81,18 @@ def test_byte_tokens_match_the_public_library(odd_docs, odd_texts):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_pieces_too_long_for_the_query_have_the_same_ids(odd_texts, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = [t for t in odd_texts.values() if t and len(t) < 200] + ["na" * 50 + " " * 33, "é" * 77]
+    expected = byte_bpe.ByteCoder(path, queries.SPLIT_PATTERN).encode(texts)
+    monkeypatch.setattr(byte_bpe, "PIECE_BYTES", 3)
+    monkeypatch.setattr(byte_bpe, "IDS_PER_QUERY", 10)
+    coder = byte_bpe.ByteCoder(path, queries.SPLIT_PATTERN)
+    assert coder.encode(texts) == expected
+    for text, ids in zip(texts, expected):
+        assert coder.decode(np.frombuffer(ids, "<i4"), np.array([0, len(ids) // 4])) == [text.encode()]
+
+
 def test_empty_tables(no_docs):
     assert token_files.read_token_files(token_files.write_token_files(no_docs, WORDS)).collect() == []
     assert packing.pack_documents(no_docs, WORDS).collect() == []
