@@ -18,6 +18,8 @@ DELTA_TOPIC_PREFIX = "signalk/delta/"
 # subscribe its own topic, and read and subscribe its statistics topic.
 VESSEL_TOPIC_RW = 7
 VESSEL_STATS_RW = 5
+SUPERUSER_RW = 7
+SUPERUSER_TOPICS = ("+", "+/stats", "+/latest/#")  # below the delta topics
 REJECT_INVALID_ID = "invalid vessel id"
 REJECT_EMAIL_TAKEN = "owner email held by another vessel"
 
@@ -156,6 +158,13 @@ def provision_grants(vessels: DataFrame, grants: DataFrame) -> DataFrame:
     return grants.join(req.select("username", "topic"), ["username", "topic"], "left_anti").unionByName(req)
 
 
+def provision_superuser_grants(accounts: DataFrame, grants: DataFrame) -> DataFrame:
+    """Every superuser gets wildcard grants on all vessels' topics; upsert by (username, topic)."""
+    topics = F.array(*(F.lit(DELTA_TOPIC_PREFIX + t) for t in SUPERUSER_TOPICS))
+    req = accounts.filter("is_superuser").select("username", F.explode(topics).alias("topic"), F.lit(SUPERUSER_RW).alias("rw"))
+    return grants.join(req.select("username", "topic"), ["username", "topic"], "left_anti").unionByName(req)
+
+
 def grant_drift(vessels: DataFrame, grants: DataFrame) -> DataFrame:
     """Required grants that are missing or hold another mask."""
     req = required_grants(vessels).withColumnRenamed("rw", "required_rw")

@@ -117,6 +117,15 @@ def test_access_audit(spark, data_root, scale):
     assert_same_rows(got, pd.DataFrame(exp, columns=["attempt_id", "allowed"]))
 
 
+def test_superusers_get_wildcard_grants(spark):
+    """Accounts and grants made up for the test."""
+    accounts = spark.createDataFrame([("runner", True), ("boat", False)], "username string, is_superuser boolean")
+    grants = spark.createDataFrame([("runner", "signalk/delta/+", 1), ("boat", "a", 5)], "username string, topic string, rw int")
+    found = {tuple(r) for r in R.provision_superuser_grants(accounts, grants).collect()}
+    wildcards = {("runner", f"signalk/delta/{t}", 7) for t in ("+", "+/stats", "+/latest/#")}
+    assert found == wildcards | {("boat", "a", 5)}
+
+
 def test_split_valid_vessels(spark, data_root):
     d = os.path.join(data_root, "odd")
     edits = tables.vessel_edits(spark, d)
