@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.llm.staging import map_text, stage, text_blocks
 from keelson.llm.text_arrays import mix, span_hashes, text_buffer
@@ -218,14 +219,15 @@ def _table(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(rows, kinds)], _NAMES)
 
 
-def remove_repeats(docs: DataFrame, *carried: str, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, carried: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """Cuts every byte that lies in a passage of ``PASSAGE`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or before it in the same
     document; passages never cross documents and are judged on the input.
     Returns one row per input row: doc_id, kept (the remaining bytes), n_bytes,
-    n_removed, n_spans (removed runs), and the ``carried`` columns of ``docs``. With ``whole_characters``, what is left of a
-    character that was cut apart goes too. A null text counts as empty; a document
+    n_removed, n_spans (removed runs) and, if any columns of ``docs`` are to be
+    ``carried``, a struct ``row`` that holds them under their own names. With
+    ``whole_characters``, what is left of a character that was cut apart goes too. A null text counts as empty; a document
     without doc_id is neither cut nor searched; rows that repeat a doc_id and
     text are one document and cut alike; an empty table gives an empty result.
     """
@@ -245,11 +247,13 @@ def remove_repeats(docs: DataFrame, *carried: str, whole_characters: bool = Fals
                 kept = kept.decode("utf-8", "ignore").encode()
             rows.append((kept, len(data), int(gone.sum()), runs))
         kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
-        names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *carried]
+        names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *more]
         found = (pa.array(c, t) for c, t in zip(zip(*rows), kinds))
         return pa.RecordBatch.from_arrays([block.column(0), *found, *block.columns[4:]], names)
 
-    kinds = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
-    schema = f"doc_id long, kept binary, n_bytes long, n_removed long, n_spans long{kinds}"
-    rows = docs.select("doc_id", "text", *carried).join(spans, "doc_id", "left")
-    return map_text(rows, cut, schema, "span_lows", "span_highs", *carried)
+    more = ["row"] if carried else []
+    rows = docs.select("doc_id", "text", *(F.struct(*(docs[f"`{c}`"] for c in carried)).alias(name) for name in more))
+    schema = T._parse_datatype_string("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    for name in more:
+        schema.add(rows.schema[name])
+    return map_text(rows.join(spans, "doc_id", "left"), cut, schema, "span_lows", "span_highs", *more)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelson.llm.text_arrays import text_buffer
 from keelson.session import ship_package, work_dir
@@ -43,7 +44,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def map_text(
-    docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, *more: str
+    docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType, *more: str
 ) -> DataFrame:
     """Runs ``function`` over blocks of (doc_id, text, *more), about ``BLOCK_BYTES`` of text at a time.
 
