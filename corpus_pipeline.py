@@ -30,11 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document holds; a character cut in half goes as a whole."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = repeats.remove_repeats(docs, *others, whole_characters=True)
-    whole = cut.withColumn("text", F.col("kept").cast("string"))
+    cut = repeats.remove_repeats(docs, others, whole_characters=True)
+    text = F.col("kept").cast("string")
+    columns = {c: F.col(f"row.`{c}`") for c in others} | {"doc_id": F.col("doc_id"), "text": text}
     if "n_chars" in others:
-        whole = whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.select(*docs.columns)
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
