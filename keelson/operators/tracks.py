@@ -56,7 +56,7 @@ def in_closed_span(ts: str, start: TimeBound, end: TimeBound) -> Column:
     """Closed ``start <= floor_s(ts) <= end``, i.e. ``ts < end + 1 s``."""
     validate_span(start, end)
     upper = F.timestamp_seconds(F.unix_seconds(utc_ts(end)) + F.lit(1))
-    return (F.col(ts) >= utc_ts(start)) & (F.col(ts) < upper)
+    return (F.col(ts) >= utc_ts(_next_second(start))) & (F.col(ts) < upper)
 
 
 def trackpoints_in_span(points: DataFrame, start: TimeBound, end: TimeBound, contexts: DataFrame | None = None) -> DataFrame:

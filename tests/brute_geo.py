@@ -23,7 +23,8 @@ def _seg_d2(p, a, b):
             x, y = b
         elif t > 0:
             x, y = x + dx * t, y + dy * t
-    return (p[0] - x) ** 2 + (p[1] - y) ** 2
+    ex, ey = p[0] - x, p[1] - y
+    return ex * ex + ey * ey
 
 
 def simplify(points: list[tuple[float, float]], tol: float) -> list[int]:

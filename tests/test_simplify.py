@@ -1,7 +1,7 @@
 """The numpy simplification kernel against a recursive brute-force version, and its laws."""
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from keelson.functions.simplify import simplify_indices
@@ -15,6 +15,7 @@ coords = st.lists(
 
 @settings(max_examples=300, deadline=None)
 @given(coords, st.sampled_from([0.0, 1e-5, 3e-5, 2.5e-4]))
+@example([(0.0, -2e-05), (0.00021, 0.00016), (-3.0000000000000004e-05, 9e-05)], 2.5e-4)  # as far away as the tolerance
 def test_kernel_matches_recursive_version(pts, tol):
     x = np.array([p[0] for p in pts], dtype=float)
     y = np.array([p[1] for p in pts], dtype=float)

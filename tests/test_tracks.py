@@ -143,9 +143,18 @@ def test_span_filter_is_pushed_to_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
 
 
+def test_closed_span_compares_whole_seconds(spark):
+    day = datetime(2024, 6, 1, tzinfo=timezone.utc)
+    rows = spark.createDataFrame([(day.replace(second=s, microsecond=us),) for s, us in [(10, 700_000), (11, 0), (12, 900_000), (13, 0)]], "ts timestamp")
+    inside = rows.filter(T.in_closed_span("ts", "2024-06-01T00:00:10.500", "2024-06-01T00:00:12"))
+    assert [r.s for r in inside.select(F.second("ts").alias("s")).orderBy("s").collect()] == [11, 12]
+
+
 def test_stored_track_query_prunes_weeks_and_row_groups(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
-    q = maps.stored_track_query(spark, d, out_dir=str(tmp_path / "s"))
+    stored = str(tmp_path / "trackpoints")
+    write_trackpoints(tables.positions(spark, d), stored)
+    q = maps.stored_track_query(spark, d, stored_table=stored)
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(week_start" in plan and "quadkey" in plan
 
