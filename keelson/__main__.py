@@ -15,8 +15,9 @@ import json
 
 from pyspark.sql import SparkSession
 
-from keelson.plans import distance, ingest, live, maps, registry, series
+from keelson.plans import conditions, distance, ingest, live, maps, registry, series
 from keelson.streaming import jobs as streams
+from keelson.streaming import stored
 
 def _is_job(fn) -> bool:
     return inspect.isfunction(fn) and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
@@ -24,7 +25,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: fn
-    for module in (maps, distance, ingest, live, registry, series, streams)
+    for module in (maps, distance, ingest, live, registry, series, conditions, streams, stored)
     for name, fn in vars(module).items()
     if not name.startswith("_") and _is_job(fn) and fn.__module__ == module.__name__
 }

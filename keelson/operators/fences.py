@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from keelson.functions.fence_kernel import (
     DEFAULT_INSIDE_MS,
@@ -57,9 +58,19 @@ def fence_arrays(fences: DataFrame) -> DataFrame:
     )
 
 
-def _throttle_partition(batches: Iterator[pd.DataFrame], out_columns: list[str]) -> Iterator[pd.DataFrame]:
-    """Rows arrive sorted by (context, arrival order); state carries across batches."""
-    state: dict[str, np.ndarray] = {}
+FENCE_STATE_SCHEMA = "context string, fence_order int, last_ms bigint"
+FENCE_TIMES = "array<struct<fence_order: int, last_ms: bigint>>"
+
+
+def _throttle_partition(batches: Iterator[pd.DataFrame], out_columns: list[str], report: bool) -> Iterator[pd.DataFrame]:
+    """Rows arrive sorted by (context, arrival order); only a vessel's fence times carry over between batches."""
+    vessel, last, orders = None, None, None
+
+    def times() -> pd.DataFrame:
+        row = dict.fromkeys(out_columns) | {"context": vessel}
+        pairs = [{"fence_order": int(o), "last_ms": int(t)} for o, t in zip(orders, last)]
+        return pd.DataFrame([row | {"fence_times": pairs}])
+
     for pdf in batches:
         if pdf.empty:
             continue
@@ -69,24 +80,25 @@ def _throttle_partition(batches: Iterator[pd.DataFrame], out_columns: list[str])
         ends = np.r_[starts[1:], len(pdf)]
         ts_ms = pdf["ts_ms"].to_numpy(dtype=np.int64)
         for s, e in zip(starts, ends):
-            c = ctx[s]
-            f_lat = pdf["f_lat"].iat[s]
-            if f_lat is None or len(f_lat) == 0:
-                keep[s:e] = True
-                continue
-            last = state.get(c)
-            if last is None:
-                last = np.zeros(len(f_lat), dtype=np.int64)
-                state[c] = last
+            if ctx[s] != vessel:
+                if report and vessel is not None:
+                    yield times()
+                vessel, orders = ctx[s], pdf["f_order"].iat[s]
+                last = np.array(pdf["f_last"].iat[s], dtype=np.int64)
             periods = fence_periods(
-                pdf["lat"].to_numpy()[s:e], pdf["lng"].to_numpy()[s:e], f_lat, pdf["f_lng"].iat[s],
+                pdf["lat"].to_numpy()[s:e], pdf["lng"].to_numpy()[s:e], pdf["f_lat"].iat[s], pdf["f_lng"].iat[s],
                 pdf["f_radius"].iat[s], pdf["f_inside"].iat[s], pdf["f_outside"].iat[s],
             )
             keep[s:e] = throttle(ts_ms[s:e], periods, last)
-        yield pdf.loc[keep, out_columns]
+        kept = pdf.loc[keep, out_columns]
+        yield kept.assign(fence_times=None) if report else kept
+    if report and vessel is not None:
+        yield times()
 
 
-def geofence_throttle(positions: DataFrame, fences: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def geofence_throttle(
+    positions: DataFrame, fences: DataFrame, carry: tuple[str, ...] = (), last_kept: DataFrame | None = None
+) -> DataFrame:
     """Thins positions per vessel by its geofences, in arrival order.
 
     ``positions`` has ``seq, received_at, update_idx, value_idx, context, ts,
@@ -94,15 +106,32 @@ def geofence_throttle(positions: DataFrame, fences: DataFrame, carry: tuple[str,
     fences keep every position and skip Python entirely. Fenced vessels are
     hash-partitioned by vessel and sorted by arrival within partitions; the
     kernel then streams through Arrow batches keeping only a few timestamps of
-    state per vessel, so no vessel's rows are ever held in memory at once.
+    state, so no vessel's rows are ever held in memory at once.
+
+    To go on from an earlier run, pass the time that each fence kept last as
+    ``last_kept`` (``FENCE_STATE_SCHEMA``). The result then has one more column,
+    ``fence_times``: null for positions, and set in one more row for each vessel
+    with fences, which holds their new times.
     """
     ship_package(positions.sparkSession)
+    report = last_kept is not None
     out_columns = THROTTLED_COLUMNS + list(carry)
-    fa = bounded_broadcast(fence_arrays(fences))
+    fa = fence_arrays(fences)
+    if report:
+        known = last_kept.groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("fence_order", "last_ms"))).alias("_k"))
+        time = lambda order: F.coalesce(F.try_element_at("_k", order), F.lit(0).cast("long"))
+        fa = fa.join(known, "context", "left").withColumn("f_last", F.transform("f_order", time)).drop("_k")
+    else:
+        fa = fa.withColumn("f_last", F.transform("f_order", lambda _: F.lit(0).cast("long")))
     p = positions.select(*dict.fromkeys(["received_at", *out_columns]))
-    out_schema = p.select(*out_columns).schema
-    free = p.join(fa.select("context"), "context", "left_anti").select(*out_columns)
-    fenced = p.join(fa, "context").withColumn("ts_ms", F.unix_millis("ts"))
+    out_schema = StructType([StructField(f.name, f.dataType) for f in p.select(*out_columns).schema])
+    free_columns = [F.col(c) for c in out_columns]
+    if report:
+        out_schema = out_schema.add("fence_times", DataType.fromDDL(FENCE_TIMES))
+        free_columns.append(F.lit(None).cast(FENCE_TIMES).alias("fence_times"))
+    joined = p.join(bounded_broadcast(fa), "context", "left")
+    free = joined.filter("f_order is null").select(*free_columns)
+    fenced = joined.filter("f_order is not null").withColumn("ts_ms", F.unix_millis("ts"))
     fenced = fenced.repartition("context").sortWithinPartitions("context", *ARRIVAL_ORDER)
-    kept = fenced.mapInPandas(lambda it: _throttle_partition(it, out_columns), out_schema)
+    kept = fenced.mapInPandas(lambda it: _throttle_partition(it, out_columns, report), out_schema)
     return free.unionByName(kept)

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from keelson.functions.timecols import utc_day
 from keelson.sources import deltas as DL
 from keelson.sources import tables
-from keelson.sources.writers import read_trackpoints, read_values, write_trackpoints, write_values
+from keelson.sources.commits import EVERYTHING, add_batch, last_commit, read_rows
+from keelson.sources.writers import (
+    TRACKPOINT_SCHEMA, VALUE_SCHEMA, cluster_trackpoints, cluster_values, read_trackpoints, read_values,
+    trackpoint_layout, value_layout, write_trackpoints, write_values,
+)
 from keelson.session import join_path, work_dir
 
 log = logging.getLogger(__name__)
 
 # The logging boat of the backfill jobs.
 BACKFILL_SELF_ID = "urn:mrn:signalk:uuid:5f0c9a7e-3b2d-4e61-9a8f-2c7d41e0b6a3"
-INGEST_COLUMNS = ["target", "context", "ts", "source_ref", "path", "lat", "lng", "value"]
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,12 +105,16 @@ def import_logs(lines: DataFrame, self_id: str, out_dir: str, import_all: bool =
 
 
 def ingested_rows(spark: SparkSession, trackpoints_path: str, values_path: str) -> DataFrame:
-    """The rows of a trackpoint and a value table as one frame tagged by ``target``."""
-    tp = read_trackpoints(spark, trackpoints_path).select(
-        F.lit("trackpoint").alias("target"), "context", "ts", "source_ref", F.lit(None).cast("string").alias("path"),
+    """The rows of a stored trackpoint and value table as one frame tagged by ``target``."""
+    return tagged_rows(read_trackpoints(spark, trackpoints_path), read_values(spark, values_path))
+
+
+def tagged_rows(trackpoints: DataFrame, values: DataFrame) -> DataFrame:
+    tp = trackpoints.select(
+        F.lit("trackpoint").alias("target"), "context", "ts", "source_ref", F.lit(DL.POSITION_PATH).alias("path"),
         "lat", "lng", F.lit(None).cast("float").alias("value"),
     )
-    vals = read_values(spark, values_path).select(
+    vals = values.select(
         F.lit("value").alias("target"), "context", "ts", "source_ref", "path",
         F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lng"), "value",
     )
@@ -133,6 +140,37 @@ def log_backfill_all(spark: SparkSession, tables_dir: str, self_id: str = BACKFI
     return log_backfill(spark, tables_dir, self_id, True, out_dir)
 
 
+def rebuild_history(
+    spark: SparkSession, tables_dir: str, self_id: str = BACKFILL_SELF_ID, out_dir: str | None = None
+) -> DataFrame:
+    """Positions and readings rebuilt from all broker messages and the boat's own logs, each of them once.
+
+    The new trackpoint and value tables take the place of those of an earlier
+    run in the same ``out_dir`` once they are complete, and so do the rejects.
+    """
+    out_dir = out_dir or work_dir(spark, "history")
+    messages = DL.typed_rows(DL.classify_messages(tables.delta_messages(spark, tables_dir)), keep=("payload",))
+    lines = DL.typed_rows(DL.classify_log_lines(tables.delta_log_lines(spark, tables_dir), self_id), keep=("line",))
+    staged = join_path(work_dir(spark, "history-rows"), "rows")
+    both = messages.withColumnRenamed("payload", "text").unionByName(lines.withColumnRenamed("line", "text"))
+    both.filter("target <> 'message' or reason is not null").write.partitionBy("target").parquet(staged)
+    rows = spark.read.schema(both.schema).parquet(staged)
+    stored = rows.filter("target <> 'message'").select(*DL.STORED_COLUMNS).distinct()
+    new = {
+        "trackpoints": (cluster_trackpoints(trackpoint_layout(stored.filter("target = 'trackpoint'"))), "week_start"),
+        "values": (cluster_values(value_layout(stored.filter("target = 'value'"))), "day"),
+        "rejects": (rows.filter("target = 'message'").select("text", "reason").distinct(), None),
+    }
+    for name, (table, partition) in new.items():
+        path = join_path(out_dir, name)
+        last, _ = last_commit(spark, path)
+        add_batch(table, path, 0 if last is None else last + 1, partition, EVERYTHING)
+    return tagged_rows(
+        read_rows(spark, join_path(out_dir, "trackpoints"), TRACKPOINT_SCHEMA, "week_start"),
+        read_rows(spark, join_path(out_dir, "values"), VALUE_SCHEMA, "day"),
+    )
+
+
 def write_trackpoint_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the positions into the clustered trackpoint layout and reads them back."""
     path = join_path(out_dir or work_dir(spark, "trackpoints"), "trackpoints")

@@ -280,17 +280,49 @@ def extract_values(messages: DataFrame) -> DataFrame:
     return values_from_flat(flatten(accepted_deltas(messages)))
 
 
-def ingest_rows(flat: DataFrame) -> DataFrame:
-    """Trackpoints and values of flattened deltas in one frame, tagged by ``target``."""
-    tp = trackpoints_from_flat(flat).select(
-        F.lit("trackpoint").alias("target"), "context", "ts", "source_ref",
-        F.lit(None).cast("string").alias("path"), "lat", "lng", F.lit(None).cast("float").alias("value"),
+def typed_rows(classified: DataFrame, keep: tuple[str, ...] = (), key: tuple[str, ...] = ()) -> DataFrame:
+    """Everything worth storing from classified messages or log lines, parsed and exploded once.
+
+    ``target`` tells what a row is: 'trackpoint' or 'value' of an accepted
+    delta, or 'message', one row for every input row, with its ``reason`` if it
+    was rejected and the ``keep`` columns, which are null in other rows. The
+    ``key`` columns are in all rows.
+    """
+    entry = "struct<ts: timestamp, source_ref: string, path: string, value: variant>"
+    entries = F.flatten(F.transform("updates", lambda u: F.transform(u["values"], lambda v: F.struct(
+        u["ts"].alias("ts"), u["source_ref"].alias("source_ref"), v["path"].alias("path"), v["value"].alias("value")))))
+    rejected = F.col("reject_reason").isNotNull()
+    message = F.array(F.lit(None).cast(entry))
+    x = classified.select(
+        *key, *keep, F.col("context").alias("_context"), F.col("reject_reason").alias("reason"),
+        F.explode(F.when(rejected, message).otherwise(F.concat(message, entries))).alias("_e"),
+    )
+    x = _once(
+        x, lat=json_number(F.col("_e.value"), "$.latitude"), lng=json_number(F.col("_e.value"), "$.longitude"),
+        _number=json_number(F.col("_e.value")),
+    )
+    is_position, is_message = F.col("_e.path") == POSITION_PATH, F.col("_e").isNull()
+    target = (
+        F.when(is_message, F.lit("message"))
+        .when(is_position & F.col("lat").isNotNull() & F.col("lng").isNotNull(), F.lit("trackpoint"))
+        .when(~is_position & F.col("_number").isNotNull(), F.lit("value"))
     )
-    vals = values_from_flat(flat).select(
-        F.lit("value").alias("target"), "context", "ts", "source_ref", "path",
-        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lng"), "value",
+    fix = F.col("target") == "trackpoint"
+    return x.withColumn("target", target).filter("target is not null").select(
+        "target", F.when(~is_message, strip_vessels_prefix(F.col("_context"))).alias("context"),
+        truncate_ms("_e.ts").alias("ts"), "_e.source_ref", "_e.path",
+        F.when(fix, F.col("lat")).alias("lat"), F.when(fix, F.col("lng")).alias("lng"),
+        F.when(F.col("target") == "value", F.col("_number")).cast("float").alias("value"),
+        "reason", *(F.when(is_message, F.col(c)).alias(c) for c in keep), *key,
     )
-    return tp.unionByName(vals)
+
+
+STORED_COLUMNS = ["target", "context", "ts", "source_ref", "path", "lat", "lng", "value"]
+
+
+def stored_rows(classified: DataFrame) -> DataFrame:
+    """The trackpoints and values of classified messages or log lines, tagged by ``target``."""
+    return typed_rows(classified).filter("target <> 'message'").select(*STORED_COLUMNS)
 
 
 # ---------------------------------------------------------------- log files

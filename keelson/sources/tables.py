@@ -29,6 +29,10 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# File streams skip files much older than the newest one they have seen, unless told otherwise.
+ANY_AGE = "36500d"
+
+
 def schema(name: str) -> T.StructType:
     return T._parse_datatype_string(SCHEMAS[name])
 
@@ -97,5 +101,6 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
     )

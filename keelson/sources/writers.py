@@ -32,20 +32,26 @@ def value_layout(values: DataFrame) -> DataFrame:
     return values.select("context", "ts", "source_ref", "path", "value", utc_day("ts").alias("day"))
 
 
-def write_trackpoints(points: DataFrame, path: str, mode: str = "append") -> None:
-    """Appends positions to the trackpoint table at ``path`` (created if absent)."""
-    t = trackpoint_layout(points)
-    t = t.repartitionByRange("week_start", "context", "quadkey").sortWithinPartitions(
+def cluster_trackpoints(table: DataFrame) -> DataFrame:
+    """Rows of the trackpoint layout, dealt and sorted for few files that are quick to search."""
+    return table.repartitionByRange("week_start", "context", "quadkey").sortWithinPartitions(
         "week_start", "context", "quadkey", "source_ref", "ts"
     )
-    t.write.mode(mode).partitionBy("week_start").parquet(path)
+
+
+def cluster_values(table: DataFrame) -> DataFrame:
+    """Rows of the value layout, dealt and sorted for few files that are quick to search."""
+    return table.repartitionByRange("day", "context", "path").sortWithinPartitions("day", "context", "path", "source_ref", "ts")
+
+
+def write_trackpoints(points: DataFrame, path: str, mode: str = "append") -> None:
+    """Appends positions to the trackpoint table at ``path`` (created if absent)."""
+    cluster_trackpoints(trackpoint_layout(points)).write.mode(mode).partitionBy("week_start").parquet(path)
 
 
 def write_values(values: DataFrame, path: str, mode: str = "append") -> None:
     """Appends readings to the value table at ``path`` (created if absent)."""
-    t = value_layout(values)
-    t = t.repartitionByRange("day", "context", "path").sortWithinPartitions("day", "context", "path", "source_ref", "ts")
-    t.write.mode(mode).partitionBy("day").parquet(path)
+    cluster_values(value_layout(values)).write.mode(mode).partitionBy("day").parquet(path)
 
 
 def read_trackpoints(spark: SparkSession, path: str) -> DataFrame:

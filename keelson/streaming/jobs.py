@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelson.functions.fence_kernel import fence_periods, throttle
 from keelson.functions.timecols import utc_day
-from keelson.operators.fences import ARRIVAL_ORDER, THROTTLED_COLUMNS, fence_arrays
+from keelson.operators.fences import FENCE_STATE_SCHEMA, FENCE_TIMES, THROTTLED_COLUMNS, geofence_throttle
 from keelson.operators import sender as SN
 from keelson.operators.latest import arrival_order, position_values
 from keelson.plans.ingest import ingested_rows
-from keelson.session import join_path, ship_package, work_dir
+from keelson.plans.live import positions_in_arrival
+from keelson.session import join_path, work_dir
 from keelson.sources import deltas as DL
 from keelson.sources import tables
+from keelson.sources.commits import EVERYTHING, add_batch, read_rows
 from keelson.sources.writers import trackpoint_layout, value_layout
 from keelson.streaming import keyed_sink
 
 STATS_PERIOD_MS = 60_000
+ALL_FILES = 2**31 - 1
 # Lateness reported for message counts. Counts and path throttle summarise each
 # micro-batch by itself and merge the summaries when read, so they hold no
 # state and a watermark, or a single wrong clock that moves it, drops nothing.
@@ -36,12 +38,12 @@ ARRIVAL_WATERMARK = "10 minutes"
 EVENT_WATERMARK = "4 days"
 
 
-def _run(queries: list[StreamingQuery]) -> None:
+def run_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
 
 
-def _trigger(writer, once: bool):
+def with_trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
 
@@ -61,58 +63,46 @@ def message_stream(
 
 # ------------------------------------------------------------------ ingest
 
-STAGED_SCHEMA = (
+REJECT_COLUMNS = ["seq", "topic", "received_at", "payload", "reason"]
+TYPED_SCHEMA = (
     "target string, context string, ts timestamp, source_ref string, path string, lat double, lng double, "
-    "value float, seq bigint, topic string, received_at timestamp, payload string, reason string"
+    "value float, reason string"
 )
-REJECT_COLUMNS = ["seq", "topic", "received_at", "payload", "reason"]
+STAGED_SCHEMA = f"{TYPED_SCHEMA}, seq bigint, topic string, received_at timestamp, payload string"
 REJECTS_SCHEMA = "seq bigint, topic string, received_at timestamp, payload string, reason string, day date"
 
 
+def file_sink(df: DataFrame, out_dir: str, name: str, once: bool = True, partition: str | None = None) -> StreamingQuery:
+    """Streams ``df`` to the table ``<out_dir>/<name>``, every row once, with a checkpoint beside it."""
+    w = df.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", join_path(out_dir, "_checkpoints", name)
+    )
+    return with_trigger(w.partitionBy(partition) if partition else w, once).start(join_path(out_dir, name))
+
+
 def start_parse_stage(messages: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
-    """Parses each message once into typed rows tagged by ``target``.
+    """Parses each message once into typed rows: trackpoints, values, and rejected messages with reason and payload."""
+    rows = DL.typed_rows(DL.classify_messages(messages), keep=("seq", "topic", "received_at", "payload"))
+    return file_sink(rows.filter("target <> 'message' or reason is not null"), out_dir, "staged", once, "target")
 
-    Trackpoints and values get ``target`` 'trackpoint' or 'value'; rejected
-    messages get 'reject' with their reason and raw payload. The rows go
-    through Spark's exactly-once file sink, partitioned by target.
-    """
-    c = DL.classify_messages(messages)
-    accepted = c.filter(F.col("reject_reason").isNull()).select("seq", "context", "updates")
-    rows = DL.ingest_rows(DL.flatten(accepted))
-    rows = rows.select(
-        *rows.columns, F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("string").alias("payload"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    rejects = c.filter(F.col("reject_reason").isNotNull()).select(
-        F.lit("reject").alias("target"), F.lit(None).cast("string").alias("context"),
-        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("string").alias("source_ref"),
-        F.lit(None).cast("string").alias("path"), F.lit(None).cast("double").alias("lat"),
-        F.lit(None).cast("double").alias("lng"), F.lit(None).cast("float").alias("value"),
-        "seq", "topic", "received_at", "payload", F.col("reject_reason").alias("reason"),
-    )
-    staged = rows.unionByName(rejects)
-    w = (staged.writeStream.format("parquet").outputMode("append").partitionBy("target")
-         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "staged")))
-    return _trigger(w, once).start(join_path(out_dir, "staged"))
+
+def start_position_loads(staged: DataFrame, out_dir: str, once: bool = True) -> list[StreamingQuery]:
+    """Streams typed rows into the trackpoint (by week) and value (by day) tables."""
+    return [
+        file_sink(trackpoint_layout(staged.filter("target = 'trackpoint'")), out_dir, "trackpoints", once, "week_start"),
+        file_sink(value_layout(staged.filter("target = 'value'")), out_dir, "values", once, "day"),
+    ]
 
 
 def start_table_loads(spark: SparkSession, out_dir: str, once: bool = True) -> list[StreamingQuery]:
-    """Streams the staged rows into the trackpoint (by week), value (by day) and rejects (by arrival day) tables.
+    """Streams the staged rows into the trackpoint, value and rejects (by arrival day) tables.
 
     They read the stage's committed files through its sink log, so they see
     each parsed batch exactly once; each has its own checkpoint and file sink.
     """
-    staged = spark.readStream.schema(STAGED_SCHEMA).parquet(join_path(out_dir, "staged"))
-    tp = trackpoint_layout(staged.filter(F.col("target") == "trackpoint"))
-    vals = value_layout(staged.filter(F.col("target") == "value"))
-    rejects = staged.filter(F.col("target") == "reject").select(*REJECT_COLUMNS, utc_day("received_at").alias("day"))
-    started = []
-    for df, name, part in ((tp, "trackpoints", "week_start"), (vals, "values", "day"), (rejects, "rejects", "day")):
-        w = (df.writeStream.format("parquet").outputMode("append").partitionBy(part)
-             .option("checkpointLocation", join_path(out_dir, "_checkpoints", name)))
-        started.append(_trigger(w, once).start(join_path(out_dir, name)))
-    return started
+    staged = spark.readStream.schema(STAGED_SCHEMA).option("maxFileAge", tables.ANY_AGE).parquet(join_path(out_dir, "staged"))
+    rejects = staged.filter("target = 'message'").select(*REJECT_COLUMNS, utc_day("received_at").alias("day"))
+    return [*start_position_loads(staged, out_dir, once), file_sink(rejects, out_dir, "rejects", once, "day")]
 
 
 def run_live_ingest(messages: DataFrame, out_dir: str, once: bool = True) -> list[StreamingQuery]:
@@ -126,7 +116,7 @@ def run_live_ingest(messages: DataFrame, out_dir: str, once: bool = True) -> lis
     if once:
         stage.awaitTermination()
         loads = start_table_loads(messages.sparkSession, out_dir, once)
-        _run(loads)
+        run_all(loads)
         return [stage, *loads]
     return [stage, *start_table_loads(messages.sparkSession, out_dir, once)]
 
@@ -148,13 +138,20 @@ def live_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 COUNTS_SCHEMA = "topic string, window_start timestamp, deltas bigint, period_length int"
 
 
+def _summed_counts(parts: DataFrame) -> DataFrame:
+    g = parts.groupBy("topic", "window_start").agg(
+        F.sum("deltas").alias("deltas"), F.first("period_length").alias("period_length"),
+        F.max(keyed_sink.BATCH_COLUMN).alias(keyed_sink.BATCH_COLUMN),
+    )
+    return g.select(*parts.columns)
+
+
 def start_delta_counts(messages: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
     """Accepted messages per vessel per 60 s of arrival, counted for each micro-batch.
 
     Files may land in any order: ``read_delta_counts`` adds up the batches.
     """
     path = join_path(out_dir, "counts")
-    keyed_sink.create(messages.sparkSession, path, COUNTS_SCHEMA)
 
     def count(batch: DataFrame) -> DataFrame:
         g = batch.groupBy(F.window("received_at", "60 seconds").alias("w"), "context").agg(F.count(F.lit(1)).alias("deltas"))
@@ -164,22 +161,20 @@ def start_delta_counts(messages: DataFrame, out_dir: str, once: bool = True) ->
         )
 
     d = DL.accepted_deltas(messages).select("context", "received_at").withWatermark("received_at", ARRIVAL_WATERMARK)
-    w = (d.writeStream.outputMode("append").foreachBatch(keyed_sink.writer(path, count))
+    w = (d.writeStream.outputMode("append").foreachBatch(keyed_sink.writer(path, COUNTS_SCHEMA, _summed_counts, count))
          .option("checkpointLocation", join_path(out_dir, "_checkpoints", "counts")))
-    return _trigger(w, once).start()
+    return with_trigger(w, once).start()
 
 
 def read_delta_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The statistics records so far, summed over micro-batches."""
-    keys = ["topic", "window_start"]
-    parts = keyed_sink.read_batches(spark, join_path(out_dir, "counts"), keys, COUNTS_SCHEMA)
-    return parts.groupBy(*keys).agg(F.sum("deltas").alias("deltas"), F.first("period_length").alias("period_length"))
+    return keyed_sink.read_merged(spark, join_path(out_dir, "counts"), COUNTS_SCHEMA, _summed_counts)
 
 
 def delta_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-vessel message counts per minute of arrival, as records for each vessel's stats topic."""
     out_dir = out_dir or work_dir(spark, "delta-counts")
-    _run([start_delta_counts(message_stream(spark, tables_dir), out_dir)])
+    run_all([start_delta_counts(message_stream(spark, tables_dir), out_dir)])
     return read_delta_counts(spark, out_dir)
 
 
@@ -196,17 +191,22 @@ def start_latest_positions(messages: DataFrame, out_dir: str, once: bool = True)
         F.concat(F.lit(DL.DELTA_TOPIC_PREFIX), "context", F.lit("/latest/navigation/position")).alias("topic"),
         "p.ts", "p.source_ref", "p.lat", "p.lng", "p.seq",
     )
-    keyed_sink.create(messages.sparkSession, join_path(out_dir, "latest"), LATEST_SCHEMA)
-    w = (out.writeStream.outputMode("update").foreachBatch(keyed_sink.writer(join_path(out_dir, "latest")))
+    write = keyed_sink.writer(join_path(out_dir, "latest"), LATEST_SCHEMA, keyed_sink.latest(["topic"]))
+    w = (out.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", join_path(out_dir, "_checkpoints", "latest")))
-    return _trigger(w, once).start()
+    return with_trigger(w, once).start()
+
+
+def read_latest_positions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The retained records so far."""
+    return keyed_sink.read_merged(spark, join_path(out_dir, "latest"), LATEST_SCHEMA, keyed_sink.latest(["topic"]))
 
 
 def latest_position_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """A retained latest-position record per vessel, kept current as messages stream in."""
     out_dir = out_dir or work_dir(spark, "latest-position")
-    _run([start_latest_positions(message_stream(spark, tables_dir), out_dir)])
-    return keyed_sink.read_latest(spark, join_path(out_dir, "latest"), ["topic"], LATEST_SCHEMA)
+    run_all([start_latest_positions(message_stream(spark, tables_dir), out_dir)])
+    return read_latest_positions(spark, out_dir)
 
 
 # ------------------------------------------------------------ path throttle
@@ -215,14 +215,15 @@ PATH_THROTTLE_SCHEMA = "context string, source_ref string, path string, window_s
 
 
 PATH_KEYS = ["context", "source_ref", "path", "window_start"]
-_PATH_ORDER_SCHEMA = "received_at timestamp, seq bigint, update_idx int, value_idx int"
+_PATH_ROWS = f"{PATH_THROTTLE_SCHEMA}, received_at timestamp, seq bigint, update_idx int, value_idx int"
 
 
 def _last_values(rows: DataFrame) -> DataFrame:
     """Per path and window the last value, with what its rank among others depends on."""
     columns = ["ts", "received_at", "seq", "update_idx", "value_idx"]
-    last = F.max_by(F.struct(*columns, "value_json"), F.struct(*columns)).alias("_w")
-    return rows.groupBy(*PATH_KEYS).agg(last).select(*PATH_KEYS, "_w.ts", "_w.value_json", *(f"_w.{c}" for c in columns[1:]))
+    others = [c for c in rows.columns if c not in PATH_KEYS]
+    last = F.max_by(F.struct(*others), F.struct(*columns)).alias("_w")
+    return rows.groupBy(*PATH_KEYS).agg(last).select(*(c if c in PATH_KEYS else f"_w.{c}" for c in rows.columns))
 
 
 def start_path_throttle(
@@ -234,30 +235,29 @@ def start_path_throttle(
     last one over all batches.
     """
     path = join_path(out_dir, "path_throttled")
-    keyed_sink.create(messages.sparkSession, path, f"{PATH_THROTTLE_SCHEMA}, {_PATH_ORDER_SCHEMA}")
     d = DL.accepted_deltas(messages)
     flat = DL.flatten(d, keep=("seq", "received_at")).withColumn("value_json", F.to_json("value")).drop("value")
 
     def throttled(batch: DataFrame) -> DataFrame:
-        return _last_values(batch.withColumn("window_start", F.window("ts", f"{period_s} seconds")["start"]))
+        windows = batch.withColumn("window_start", F.window("ts", f"{period_s} seconds")["start"])
+        return _last_values(windows).select(*PATH_KEYS, "ts", "value_json", "received_at", "seq", "update_idx", "value_idx")
 
     w = (flat.withWatermark("ts", watermark).writeStream.outputMode("append")
-         .foreachBatch(keyed_sink.writer(path, throttled))
+         .foreachBatch(keyed_sink.writer(path, _PATH_ROWS, _last_values, throttled))
          .option("checkpointLocation", join_path(out_dir, "_checkpoints", "path_throttled")))
-    return _trigger(w, once).start()
+    return with_trigger(w, once).start()
 
 
 def read_path_throttle(spark: SparkSession, out_dir: str) -> DataFrame:
     """The surviving values so far."""
-    schema = f"{PATH_THROTTLE_SCHEMA}, {_PATH_ORDER_SCHEMA}"
-    parts = keyed_sink.read_batches(spark, join_path(out_dir, "path_throttled"), PATH_KEYS, schema)
-    return _last_values(parts).select(*PATH_KEYS, "ts", "value_json")
+    rows = keyed_sink.read_merged(spark, join_path(out_dir, "path_throttled"), _PATH_ROWS, _last_values)
+    return rows.select(*PATH_KEYS, "ts", "value_json")
 
 
 def path_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The per-path throttle as a stream without state."""
     out_dir = out_dir or work_dir(spark, "path-throttle")
-    _run([start_path_throttle(message_stream(spark, tables_dir), out_dir)])
+    run_all([start_path_throttle(message_stream(spark, tables_dir), out_dir)])
     return read_path_throttle(spark, out_dir)
 
 
@@ -281,60 +281,51 @@ def start_pack_deltas(
     out = SN.chunk_messages(g.select("context", F.col("w.start").alias("window_start"), "_u"))
     w = (out.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", join_path(out_dir, "_checkpoints", "packed")))
-    return _trigger(w, once).start(join_path(out_dir, "packed"))
+    return with_trigger(w, once).start(join_path(out_dir, "packed"))
 
 
 # ------------------------------------------------------------ geofence throttle
 
-_FENCE_STATE_SCHEMA = "fence_order array<int>, last_ms array<bigint>"
 _THROTTLED_SCHEMA = "seq long, update_idx int, value_idx int, context string, ts timestamp, lat double, lng double"
 
 
-def _fence_state_fn(key, pdfs, state):
-    """Per vessel and micro-batch: run the fences over its rows in arrival order."""
-    import numpy as np
-    import pandas as pd
+def start_geofence_throttle(messages: DataFrame, fences: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
+    """Thins positions by each vessel's fences, in order of arrival within each micro-batch.
 
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(ARRIVAL_ORDER, kind="stable").reset_index(drop=True)
-    first = pdf.iloc[0]
-    known = dict(zip(*state.get)) if state.exists else {}
-    last = np.array([known.get(order, 0) for order in first["f_order"]], dtype=np.int64)
-    periods = fence_periods(pdf["lat"].to_numpy(), pdf["lng"].to_numpy(), first["f_lat"], first["f_lng"],
-                            first["f_radius"], first["f_inside"], first["f_outside"])
-    keep = throttle(pdf["ts_ms"].to_numpy(dtype=np.int64), periods, last)
-    known.update(zip(first["f_order"].tolist(), last.tolist()))
-    state.update((list(known), list(known.values())))
-    yield pdf.loc[keep, THROTTLED_COLUMNS]
+    The last-kept time of every fence is stored between batches and restarts by
+    its vessel and ``fence_order``: fences may be added, removed or moved in between, and a new one starts
+    at 0. Rows older than it are dropped at once, never buffered. A micro-batch
+    is sorted and passed through in pieces, so its size is not bound by memory.
+    Files that land after a batch has begun count as later arrivals.
+    """
+    passed, state = join_path(out_dir, "throttled"), join_path(out_dir, "fence_state")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = read_rows(spark, state, FENCE_STATE_SCHEMA)
+        rows = geofence_throttle(positions_in_arrival(batch), fences, last_kept=known)
+        add_batch(rows, passed, batch_id)
+        # What this batch stored is read back, so a stop between the two commits is made good by the replay.
+        heard = read_rows(spark, passed, f"{_THROTTLED_SCHEMA}, fence_times {FENCE_TIMES}", newest_only=True)
+        news = heard.filter("fence_times is not null").select("context", F.inline("fence_times"))
+        add_batch(news.unionByName(known.join(news, ["context", "fence_order"], "left_anti")), state, batch_id, replaces=EVERYTHING)
 
-def start_geofence_throttle(messages: DataFrame, fences: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
-    """Thins positions by each vessel's fences; fence state lives in the state store.
+    w = messages.writeStream.foreachBatch(write).option("checkpointLocation", join_path(out_dir, "_checkpoints", "throttled"))
+    return with_trigger(w, once).start()
 
-    The last-kept time of every fence is kept per vessel across micro-batches
-    and restarts, by its ``fence_order``: fences may be added, removed or moved
-    in between, and a new one starts at 0. Rows older than it are dropped at once, never buffered.
-    Vessels without fences pass straight through.
-    """
-    ship_package(messages.sparkSession)
-    d = DL.accepted_deltas(messages)
-    flat = DL.flatten(d, keep=("seq", "received_at"), paths=(DL.POSITION_PATH,))
-    pos = DL.trackpoints_from_flat(flat, keep=("seq", "received_at", "update_idx", "value_idx"))
-    fa = fence_arrays(fences)
-    free = pos.join(fa.select("context"), "context", "left_anti").select(*THROTTLED_COLUMNS)
-    fenced = pos.join(fa, "context").withColumn("ts_ms", F.unix_millis("ts"))
-    kept = fenced.groupBy("context").applyInPandasWithState(
-        _fence_state_fn, _THROTTLED_SCHEMA, _FENCE_STATE_SCHEMA, "append", "NoTimeout"
-    )
-    out = free.unionByName(kept)
-    w = (out.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "throttled")))
-    return _trigger(w, once).start(join_path(out_dir, "throttled"))
+
+def read_geofence_throttle(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The positions kept so far."""
+    rows = read_rows(spark, join_path(out_dir, "throttled"), f"{_THROTTLED_SCHEMA}, fence_times {FENCE_TIMES}")
+    return rows.filter("fence_times is null").select(*THROTTLED_COLUMNS)
 
 
 def geofence_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Positions thinned by each vessel's geofences, as a stream whose fence state survives restarts."""
+    """Positions thinned by each vessel's geofences, as a stream whose fence state survives restarts.
+
+    All files present at the start are one micro-batch, so order of arrival holds across them.
+    """
     out_dir = out_dir or work_dir(spark, "geofence-throttle")
-    q = start_geofence_throttle(message_stream(spark, tables_dir), tables.geofences(spark, tables_dir), out_dir)
-    _run([q])
-    return spark.read.schema(_THROTTLED_SCHEMA).parquet(join_path(out_dir, "throttled"))
+    messages = message_stream(spark, tables_dir, max_files_per_trigger=ALL_FILES)
+    run_all([start_geofence_throttle(messages, tables.geofences(spark, tables_dir), out_dir)])
+    return read_geofence_throttle(spark, out_dir)

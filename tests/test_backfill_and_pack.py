@@ -39,11 +39,11 @@ def brute_force_backfill(lines: pd.DataFrame, import_all: bool):
             t = np.datetime64(int(ts), "ms")
             tp = R.trackpoint(path, value)
             if tp:
-                rows.append(("trackpoint", c, t, src, None, tp[0], tp[1], None))
+                rows.append(("trackpoint", c, t, src, path, tp[0], tp[1], None))
             v = R.reading(path, value)
             if v is not None:
                 rows.append(("value", c, t, src, path, None, None, float(np.float32(v))))
-    return pd.DataFrame(rows, columns=ingest.INGEST_COLUMNS), n
+    return pd.DataFrame(rows, columns=DL.STORED_COLUMNS), n
 
 
 @pytest.mark.parametrize("import_all", [False, True])

@@ -7,7 +7,10 @@ import tempfile
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from keelson.plans import ingest, live
+from keelson.sources import commits
 from keelson.sources import deltas as DL
 from keelson.sources import tables
 from keelson.streaming import jobs as J
@@ -40,7 +43,7 @@ def test_live_ingest_survives_restart(spark, data_root, landing):
     J.run_live_ingest(J.message_stream(spark, root), out)
     got = ingest.ingested_rows(spark, os.path.join(out, "trackpoints"), os.path.join(out, "values")).toPandas()
     msgs = tables.delta_messages(spark, os.path.join(data_root, "sf0.01"))
-    exp = DL.ingest_rows(DL.flatten(DL.accepted_deltas(msgs))).toPandas()
+    exp = DL.stored_rows(DL.classify_messages(msgs)).toPandas()
     assert_same_rows(got, exp, columns=["target", "context", "ts", "source_ref", "path", "lat", "lng"])
     rejects = J.ingest_rejects(spark, out).select("seq", "topic").toPandas()
     assert_same_rows(rejects, DL.message_rejects(msgs).select("seq", "topic").toPandas())
@@ -50,9 +53,9 @@ def test_counts_and_latest_survive_restart(spark, data_root, landing):
     root, parts = landing
     out = tempfile.mkdtemp(prefix="stats-")
     _land(root, parts, 2)
-    J._run([J.start_delta_counts(J.message_stream(spark, root), out), J.start_latest_positions(J.message_stream(spark, root), out)])
+    J.run_all([J.start_delta_counts(J.message_stream(spark, root), out), J.start_latest_positions(J.message_stream(spark, root), out)])
     _land(root, parts, 3)
-    J._run([J.start_delta_counts(J.message_stream(spark, root), out), J.start_latest_positions(J.message_stream(spark, root), out)])
+    J.run_all([J.start_delta_counts(J.message_stream(spark, root), out), J.start_latest_positions(J.message_stream(spark, root), out)])
     counts = J.read_delta_counts(spark, out).toPandas()
     sf = os.path.join(data_root, "sf0.01")
     acc = DL.parsed_messages(tables.delta_messages(spark, sf)).toPandas()
@@ -61,7 +64,7 @@ def test_counts_and_latest_survive_restart(spark, data_root, landing):
     exp = acc.groupby(["topic", "window_start"]).size().rename("deltas").reset_index()
     assert_same_rows(counts, exp, columns=["topic", "window_start", "deltas"])
     assert (counts.period_length == 60000).all()
-    latest = keyed_sink.read_latest(spark, os.path.join(out, "latest"), ["topic"], J.LATEST_SCHEMA).toPandas()
+    latest = J.read_latest_positions(spark, out).toPandas()
     batch = live.latest_positions(spark, sf).toPandas()
     batch["topic"] = "signalk/delta/" + batch.context + "/latest/navigation/position"
     assert_same_rows(latest, batch, columns=["topic", "seq", "ts", "source_ref", "lat", "lng"])
@@ -73,9 +76,9 @@ def test_fence_and_path_throttle_streams_equal_batch(spark, data_root, landing):
     sf = os.path.join(data_root, "sf0.01")
     out = tempfile.mkdtemp(prefix="throttle-")
     fences = tables.geofences(spark, sf)
-    J._run([J.start_geofence_throttle(J.message_stream(spark, root), fences, out),
+    J.run_all([J.start_geofence_throttle(J.message_stream(spark, root, J.ALL_FILES), fences, out),
             J.start_path_throttle(J.message_stream(spark, root), out)])
-    got = spark.read.schema(J._THROTTLED_SCHEMA).parquet(os.path.join(out, "throttled")).toPandas()
+    got = J.read_geofence_throttle(spark, out).toPandas()
     assert_same_rows(got, live.geofence_throttle_batch(spark, sf).toPandas())
     pt = J.read_path_throttle(spark, out).toPandas()
     assert_same_rows(pt, live.path_throttle_batch(spark, sf).toPandas())
@@ -86,7 +89,7 @@ def test_pack_stream_emits_closed_windows_like_batch(spark, data_root, landing):
     _land(root, parts, 3)
     sf = os.path.join(data_root, "sf0.01")
     out = tempfile.mkdtemp(prefix="pack-")
-    J._run([J.start_pack_deltas(J.message_stream(spark, root), out)])
+    J.run_all([J.start_pack_deltas(J.message_stream(spark, root), out)])
     got = spark.read.schema(J.PACKED_SCHEMA).parquet(os.path.join(out, "packed"))
     batch = live.pack_deltas(spark, sf)
     assert got.count() > 0
@@ -123,7 +126,7 @@ def test_a_wrong_clock_and_late_files_drop_nothing(spark):
     ]
     for number, message in enumerate(landed):
         _land_messages(root, str(number), message)
-        J._run([J.start_delta_counts(J.message_stream(spark, root), out), J.start_path_throttle(J.message_stream(spark, root), out)])
+        J.run_all([J.start_delta_counts(J.message_stream(spark, root), out), J.start_path_throttle(J.message_stream(spark, root), out)])
     assert [r.deltas for r in J.read_delta_counts(spark, out).collect()] == [1, 1, 1]
     assert J.read_path_throttle(spark, out).count() == 3
 
@@ -148,6 +151,36 @@ def test_fences_may_change_between_restarts(spark):
     kept = []
     for minute, fences in enumerate([[far(1, 90_000)], [far(0, 0), far(1, 90_000)], [far(1, 90_000)], [far(2, 0)]]):
         _land_messages(root, str(minute), _message(minute, f"2024-06-01 12:0{minute}:00", f"2024-06-01T12:0{minute}:00Z"))
-        J._run([J.start_geofence_throttle(J.message_stream(spark, root), spark.createDataFrame(fences, schema), out)])
-        kept.append(spark.read.schema(J._THROTTLED_SCHEMA).parquet(os.path.join(out, "throttled")).count())
+        J.run_all([J.start_geofence_throttle(J.message_stream(spark, root), spark.createDataFrame(fences, schema), out)])
+        kept.append(J.read_geofence_throttle(spark, out).count())
     assert kept == [1, 1, 2, 3]
+
+
+def test_fence_throttle_keeps_arrival_order_over_many_files(spark, data_root):
+    source = os.path.join(data_root, "sf0.01")
+    root = tempfile.mkdtemp(prefix="shuffled-")
+    tables.delta_messages(spark, source).orderBy(F.xxhash64("seq")).repartition(24).write.parquet(os.path.join(root, "delta_messages.parquet"))
+    tables.geofences(spark, source).write.parquet(os.path.join(root, "geofences.parquet"))
+    assert_same_rows(J.geofence_throttle_stream(spark, root).toPandas(), live.geofence_throttle_batch(spark, source).toPandas())
+
+
+def test_fence_times_survive_batches_and_replays(spark, data_root, landing):
+    """Each landing is a batch of its own; a batch that runs again changes nothing."""
+    root, parts = tempfile.mkdtemp(prefix="landing-"), landing[1]
+    sf, out = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="throttle-")
+    for upto in (1, 2, 3):
+        _land(root, parts, upto)
+        J.run_all([J.start_geofence_throttle(J.message_stream(spark, root), tables.geofences(spark, sf), out)])
+    assert_same_rows(J.read_geofence_throttle(spark, out).toPandas(), live.geofence_throttle_batch(spark, sf).toPandas())
+
+
+def test_merged_results_stay_small_and_equal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_sink, "MERGE_EVERY", 3)
+    path, schema = str(tmp_path), "k string, v int"
+    write = keyed_sink.writer(path, schema, keyed_sink.latest(["k"]))
+    for batch in range(8):
+        for _ in range(2):  # the second time is a replay
+            write(spark.createDataFrame([("same", batch), (f"of {batch}", batch)], schema), batch)
+    rows = {r.k: r.v for r in keyed_sink.read_merged(spark, path, schema, keyed_sink.latest(["k"])).collect()}
+    assert rows == {"same": 7} | {f"of {b}": b for b in range(8)}
+    assert len(commits.last_commit(spark, path)[1]) == 3  # the merged rows, and two batches since
