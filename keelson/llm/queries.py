@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import byte_bpe, exact_dedup, language, near_dedup, packing, paragraph_sketch, quality, repeats, token_files, toxicity
-from keelson.llm.staging import held_out, read_documents, read_labels
+from keelson.llm import (
+    byte_bpe, exact_dedup, language, near_dedup, packing, paragraph_sketch, phrases, quality, repeats, token_files, toxicity,
+    vector_links, whitening,
+)
+from keelson.llm.staging import held_out, read_documents, read_embeddings, read_labels
 
 # The split pattern that belongs to the .tiktoken rank files.
 SPLIT_PATTERN = (
@@ -94,3 +97,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links of cosine 0.9 and more, and the group that they join."""
+    return vector_links.linked_vectors(read_embeddings(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest principal components, each with variance 1."""
+    return whitening.whitened_vectors(read_embeddings(spark, tables_dir))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_documents(spark, tables_dir))

@@ -35,6 +35,10 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that no classifier may learn from.
 
