@@ -27,8 +27,9 @@ _ENDS_WORD = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 
 FIRST_WORD_BITS = 24  # of a phrase's 64-bit key; the others come from its other words
 FAN_BITS = 4
-BURST = 50_000  # phrases in a container before it is split by the key's next bits
-HELD = 1_200_000  # phrases that a task keeps in memory
+BURST = 20_000  # phrases in a container before it is split by the key's next bits
+HELD = 400_000  # phrases that a task keeps in its trie
+SPELT = 200_000  # phrases that a task keeps as text
 FILTER_BITS = 1 << 27  # 16 MB, whatever the size of the corpus
 SLICE_BITS = FILTER_BITS // 64
 
@@ -254,7 +255,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
         for batch in batches:
             for block in text_blocks(batch):
                 _count_words(Words.of(block), known.value, counts)
-                if len(counts) > HELD // 4:
+                if len(counts) > SPELT:
                     yield _counted(counts)
                     counts.clear()
         yield _counted(counts)
