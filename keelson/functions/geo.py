@@ -100,20 +100,50 @@ def quadkey(lat, lng, level: int = QUADKEY_LEVEL) -> Column:
     return _spread_bits(cell(x)).bitwiseOR(F.shiftleft(_spread_bits(cell(y)), 1))
 
 
-def quadkey_value(lat: float, lng: float, level: int = QUADKEY_LEVEL) -> int:
-    """The same key computed in Python, for literal range bounds."""
+def _tile(lat: float, lng: float, level: int) -> tuple[int, int]:
     n = 1 << level
     clat = max(-MERCATOR_MAX_LAT, min(MERCATOR_MAX_LAT, lat))
     s = math.sin(math.radians(clat))
     x = (lng + 180.0) / 360.0
     y = 0.5 - math.log((1 + s) / (1 - s)) / (4 * math.pi)
-    cx = min(max(math.floor(x * n), 0), n - 1)
-    cy = min(max(math.floor(y * n), 0), n - 1)
-    key = 0
-    for i in range(level):
-        key |= ((cx >> i) & 1) << (2 * i)
-        key |= ((cy >> i) & 1) << (2 * i + 1)
-    return key
+    return min(max(math.floor(x * n), 0), n - 1), min(max(math.floor(y * n), 0), n - 1)
+
+
+def _interleaved(x: int, y: int) -> int:
+    return sum(((x >> i) & 1) << (2 * i) | ((y >> i) & 1) << (2 * i + 1) for i in range(QUADKEY_LEVEL + 1))
+
+
+def quadkey_value(lat: float, lng: float, level: int = QUADKEY_LEVEL) -> int:
+    """The same key computed in Python, for literal range bounds."""
+    return _interleaved(*_tile(lat, lng, level))
+
+
+def quadkey_ranges(n: float, w: float, s: float, e: float, most: int = 16) -> list[tuple[int, int]]:
+    """Ranges of keys, ends included, that hold every key in a box and little else.
+
+    Tiles that are partly outside are split, largest first, as long as there
+    are fewer than ``most``; a box across the border of large tiles would need nearly all
+    keys as a single range.
+    """
+    (left, top), (right, bottom) = _tile(n, w, QUADKEY_LEVEL), _tile(s, e, QUADKEY_LEVEL)
+    touches = lambda k, x, y: x <= right and y <= bottom and x + (1 << k) > left and y + (1 << k) > top
+    whole = []
+    parts = [(QUADKEY_LEVEL, 0, 0)] if left <= right and top <= bottom else []  # size as a power of two, first column, first row
+    while parts and len(whole) + len(parts) < most:
+        parts.sort()
+        level, x, y = parts.pop()
+        size = 1 << level
+        if x >= left and y >= top and x + size - 1 <= right and y + size - 1 <= bottom:
+            whole.append((level, x, y))
+            continue
+        half = size >> 1
+        parts += [p for i in (0, 1) for j in (0, 1) if touches(*(p := (level - 1, x + i * half, y + j * half)))]
+    ranges: list[tuple[int, int]] = []
+    for low, high in sorted((_interleaved(x, y), _interleaved(x, y) + (1 << 2 * k) - 1) for k, x, y in whole + parts):
+        if ranges and ranges[-1][1] + 1 == low:
+            low = ranges.pop()[0]
+        ranges.append((low, high))
+    return ranges
 
 
 def round_half_even(c, decimals: int) -> Column:

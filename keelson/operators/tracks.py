@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.geo import ZOOM_BANDS, haversine_m, quadkey, quadkey_value, round_half_even, zoom_band
+from keelson.functions.geo import ZOOM_BANDS, haversine_m, quadkey, quadkey_ranges, round_half_even, zoom_band
 from keelson.functions.timecols import bucket_start, utc_day_number, utc_instant, utc_ts
 from keelson.sources.writers import week_predicate
 
@@ -75,12 +75,15 @@ def box_predicate(n: float, w: float, s: float, e: float, lat: str = "lat", lng:
 
 
 def quadkey_range_predicate(n: float, w: float, s: float, e: float, key: str = "quadkey") -> Column:
-    """Spatial-index pre-filter: keys of the box lie between the corner keys."""
-    return F.col(key).between(F.lit(quadkey_value(n, w)), F.lit(quadkey_value(s, e)))
+    """Spatial-index pre-filter: the few ranges of keys that cover the box."""
+    inside = F.lit(False)
+    for low, high in quadkey_ranges(n, w, s, e):
+        inside |= F.col(key).between(low, high)
+    return inside
 
 
 def filter_bbox(points: DataFrame, n: float, w: float, s: float, e: float) -> DataFrame:
-    """Positions inside the inclusive box; uses the quadkey range too when the table has one."""
+    """Positions inside the inclusive box; uses the quadkey ranges too when the table has one."""
     validate_box(n, w, s, e)
     pred = box_predicate(n, w, s, e)
     if "quadkey" in points.columns:
@@ -180,7 +183,9 @@ def _sessionize(
         d = d.withColumn(f"_prev_{c}", F.lag(c).over(w_day))
     d = d.withColumn("_start", F.when(F.col("_us") - F.col("_prev_us") > gap_us, 1).otherwise(0))
     d = d.withColumn("_local", F.sum("_start").over(w_day.rowsBetween(Window.unboundedPreceding, 0)))
-    last_row = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry], F.col("_us")))
+    # With all columns in it, both branches need the same rows, so that these are read and dealt once.
+    others = [F.col(c).alias(f"_o_{c}") for c in points.columns if c not in order]
+    last_row = F.max(F.struct(*order, *(F.col(c).alias(f"_c_{c}") for c in carry), "_us", *others))
     days = d.groupBy(*keys, "_day").agg(F.min("_us").alias("_first"), last_row.alias("_last"), F.sum("_start").alias("_n_int"))
     w_v = Window.partitionBy(*keys).orderBy("_day")
     days = days.withColumn("_carry", F.lag("_last").over(w_v))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import distance as D
 from keelson.plans.maps import selected_vessels
-from keelson.session import bounded_broadcast
+from keelson.session import bounded_broadcast, work_dir
 from keelson.sources import tables
 
 SEASON_YEARS = (2023, 2024)
@@ -37,8 +37,14 @@ def season_track_stats(
 def season_logbook(
     spark: SparkSession, tables_dir: str, years=SEASON_YEARS, vessel_ids: list[str] | None = None
 ) -> DataFrame:
-    """Logbook of sailing days in nautical miles with a running total across the selected vessels."""
-    return D.logbook(season_track_stats(spark, tables_dir, years, vessel_ids))
+    """Logbook of sailing days in nautical miles with a running total across the selected vessels.
+
+    The running total needs the daily distances twice, so they are stored first.
+    """
+    days = season_track_stats(spark, tables_dir, years, vessel_ids)
+    path = work_dir(spark, "season-days")
+    days.write.parquet(path)
+    return D.logbook(spark.read.schema(days.schema).parquet(path))
 
 
 def vessel_season_totals(

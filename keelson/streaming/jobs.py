@@ -17,7 +17,7 @@ from keelson.operators.fences import FENCE_STATE_SCHEMA, FENCE_TIMES, THROTTLED_
 from keelson.operators import sender as SN
 from keelson.operators.latest import arrival_order, position_values
 from keelson.plans.ingest import ingested_rows
-from keelson.plans.live import positions_in_arrival
+from keelson.plans.live import accepted_flat, positions_in_arrival
 from keelson.session import join_path, work_dir
 from keelson.sources import deltas as DL
 from keelson.sources import tables
@@ -31,10 +31,7 @@ ALL_FILES = 2**31 - 1
 # micro-batch by itself and merge the summaries when read, so they hold no
 # state and a watermark, or a single wrong clock that moves it, drops nothing.
 ARRIVAL_WATERMARK = "10 minutes"
-# Event-time lateness admitted by the packer, and reported for the path throttle;
-# telemetry may arrive up to three days after it was measured. The packer keeps
-# the values of each open window for this long, so large fleets should run it
-# on the RocksDB state store provider.
+# Event-time lateness reported for the path throttle; telemetry may arrive up to three days after it was measured.
 EVENT_WATERMARK = "4 days"
 
 
@@ -266,22 +263,33 @@ def path_throttle_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 PACKED_SCHEMA = "context string, window_start timestamp, part int, n_updates int, payload string"
 
 
-def start_pack_deltas(
-    messages: DataFrame, out_dir: str, window_s: int = 5, once: bool = True, watermark: str = EVENT_WATERMARK
-) -> StreamingQuery:
-    """Packs streamed values into delta messages per vessel and event-time window.
+def start_pack_deltas(messages: DataFrame, out_dir: str, period_s: int = 5, once: bool = True) -> StreamingQuery:
+    """Sends streamed values on as packed delta messages, every ``period_s`` seconds.
 
-    A window is emitted once the event-time watermark has passed it, so the
-    state of closed windows is dropped; output goes through the exactly-once
-    file sink. A shorter ``watermark`` emits sooner and holds less state.
+    Each trigger takes what has arrived since the last one, however old or new
+    its times are, and packs it per vessel and ``period_s`` window of its times into messages
+    of at most 100 updates. Nothing waits for later values, no state is held, and every value
+    is sent once, also after a restart.
     """
-    flat = DL.flatten(DL.accepted_deltas(messages)).withColumn("value_json", F.to_json("value")).drop("value")
-    flat = flat.withWatermark("ts", watermark)
-    g = flat.groupBy("context", F.window("ts", f"{window_s} seconds").alias("w")).agg(SN.collected_updates().alias("_u"))
-    out = SN.chunk_messages(g.select("context", F.col("w.start").alias("window_start"), "_u"))
-    w = (out.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", join_path(out_dir, "_checkpoints", "packed")))
-    return with_trigger(w, once).start(join_path(out_dir, "packed"))
+    path = join_path(out_dir, "packed")
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        add_batch(SN.pack_deltas(accepted_flat(batch), period_s), path, batch_id)
+
+    w = messages.writeStream.foreachBatch(send).option("checkpointLocation", join_path(out_dir, "_checkpoints", "packed"))
+    return (w.trigger(availableNow=True) if once else w.trigger(processingTime=f"{period_s} seconds")).start()
+
+
+def read_packed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The messages sent so far."""
+    return read_rows(spark, join_path(out_dir, "packed"), PACKED_SCHEMA)
+
+
+def send_deltas(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Values passed on in packed messages as they arrive, each of them once."""
+    out_dir = out_dir or work_dir(spark, "sent")
+    run_all([start_pack_deltas(message_stream(spark, tables_dir), out_dir)])
+    return read_packed(spark, out_dir)
 
 
 # ------------------------------------------------------------ geofence throttle

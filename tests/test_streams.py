@@ -84,18 +84,20 @@ def test_fence_and_path_throttle_streams_equal_batch(spark, data_root, landing):
     assert_same_rows(pt, live.path_throttle_batch(spark, sf).toPandas())
 
 
-def test_pack_stream_emits_closed_windows_like_batch(spark, data_root, landing):
-    root, parts = landing
-    _land(root, parts, 3)
-    sf = os.path.join(data_root, "sf0.01")
-    out = tempfile.mkdtemp(prefix="pack-")
-    J.run_all([J.start_pack_deltas(J.message_stream(spark, root), out)])
-    got = spark.read.schema(J.PACKED_SCHEMA).parquet(os.path.join(out, "packed"))
-    batch = live.pack_deltas(spark, sf)
-    assert got.count() > 0
-    emitted = got.select("context", "window_start").distinct()
-    expected = batch.join(emitted, ["context", "window_start"], "left_semi")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+def test_every_value_is_sent_once(spark, data_root, landing):
+    """Values of one batch go out with it, the newest too; together they are those of the messages."""
+    root, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="pack-")
+    columns = ["context", "ts", "source_ref", "path", "value_json"]
+    for upto in (1, 2, 3):
+        _land(root, landing[1], upto)
+        J.run_all([J.start_pack_deltas(J.message_stream(spark, root), out)])
+        sent = J.read_packed(spark, out)
+        topic = F.concat(F.lit("signalk/delta/"), "context").alias("topic")
+        as_messages = sent.select(topic, "payload", F.col("window_start").alias("received_at"), F.lit(0).cast("long").alias("seq"))
+        got = live.accepted_flat(as_messages).select(*columns)
+        exp = live.accepted_flat(spark.read.parquet(root)).select(*columns)
+        assert got.exceptAll(exp).isEmpty() and exp.exceptAll(got).isEmpty()
+    assert sent.where("n_updates > 100").isEmpty()
 
 
 def test_batch_delta_counts_match_stream_definition(spark, data_root):

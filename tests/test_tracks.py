@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.functions.geo import quadkey, quadkey_value
+from keelson.functions.geo import quadkey, quadkey_ranges, quadkey_value
 from keelson.operators import tracks as T
 from keelson.plans import ingest, maps
 from keelson.sources import tables
@@ -143,6 +143,18 @@ def test_span_filter_is_pushed_to_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
 
 
+def test_quadkey_ranges_cover_a_box_closely():
+    """Made-up boxes, one of them across the border of the four largest tiles."""
+    rng = np.random.default_rng(6)
+    for n, w, s, e in [(1.0, -1.0, -1.0, 1.0), (60.5, 20.0, 59.0, 26.0), (10.0, 5.0, 10.0, 5.0), (-3.0, 170.0, -9.0, 179.9)]:
+        ranges = quadkey_ranges(n, w, s, e)
+        holds = lambda lat, lng: any(low <= quadkey_value(lat, lng) <= high for low, high in ranges)
+        assert len(ranges) <= 20 and all(holds(a, o) for a, o in zip(rng.uniform(s, n, 300), rng.uniform(w, e, 300)))
+        assert all(holds(a, o) for a in (n, s) for o in (w, e))
+        assert sum(high - low + 1 for low, high in ranges) < 4**22 / 100
+    assert quadkey_ranges(10.0, 20.0, 5.0, 10.0) == []
+
+
 def test_closed_span_compares_whole_seconds(spark):
     day = datetime(2024, 6, 1, tzinfo=timezone.utc)
     rows = spark.createDataFrame([(day.replace(second=s, microsecond=us),) for s, us in [(10, 700_000), (11, 0), (12, 900_000), (13, 0)]], "ts timestamp")
