@@ -151,9 +151,11 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
         .select("band", "lowest"),
         "shared-bands",
     )
-    loose = stage(
-        banded.join(shared, "band").where("head <> lowest").select("head", "lowest").distinct(), "loose-links"
-    )
+    # A text's bands lead to up to BANDS lowest texts. It is linked to the least of them only, and these with each
+    # other: that joins the same texts, and the links between lowest texts are the same for a whole group of copies.
+    lows = banded.join(shared, "band").groupBy("head").agg(F.array_sort(F.collect_set("lowest")).alias("lows"))
+    star = F.explode(F.concat(F.array("head"), F.slice("lows", 2, BANDS))).alias("one")
+    loose = stage(lows.select(star, F.col("lows")[0].alias("lowest")).where("one <> lowest").distinct(), "loose-links")
     links = _confirm(docs, components(loose), words, percent)
     found = components(links)
 
