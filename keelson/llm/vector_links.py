@@ -173,8 +173,8 @@ def link_counts(members: DataFrame, pairs: DataFrame, cosine: float) -> tuple[Da
     spread = F.col("a_radius") + F.col("b_radius")
     single = (F.col("a_size") == 1) & (F.col("b_size") == 1)
     apart = angle(F.col("cosine"))
-    verdict = F.when(single, F.col("cosine") >= cosine).when(apart + spread <= limit - _SURE, True).when(apart - spread > limit + _SURE, False)
-    judged = stage(known.select("a", "b", "a_size", "b_size", verdict.alias("linked")), "item-pairs")
+    linked = F.when(single, F.col("cosine") >= cosine).when(apart + spread <= limit - _SURE, True).when(apart - spread > limit + _SURE, False)
+    judged = stage(known.select("a", "b", "a_size", "b_size", linked.alias("linked")), "item-pairs")
     swapped = lambda rows, *more: rows.select("a", "b", *more).union(rows.select("b", "a", *more[::-1]))
 
     sure = judged.where("linked")
