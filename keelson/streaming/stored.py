@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.functions.timecols import day_start, utc_day
 from keelson.operators.distance import daily_lengths
-from keelson.plans.ingest import ingested_rows, tagged_rows
+from keelson.plans.ingest import tagged_rows
 from keelson.session import join_path, work_dir
 from keelson.sources import deltas as DL
 from keelson.sources.commits import SAME_PARTITIONS, add_batch, read_rows
