@@ -20,23 +20,30 @@ from __future__ import annotations
 import numpy as np
 
 
+def far_points(
+    x: np.ndarray, y: np.ndarray, starts: np.ndarray, tol2: float, last: tuple[float, float]
+) -> tuple[np.ndarray, tuple[float, float]]:
+    """Indices of points that start a line or are too far from the last one found, and where the last one is.
+
+    ``last`` is the one found before these points, for a line that goes on.
+    """
+    lx, ly = last
+    found = []
+    for i, (px, py, start) in enumerate(zip(x.tolist(), y.tolist(), starts.tolist())):
+        dx = px - lx
+        dy = py - ly
+        if start or dx * dx + dy * dy > tol2:
+            found.append(i)
+            lx, ly = px, py
+    return np.asarray(found, dtype=np.int64), (lx, ly)
+
+
 def radial_indices(x: np.ndarray, y: np.ndarray, tol2: float) -> np.ndarray:
     n = len(x)
     if n <= 2:
         return np.arange(n, dtype=np.int64)
-    xs = x.tolist()
-    ys = y.tolist()
-    lx, ly = xs[0], ys[0]
-    kept = [0]
-    for i in range(1, n):
-        dx = xs[i] - lx
-        dy = ys[i] - ly
-        if dx * dx + dy * dy > tol2:
-            kept.append(i)
-            lx, ly = xs[i], ys[i]
-    if kept[-1] != n - 1:
-        kept.append(n - 1)
-    return np.asarray(kept, dtype=np.int64)
+    kept, _ = far_points(x, y, np.arange(n) == 0, tol2, (0.0, 0.0))
+    return kept if kept[-1] == n - 1 else np.append(kept, n - 1)
 
 
 def segment_sq_dist(px, py, x1, y1, x2, y2) -> np.ndarray:

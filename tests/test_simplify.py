@@ -5,6 +5,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from keelson.functions.simplify import simplify_indices
+from keelson.operators.simplify import simplify_rows
 from tests.brute_geo import simplify
 
 coords = st.lists(
@@ -49,3 +50,29 @@ def test_long_segment_is_fast():
     t = np.linspace(0, 50, n)
     idx = simplify_indices(np.cos(t) * 0.01, np.sin(t) * 0.01, 1e-5)
     assert idx[0] == 0 and idx[-1] == n - 1
+
+
+def test_lines_longer_than_an_array(spark):
+    """Lines cut into parts of at most 20 points, over several batches, keep the points of the whole line. Made up for the test."""
+    rng = np.random.default_rng(5)
+    lines = {None: 700, "a": 400, "b": 21, "c": 2, "d": 1}
+    rows, expected = [], set()
+    for name, n in lines.items():
+        walk = np.round(rng.normal(0, 3e-5, (n, 2)).cumsum(axis=0), 5)
+        points = [(float(px), float(py)) for px, py in walk]
+        rows += [(name, i, px, py) for i, (px, py) in enumerate(points)]
+        expected |= {(name, i, *points[i]) for i in simplify(points, 4e-5)}
+    rows += [("flat", i, i * 1e-3, 0.0) for i in range(100)] + [("still", i, 1.0, 1.0) for i in range(100)]
+    rows += [("loop", i, float(np.round(np.sin(i / 50 * np.pi), 6)), float(np.round(np.cos(i / 50 * np.pi), 6))) for i in range(101)]
+    for name in ("flat", "still", "loop"):
+        own = [r for r in rows if r[0] == name]
+        expected |= {own[i] for i in simplify([r[2:] for r in own], 4e-5)}
+    table = spark.createDataFrame(rows, "line string, i int, lng double, lat double").repartition(7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        found = [tuple(r) for r in simplify_rows(table, ["line"], ["i", "lng", "lat"], 4e-5, most=20).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len(set(found))
+    assert set(found) == expected
+    assert simplify_rows(table.where("false"), ["line"], ["i", "lng", "lat"], 4e-5).collect() == []
