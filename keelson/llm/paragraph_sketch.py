@@ -11,7 +11,9 @@ PEELING_ROUNDS = 12
 LONG = 400  # characters; a sentence or line with more is cut into shares
 SHARE = 200  # characters of the longest share
 SHARE_WORDS = 16  # one word in so many ends a share
-RANGES = 256  # of doc_id, for finding each document's successor
+RANGES = (256, 16_384)  # of doc_id, for finding each document's successor: the fewest and the most
+RANGE_ROWS = 100_000  # documents of a range, between these limits
+BOUND_ROWS = 1_000_000  # documents whose ids choose where ranges end
 LOWEST_ID = -(1 << 63)
 
 
@@ -150,26 +152,42 @@ def fingerprint(smallest: Column) -> Column:
 def with_next_text(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text): the next document in descending doc_id; after the last comes the first.
 
-    Texts are dealt by ranges of doc_id. The first document of each range also
-    goes to the range before it, so that no range needs to see another.
+    Texts are dealt by ranges of doc_id, more of them the more documents there
+    are. The first document of each range also goes to the range before it, so
+    that no range needs to see another. Where ranges end makes no difference to
+    the result; it is chosen by some of the ids only.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("place"))
-    shares = [i / RANGES for i in range(1, RANGES)]
-    bounds = sorted(set(rows.agg(F.percentile_approx("place", shares, 10_000)).first()[0] or []))
-    number = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b < F.col("place")))
-    ranged = rows.withColumn("range", number)
+    size = docs.count()
+    ranges = min(max(RANGES[0], size // RANGE_ROWS), RANGES[1])
+    some = rows if size <= BOUND_ROWS else rows.sample(BOUND_ROWS / size, seed=1)
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(some.agg(F.percentile_approx("place", shares, 4 * RANGES[1])).first()[0] or [LOWEST_ID]))
+    ranged = rows.withColumn("range", _number_below(bounds, F.col("place")))
     firsts = sorted((r["range"], r["first"]) for r in ranged.groupBy("range").agg(F.max("place").alias("first")).collect())
-    before = [r for r, _ in firsts[1:]] + [r for r, _ in firsts[:1]]  # at most RANGES entries
-    guest_of = F.lit(None).cast("int")
-    if firsts:
-        pairs = [x for (_, first), zone in zip(firsts, before) for x in (F.lit(first).cast("long"), F.lit(zone))]
-        guest_of = F.create_map(*pairs)[F.col("place")]
+    first_of, before = [0] * (len(bounds) + 1), [0] * (len(bounds) + 1)  # at most RANGES[1] entries
+    for (number, first), (previous, _) in zip(firsts, firsts[1:] + firsts[:1]):
+        first_of[number], before[number] = first, previous
+    is_first = F.get(_longs(first_of), F.col("range")) == F.col("place")
+    guest_of = F.when(is_first, F.get(_longs(before), F.col("range")).cast("int"))
     seats = F.array_compact(F.array(F.struct(F.col("range"), F.lit(False).alias("guest")), F.when(guest_of.isNotNull(), F.struct(guest_of.alias("range"), F.lit(True).alias("guest")))))
     order = Window.partitionBy("range").orderBy("guest", F.desc("place"), "text")
     seated = ranged.select("doc_id", "text", "place", F.inline(seats))
     return seated.withColumn("next_text", F.lead("text").over(order)).where("not guest").select("doc_id", "text", "next_text")
 
 
+def _longs(values: list[int]) -> Column:
+    """A constant array, passed as one text: thousands of literals would slow the optimizer."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
+def _number_below(bounds: list[int], value: Column) -> Column:
+    """How many of the ascending ``bounds`` are less than ``value``, by binary search."""
+    table = _longs(bounds)
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) < value, at + step).otherwise(at))
+
+
 def edited_text(text: Column, other: Column) -> Column:
     """The text with its second half replaced by as much of the start of another."""
     half = F.floor(F.length(text) / 2).cast("int")

@@ -28,7 +28,7 @@ def segments(block: pa.RecordBatch, common: np.ndarray) -> np.ndarray:
     A window's anchor is the first n-gram of ``GRAM`` bytes with the least hash in
     it, so equal windows have equal anchors, and equal surroundings give equal runs. Rows:
     anchor, hash of the run's bytes, doc_id, first and last window start. Around
-    ``common`` anchors every window is a run of its own, with itself as anchor.
+    ``common`` anchors every window is a run of its own; hashed together with that anchor it gives its own.
     """
     data, offsets = text_buffer(block.column(1))
     n = len(data) - PASSAGE + 1
@@ -55,17 +55,21 @@ def segments(block: pa.RecordBatch, common: np.ndarray) -> np.ndarray:
     content = span_hashes(data, starts, stops + PASSAGE)
     anchor = least[starts]
     if len(common):
-        anchor = np.where(alone[starts], mix(content), anchor)
+        anchor = np.where(alone[starts], mix(mix(content) + anchor), anchor)
     doc = np.asarray(ids.fill_null(0))[text[starts]]
     base = offsets[:-1][text[starts]]
     return np.array([anchor.view(np.int64), content.view(np.int64), doc, starts - base, stops - base])
 
 
 def firsts_and_repeats(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of segments with equal content, the first in (doc_id, place) order, and the later ones."""
-    rows = rows[:, np.lexsort((rows[3], rows[2], rows[1]))]
+    """Of segments with equal content, the first in (doc_id, place) order, and the later ones.
+
+    Content is equal where both its hash and the anchor are: one hash of 64 bits
+    would take different segments of a large corpus for equal.
+    """
+    rows = rows[:, np.lexsort((rows[3], rows[2], rows[0], rows[1]))]
     later = np.zeros(rows.shape[1], bool)
-    later[1:] = rows[1, 1:] == rows[1, :-1]
+    later[1:] = (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)
     same_place = np.zeros_like(later)  # a row of the input that is there twice
     same_place[1:] = later[1:] & (rows[2:4, 1:] == rows[2:4, :-1]).all(axis=0)
     rows, later = rows[:, ~same_place], later[~same_place]

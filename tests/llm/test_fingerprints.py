@@ -81,3 +81,14 @@ def test_null_ids_one_row_and_none(null_ids, no_docs):
     only = paragraph_sketch.compare_versions(null_ids.where("doc_id is null and text is not null")).first()
     assert only.near_next == 1.0
     assert paragraph_sketch.compare_versions(no_docs).collect() == []
+
+
+def test_successors_over_many_ranges(spark, monkeypatch):
+    """More ranges than the fewest, chosen by some of the ids, with gaps and negative ids, made up for the test."""
+    monkeypatch.setattr(paragraph_sketch, "RANGE_ROWS", 5)
+    monkeypatch.setattr(paragraph_sketch, "BOUND_ROWS", 900)
+    ids = [i * i * (-1) ** i for i in range(2_000)]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(6)
+    found = {r.doc_id: r.next_text for r in paragraph_sketch.with_next_text(docs).collect()}
+    order = sorted(ids, reverse=True)
+    assert found == {i: str(after) for i, after in zip(order, order[1:] + order[:1])}
