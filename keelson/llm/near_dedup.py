@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
@@ -112,7 +112,8 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     same set count as one from the start. Sketch bands that two texts share put
     both into a family; within a family, blocks of texts are compared with each
     other by their sketches, and likely pairs are confirmed on full sets. A
-    family larger than a block is spread over many tasks.
+    family larger than a block is spread over many tasks, and its texts are first
+    compared with the lowest texts that share their bands.
 
     Returns one row per input row: doc_id, n_shingles, component_id (smallest
     doc_id reachable over links, itself included), kept (doc_id is
@@ -153,10 +154,10 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     )
     # A text's bands lead to up to BANDS lowest texts. It is linked to the least of them only, and these with each
     # other: that joins the same texts, and the links between lowest texts are the same for a whole group of copies.
-    lows = banded.join(shared, "band").groupBy("head").agg(F.array_sort(F.collect_set("lowest")).alias("lows"))
+    lows = stage(banded.join(shared, "band").groupBy("head").agg(F.array_sort(F.collect_set("lowest")).alias("lows")), "lows")
     star = F.explode(F.concat(F.array("head"), F.slice("lows", 2, BANDS))).alias("one")
     loose = stage(lows.select(star, F.col("lows")[0].alias("lowest")).where("one <> lowest").distinct(), "loose-links")
-    links = _confirm(docs, components(loose), words, percent)
+    links = _confirm(docs, components(loose), lows, words, percent)
     found = components(links)
 
     heads = stage(
@@ -180,25 +181,67 @@ def band_keys(sketch: np.ndarray) -> list[int]:
     return mix(keys).astype(np.int64).tolist()
 
 
-def _confirm(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between texts of the same family, enough of them to join every similar pair."""
-    sizes = stage(families.groupBy("component").count().select("component", (F.ceil(F.col("count") / BLOCK)).alias("blocks")), "family-sizes")
-    placed = stage(
-        families.join(sizes, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .select(F.col("node").alias("doc_id"), "component", "blocks", "block"),
-        "family-blocks",
+def _confirm(docs: DataFrame, families: DataFrame, lows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between texts of the same family, enough of them to join every similar pair.
+
+    In a family of more than a block, each text first meets the lowest texts of
+    its own bands. What that joins is not compared again within itself, so a
+    large group of copies costs each of them a few comparisons, not one with every other.
+    """
+    sizes = families.groupBy("component").count()
+    members = stage(families.withColumnRenamed("node", "doc_id").join(sizes, "component"), "families")
+    texts = stage(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id"), "family-texts")
+
+    large = members.where(F.col("count") > BLOCK).select("doc_id")
+    near = lows.select(F.col("head").alias("doc_id"), F.explode("lows").alias("lowest")).where("doc_id <> lowest")
+    near = stage(near.join(large, "doc_id"), "lowest-texts")
+    spread = near.groupBy("lowest").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    met = near.join(spread, "lowest").select("doc_id", F.col("lowest").alias("family"), _block("blocks").alias("two"), F.lit(1).alias("side"))
+    meeting = spread.select(
+        F.col("lowest").alias("doc_id"), F.col("lowest").alias("family"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("two"), F.lit(0).alias("side"),
     )
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    texts = docs.select("doc_id", "text").join(placed, "doc_id").select("doc_id", "text", "component", "block", others)
-    tasks = texts.select(
-        "doc_id", "text", "component", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+    first = _compare(texts, met.union(meeting).withColumn("one", F.lit(-1)), words, percent)
+    return first.union(_compare(texts, _block_pairs(members, components(first)), words, percent))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+
+def _block_pairs(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Deals each family's texts into blocks, and pairs each block with all but those that are joined to it already.
+
+    What is joined and larger than a block has blocks of its own; the rest of the family shares some.
+    """
+    part = F.coalesce(joined["component"], members["doc_id"]).alias("part")
+    parts = members.join(joined, members["doc_id"] == joined["node"], "left").select("doc_id", members["component"].alias("family"), part)
+    own = parts.groupBy("part").count().where(F.col("count") > BLOCK).select("part", F.lit(True).alias("own"))
+    dealt = stage(
+        parts.join(own, "part", "left")
+        .select("doc_id", "family", F.coalesce("own", F.lit(False)).alias("own"), F.when(F.col("own"), F.col("part")).otherwise(0).alias("part")),
+        "family-parts",
+    )
+    key = ["family", "own", "part"]
+    blocks = dealt.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    family = Window.partitionBy("family")
+    stop = F.sum("blocks").over(family.orderBy("own", "part"))
+    ranges = blocks.select(*key, "blocks", (stop - F.col("blocks")).alias("start"), F.sum("blocks").over(family).alias("all"))
+    placed = dealt.join(ranges, key).withColumn("block", F.col("start") + _block("blocks"))
+    others = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("all") - 1)))
+    return others.where(~F.col("own") | (F.col("other") < F.col("start")) | (F.col("other") >= F.col("start") + F.col("blocks"))).select(
+        "doc_id", "family", F.greatest("block", "other").alias("two"), (F.col("block") > F.col("other")).cast("int").alias("side"),
+        F.least("block", "other").alias("one"),
     )
 
+
+def _compare(texts: DataFrame, tasks: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the two sides of each task (family, one, two), or within the only side if one is two."""
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["doc_id", "text"]).sort_values(["block", "doc_id"])
-        first = int((rows["block"] == rows["one"]).sum()) if rows["one"].iat[0] != rows["two"].iat[0] else 0
+        rows = rows.drop_duplicates(["doc_id", "text"]).sort_values(["side", "doc_id"])
+        first = int((rows["side"] == 0).sum()) if rows["one"].iat[0] != rows["two"].iat[0] else 0
         sets = shingle_sets(pa.array(rows["text"], pa.large_string()), words)
         return pd.DataFrame(confirmed_links(sets, rows["doc_id"].tolist(), first, percent), columns=["a", "b"])
 
-    return stage(tasks.groupBy("component", "one", "two").applyInPandas(compare, "a long, b long"), "links")
+    return stage(texts.join(tasks, "doc_id").groupBy("family", "one", "two").applyInPandas(compare, "a long, b long"), "links")
