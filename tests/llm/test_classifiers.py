@@ -38,3 +38,17 @@ def test_languages_of_odd_texts(odd_docs, odd_texts, no_docs):
     assert language.identify_languages(no_docs).collect() == []
     unknown = language.identify_languages(odd_docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang for r in unknown.collect()} == {"und"}
+
+
+def test_ngram_counts_against_plain_sets():
+    """Short texts, made up for the test; an n-gram counts once for each text that has it."""
+    import numpy as np
+    import pyarrow as pa
+
+    texts = ["You are\tall kind", "you ARE all kind kind kind", "", "é", "no such words here"]
+    grams = [{f" {t} ".lower().replace("\t", " ").encode()[i : i + n] for n in (5, 7) for i in range(len(t.encode()) + 3 - n)} for t in texts]
+    total = np.zeros(toxicity.BUCKETS + 1, np.float32)
+    toxicity._count_texts(total, pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(texts)], ["doc_id", "text"]))
+    assert total[-1] == len(texts)
+    counts = sorted(sum(g in found for found in grams) for g in set().union(*grams))
+    assert sorted(total[:-1][total[:-1] > 0].tolist()) == counts
