@@ -17,7 +17,9 @@ from keelson.session import ship_package
 PASSAGE = 100  # bytes of the shortest passage that counts as a repeat
 GRAM = 32  # bytes of the n-grams that choose where equal passages meet
 COMMON = 2_000  # an anchor with more than one in COMMON of all segments is common; there are fewer than COMMON of them
-HELD_BYTES = 48 << 20  # text whose segments a task compares before it sends them on
+HELD_BYTES = 48 << 20  # text, or segments, that a task compares at a time
+SORTED_BYTES = 4 << 20  # text that a task puts into one suffix order, which takes some 60 times its size
+HASHED_WINDOWS = 1 << 20  # windows that a task compares at a time where one anchor has more text than that
 SEGMENT = "anchor long, content long, doc_id long, low int, high int"
 _NAMES = ["anchor", "content", "doc_id", "low", "high"]
 
@@ -112,6 +114,52 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found
 
 
+def repeated_windows(batch: pa.RecordBatch) -> np.ndarray:
+    """Which of all windows of the texts in column ``bytes``, counted through, equal an earlier one.
+
+    As ``repeated_starts``, for an anchor with more text than a suffix order
+    should hold: windows meet by their hashes, some at a time, and then compare bytes.
+    """
+    hashes = []
+    for block in text_blocks(batch, 3):
+        data, offsets = text_buffer(block.column(3))
+        starts = np.flatnonzero(np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= PASSAGE)
+        hashes.append(span_hashes(data, starts, starts + PASSAGE))
+    hashes = np.concatenate(hashes)
+    data, offsets = text_buffer(batch.column(3))
+    ends = np.cumsum(np.diff(offsets) - PASSAGE + 1)
+    windows = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)
+    found = np.zeros(len(hashes), bool)
+    parts = np.uint64(len(hashes) // HASHED_WINDOWS + 1)
+    for part in range(int(parts)):
+        some = np.flatnonzero(hashes % parts == part)
+        some = some[np.argsort(hashes[some], kind="stable")]
+        again = np.flatnonzero(hashes[some[1:]] == hashes[some[:-1]])
+        for at in range(0, len(again), 1 << 17):
+            pair = some[again[at : at + (1 << 17)] + np.array([[0], [1]])]
+            before, after = windows[pair + (PASSAGE - 1) * ends.searchsorted(pair, side="right")]
+            found[pair[1]] = (before == after).all(axis=1)
+    return found
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Joins batches that come in order of their first column until they hold ``size`` bytes; equal values stay together."""
+    held, held_bytes, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held_bytes >= size:
+            other = np.flatnonzero(np.asarray(batch.column(0)) != last)
+            if len(other):
+                yield pa.concat_batches([*held, batch.slice(0, other[0])])
+                held, held_bytes, batch = [], 0, batch.slice(other[0])
+        held.append(batch)
+        held_bytes += batch.nbytes
+        last = batch.column(0)[-1].as_py()
+    if held:
+        yield pa.concat_batches(held)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, low, high): byte spans covered by passages that start earlier in the corpus; spans may overlap."""
     ship_package(docs.sparkSession)
@@ -127,19 +175,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield _table(later)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.array([np.asarray(c, np.int64) for c in b.columns]) for b in batches]
-        found = np.concatenate(parts, axis=1) if parts else np.zeros((5, 0), np.int64)
-        decided = found[1] == 0
-        yield _table(found[:, decided])
-        first, later = firsts_and_repeats(found[:, ~decided])
-        later[1] = 0
-        yield _table(later)
-        first = first[:, np.argsort(first[0], kind="stable")]
-        shared = np.zeros(first.shape[1] + 1, bool)
-        shared[1:-1] = first[0, 1:] == first[0, :-1]
-        yield _table(first[:, shared[1:] | shared[:-1]])
-
-    settled = stage(rows.mapInArrow(send, SEGMENT).repartition("anchor").mapInArrow(settle, SEGMENT), "segments")
+        for batch in whole_groups(batches, HELD_BYTES):
+            found = np.array([np.asarray(c, np.int64) for c in batch.columns])
+            decided = found[1] == 0
+            yield _table(found[:, decided])
+            first, later = firsts_and_repeats(found[:, ~decided])
+            later[1] = 0
+            yield _table(later)
+            first = first[:, np.argsort(first[0], kind="stable")]
+            shared = np.zeros(first.shape[1] + 1, bool)
+            shared[1:-1] = first[0, 1:] == first[0, :-1]
+            yield _table(first[:, shared[1:] | shared[:-1]])
+
+    settled = stage(_by_anchor(rows.mapInArrow(send, SEGMENT)).mapInArrow(settle, SEGMENT), "segments")
     whole = settled.where("content = 0").select("doc_id", "low", (F.col("high") + PASSAGE).alias("high"))
     unsure = settled.where("content <> 0").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs"))
 
@@ -153,30 +201,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["anchor", "doc_id", "low", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema=pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("low", pa.int32()), ("bytes", pa.binary())]))
-        if not table.num_rows:
-            return
-        table = table.sort_by([("doc_id", "ascending"), ("low", "ascending")]).combine_chunks()
-        doc, low = np.asarray(table["doc_id"]), np.asarray(table["low"])
-        data, offsets = text_buffer(pa.concat_arrays(table["bytes"].chunks))
-        sizes = np.diff(offsets) - PASSAGE + 1
-        run = np.repeat(np.arange(len(sizes)), sizes)
-        inside = np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
-        found = np.flatnonzero(repeated_starts(data, offsets[:-1][run] + inside))
-        edge = np.ones(len(found) + 1, bool)
-        edge[1:-1] = (np.diff(found) != 1) | (np.diff(run[found]) != 0)
-        first, last = found[edge[:-1]], found[edge[1:]]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(doc[run[first]]),
-                pa.array((low[run[first]] + inside[first]).astype(np.int32)),
-                pa.array((low[run[first]] + inside[last] + PASSAGE).astype(np.int32)),
-            ],
-            ["doc_id", "low", "high"],
-        )
+        for batch in whole_groups(batches, SORTED_BYTES):
+            doc, low = np.asarray(batch.column(1)), np.asarray(batch.column(2))
+            data, offsets = text_buffer(batch.column(3))
+            sizes = np.diff(offsets) - PASSAGE + 1
+            run = np.repeat(np.arange(len(sizes)), sizes)
+            inside = np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
+            small = len(data) < 2 * SORTED_BYTES
+            found = np.flatnonzero(repeated_starts(data, offsets[:-1][run] + inside) if small else repeated_windows(batch))
+            edge = np.ones(len(found) + 1, bool)
+            edge[1:-1] = (np.diff(found) != 1) | (np.diff(run[found]) != 0)
+            first, last = found[edge[:-1]], found[edge[1:]]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(doc[run[first]]),
+                    pa.array((low[run[first]] + inside[first]).astype(np.int32)),
+                    pa.array((low[run[first]] + inside[last] + PASSAGE).astype(np.int32)),
+                ],
+                ["doc_id", "low", "high"],
+            )
 
     regions = map_text(rows.join(unsure, "doc_id"), surroundings, "anchor long, doc_id long, low int, bytes binary", "runs")
-    return whole.union(regions.repartition("anchor").mapInArrow(compare, "doc_id long, low int, high int"))
+    return whole.union(_by_anchor(regions, "doc_id", "low").mapInArrow(compare, "doc_id long, low int, high int"))
+
+
+def _by_anchor(rows: DataFrame, *then: str) -> DataFrame:
+    """Rows of an anchor follow each other, so a task needs to hold only some anchors at a time, however many it gets."""
+    return rows.repartition("anchor").sortWithinPartitions("anchor", *then)
 
 
 def common_anchors(rows: DataFrame) -> np.ndarray:
