@@ -17,7 +17,7 @@ from keelson.session import ship_package
 PASSAGE = 100  # bytes of the shortest passage that counts as a repeat
 GRAM = 32  # bytes of the n-grams that choose where equal passages meet
 COMMON = 2_000  # an anchor with more than one in COMMON of all segments is common; there are fewer than COMMON of them
-HELD_BYTES = 48 << 20  # text, or segments, that a task compares at a time
+HELD_BYTES = 16 << 20  # text, or segments, that a task compares at a time
 SORTED_BYTES = 4 << 20  # text that a task puts into one suffix order, which takes some 60 times its size
 HASHED_WINDOWS = 1 << 20  # windows that a task compares at a time where one anchor has more text than that
 SEGMENT = "anchor long, content long, doc_id long, low int, high int"
@@ -263,8 +263,8 @@ def _held_segments(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Ite
             held.append(segments(block, common))
             size += block.column(1).nbytes
             if size >= HELD_BYTES:
-                yield np.concatenate(held, axis=1)
-                held, size = [], 0
+                found, held, size = np.concatenate(held, axis=1), [], 0
+                yield found
     if held:
         yield np.concatenate(held, axis=1)
 
