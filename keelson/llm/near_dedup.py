@@ -113,7 +113,8 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     both into a family; within a family, blocks of texts are compared with each
     other by their sketches, and likely pairs are confirmed on full sets. A
     family larger than a block is spread over many tasks, and its texts are first
-    compared with the lowest texts that share their bands.
+    compared with the lowest texts that share their bands. Tables that grow with
+    the documents are merged, never broadcast, so the driver holds none of them.
 
     Returns one row per input row: doc_id, n_shingles, component_id (smallest
     doc_id reachable over links, itself included), kept (doc_id is
@@ -154,20 +155,20 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     )
     # A text's bands lead to up to BANDS lowest texts. It is linked to the least of them only, and these with each
     # other: that joins the same texts, and the links between lowest texts are the same for a whole group of copies.
-    lows = stage(banded.join(shared, "band").groupBy("head").agg(F.array_sort(F.collect_set("lowest")).alias("lows")), "lows")
+    lows = stage(banded.join(shared.hint("merge"), "band").groupBy("head").agg(F.array_sort(F.collect_set("lowest")).alias("lows")), "lows")
     star = F.explode(F.concat(F.array("head"), F.slice("lows", 2, BANDS))).alias("one")
     loose = stage(lows.select(star, F.col("lows")[0].alias("lowest")).where("one <> lowest").distinct(), "loose-links")
     links = _confirm(docs, components(loose), lows, words, percent)
     found = components(links)
 
     heads = stage(
-        sets.drop("bands").join(found, sets["head"] == found["node"], "left")
+        sets.drop("bands").join(found.hint("merge"), sets["head"] == found["node"], "left")
         .select(*same, F.coalesce("component", "head").alias("group_id")),
         "heads",
     )
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("group_id")), F.col("doc_id"))
     return (
-        sketches.drop("bands").join(heads, same, "left")
+        sketches.drop("bands").join(heads.hint("merge"), same, "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
@@ -189,14 +190,14 @@ def _confirm(docs: DataFrame, families: DataFrame, lows: DataFrame, words: int,
     large group of copies costs each of them a few comparisons, not one with every other.
     """
     sizes = families.groupBy("component").count()
-    members = stage(families.withColumnRenamed("node", "doc_id").join(sizes, "component"), "families")
-    texts = stage(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id"), "family-texts")
+    members = stage(families.withColumnRenamed("node", "doc_id").join(sizes.hint("merge"), "component"), "families")
+    texts = stage(docs.select("doc_id", "text").join(members.select("doc_id").hint("merge"), "doc_id"), "family-texts")
 
     large = members.where(F.col("count") > BLOCK).select("doc_id")
     near = lows.select(F.col("head").alias("doc_id"), F.explode("lows").alias("lowest")).where("doc_id <> lowest")
-    near = stage(near.join(large, "doc_id"), "lowest-texts")
+    near = stage(near.join(large.hint("merge"), "doc_id"), "lowest-texts")
     spread = near.groupBy("lowest").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    met = near.join(spread, "lowest").select("doc_id", F.col("lowest").alias("family"), _block("blocks").alias("two"), F.lit(1).alias("side"))
+    met = near.join(spread.hint("merge"), "lowest").select("doc_id", F.col("lowest").alias("family"), _block("blocks").alias("two"), F.lit(1).alias("side"))
     meeting = spread.select(
         F.col("lowest").alias("doc_id"), F.col("lowest").alias("family"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("two"), F.lit(0).alias("side"),
@@ -215,10 +216,10 @@ def _block_pairs(members: DataFrame, joined: DataFrame) -> DataFrame:
     What is joined and larger than a block has blocks of its own; the rest of the family shares some.
     """
     part = F.coalesce(joined["component"], members["doc_id"]).alias("part")
-    parts = members.join(joined, members["doc_id"] == joined["node"], "left").select("doc_id", members["component"].alias("family"), part)
+    parts = members.join(joined.hint("merge"), members["doc_id"] == joined["node"], "left").select("doc_id", members["component"].alias("family"), part)
     own = parts.groupBy("part").count().where(F.col("count") > BLOCK).select("part", F.lit(True).alias("own"))
     dealt = stage(
-        parts.join(own, "part", "left")
+        parts.join(own.hint("merge"), "part", "left")
         .select("doc_id", "family", F.coalesce("own", F.lit(False)).alias("own"), F.when(F.col("own"), F.col("part")).otherwise(0).alias("part")),
         "family-parts",
     )
@@ -227,7 +228,7 @@ def _block_pairs(members: DataFrame, joined: DataFrame) -> DataFrame:
     family = Window.partitionBy("family")
     stop = F.sum("blocks").over(family.orderBy("own", "part"))
     ranges = blocks.select(*key, "blocks", (stop - F.col("blocks")).alias("start"), F.sum("blocks").over(family).alias("all"))
-    placed = dealt.join(ranges, key).withColumn("block", F.col("start") + _block("blocks"))
+    placed = dealt.join(ranges.hint("merge"), key).withColumn("block", F.col("start") + _block("blocks"))
     others = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("all") - 1)))
     return others.where(~F.col("own") | (F.col("other") < F.col("start")) | (F.col("other") >= F.col("start") + F.col("blocks"))).select(
         "doc_id", "family", F.greatest("block", "other").alias("two"), (F.col("block") > F.col("other")).cast("int").alias("side"),
@@ -244,4 +245,4 @@ def _compare(texts: DataFrame, tasks: DataFrame, words: int, percent: int) -> Da
         sets = shingle_sets(pa.array(rows["text"], pa.large_string()), words)
         return pd.DataFrame(confirmed_links(sets, rows["doc_id"].tolist(), first, percent), columns=["a", "b"])
 
-    return stage(texts.join(tasks, "doc_id").groupBy("family", "one", "two").applyInPandas(compare, "a long, b long"), "links")
+    return stage(texts.join(tasks.hint("merge"), "doc_id").groupBy("family", "one", "two").applyInPandas(compare, "a long, b long"), "links")
