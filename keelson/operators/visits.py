@@ -48,33 +48,44 @@ def fence_visits(positions: DataFrame, fences: DataFrame) -> DataFrame:
 
     A visit is a longest run of the vessel's consecutive times inside the fence; a vessel is inside
     at a time if any of its rows then is. Positions meet only the fences whose
-    cells they are in. Runs are found per day and then joined over days, so a
+    cells they are in. A day's rows know the rows before and after them, so
+    only those where a vessel enters or leaves a fence are kept, however long it
+    stays and however many fences overlap there. Runs are then joined over days, so a
     vessel that never leaves its harbour is spread over many tasks.
     """
     cells = fence_cells(fences)
     levels = [r[0] for r in cells.select("level").distinct().collect()]  # at most one for each level
-    p = positions.select("context", "ts", "lat", "lng", utc_day_number("ts").alias("_day"))
-    p = p.withColumn("_rank", F.dense_rank().over(Window.partitionBy("context", "_day").orderBy("ts")))
-    at = p.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+    p = positions.select("context", F.unix_micros("ts").alias("_us"), "lat", "lng", utc_day_number("ts").alias("_day"))
+    in_day = Window.partitionBy("context", "_day").orderBy("_us")
+    earlier = in_day.rangeBetween(Window.unboundedPreceding, -1)
+    at = p.select(
+        "*", F.row_number().over(in_day).alias("_row"), F.max("_us").over(earlier).alias("_prior"),
+        *(step(c).over(in_day).alias(f"{name}_{c}") for name, step in (("last", F.lag), ("next", F.lead)) for c in ("lat", "lng")),
+    ).withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
     for name, coordinate in zip("xyz", _on_sphere("lat", "lng")):
         at = at.withColumn(name, _cell(coordinate, F.col("level")))
     met = at.join(bounded_broadcast(cells), ["level", "x", "y", "z"])
-    fence = ["context", "fence_context", "fence_order"]
-    inside = met.filter(haversine_m("lat", "lng", "f_lat", "f_lng") < F.col("radius_m"))
-    times = inside.groupBy(*fence, "_day", "_rank", "ts").agg(F.count(F.lit(1)).alias("_n"))
 
-    in_day = Window.partitionBy(*fence, "_day").orderBy("_rank")
-    runs = times.withColumn("_run", F.col("_rank") - F.row_number().over(in_day)).groupBy(*fence, "_day", "_run").agg(
-        F.min("_rank").alias("_first"), F.max("_rank").alias("_last"),
-        F.min("ts").alias("arrived_at"), F.max("ts").alias("left_at"), F.sum("_n").alias("n_points"),
-    )
-    days = p.groupBy("context", "_day").agg(F.max("_rank").alias("_times"))
-    before = F.sum("_times").over(Window.partitionBy("context").orderBy("_day")) - F.col("_times")
-    runs = runs.join(days.select("context", "_day", before.alias("_before")), ["context", "_day"])
-
-    by_time = Window.partitionBy(*fence).orderBy("arrived_at")
-    opens = F.coalesce(F.col("_before") + F.col("_first") != F.lag(F.col("_before") + F.col("_last")).over(by_time) + 1, F.lit(True))
-    runs = runs.withColumn("_opens", opens.cast("int")).withColumn("_visit", F.sum("_opens").over(by_time))
-    return runs.groupBy(*fence, "_visit").agg(
-        F.min("arrived_at").alias("arrived_at"), F.max("left_at").alias("left_at"), F.sum("n_points").alias("n_points")
+    def inside(lat: str, lng: str) -> Column:
+        near = haversine_m(lat, lng, "f_lat", "f_lng") < F.col("radius_m")
+        return F.col(lat).isNotNull() & F.col(lng).isNotNull() & near  # a missing point is half the Earth away, not outside all fences
+
+    fence = ["context", "fence_context", "fence_order"]
+    edges = met.filter(inside("lat", "lng")).select(
+        *fence, "_day", "_us", "_row", "_prior",
+        (~inside("last_lat", "last_lng")).alias("_enters"), (~inside("next_lat", "next_lng")).alias("_leaves"),
+    ).filter("_enters or _leaves")
+
+    days = p.groupBy("context", "_day").agg(F.max("_us").alias("_end"))
+    before = F.lag("_end").over(Window.partitionBy("context").orderBy("_day"))
+    edges = edges.join(days.select("context", "_day", before.alias("_before")), ["context", "_day"])
+
+    # A run goes on with the one before it unless the vessel has a time between them.
+    by_time = Window.partitionBy(*fence).orderBy("_us", "_row")
+    apart = F.lag("_us").over(by_time) < F.coalesce("_prior", "_before", "_us")
+    edges = edges.withColumn("_opens", (F.col("_enters") & F.coalesce(apart, F.lit(True))).cast("int"))
+    rows = F.when(F.col("_leaves"), F.col("_row") + 1).otherwise(0) - F.when(F.col("_enters"), F.col("_row")).otherwise(0)
+    return edges.withColumn("_visit", F.sum("_opens").over(by_time)).groupBy(*fence, "_visit").agg(
+        F.timestamp_micros(F.min("_us")).alias("arrived_at"), F.timestamp_micros(F.max("_us")).alias("left_at"),
+        F.sum(rows).alias("n_points"),
     ).drop("_visit")

@@ -148,3 +148,32 @@ def test_repeated_positions_change_only_point_counts(spark, sf001):
 def test_fences_are_met_without_a_nested_loop(spark, sf001):
     plan = conditions.harbour_visits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def aggregated_rows(plan) -> list[int]:
+    """Rows that each hash aggregate of an executed plan gave out."""
+    name, inner = plan.getClass().getSimpleName(), []
+    if name == "AdaptiveSparkPlanExec":
+        inner = [plan.executedPlan()]
+    elif name.endswith("QueryStageExec"):
+        inner = [plan.plan()]
+    else:
+        inner = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [plan.metrics().apply("numOutputRows").value()] if name == "HashAggregateExec" else []
+    return own + [n for p in inner for n in aggregated_rows(p)]
+
+
+def test_a_long_stay_in_many_fences_is_not_held_time_by_time(spark):
+    """A made-up vessel lies still over midnight where 60 made-up fences overlap."""
+    n_fixes, n_fences, start = 5000, 60, 1717280000
+    positions = spark.range(n_fixes).selectExpr("'a' context", f"timestamp_seconds({start} + 10 * id) ts", "10D lat", "20D lng")
+    fences = spark.range(n_fences).selectExpr(
+        "'b' context", "int(id) fence_order", "10D lat", "20D + id / 1e5 lng", "900D radius_m", "0L inside_ms", "0L outside_ms"
+    )
+    found = visits.fence_visits(positions, fences)
+    got = [(r.fence_order, r.arrived_at.timestamp() - start, r.left_at.timestamp() - start, r.n_points) for r in found.collect()]
+    assert sorted(got) == [
+        (i, 0, 10 * (n_fixes - 1), n_fixes) for i in range(n_fences)
+    ]
+    held = aggregated_rows(found._jdf.queryExecution().executedPlan())
+    assert held and max(held) < n_fixes
